@@ -84,16 +84,19 @@ def read_ledger_csv(spark: SparkSession, paths: list[str], sep: str = ",") -> Da
     return reduce(DataFrame.unionByName, frames)
 
 
-def read_withdrawals(raw: DataFrame) -> DataFrame:
+def read_withdrawals(raw: DataFrame, keep_trace: bool = False) -> DataFrame:
     """Withdrawal rows from a landed withdrawal export.
 
     Exact repeated rows collapse. ``id`` is the time text unchanged and
     ``date`` its date with two-digit years read as 20yy; the fee is charged in
-    the withdrawn coin. Status is not used, so cancelled rows stay.
+    the withdrawn coin. Status is not used, so cancelled rows stay. With
+    ``keep_trace`` the export's network, txid and status columns (when
+    present) are kept too, which tells apart rows that differ only there.
     """
     names = _by_lower_name(raw, WITHDRAWAL_ALIASES)
     _require(names, WITHDRAWAL_REQUIRED, "withdrawal export")
     time_text = F.col(names["date_utc"]).cast("string")
+    trace = [F.col(names[c]).cast("string").alias(c) for c in ("network", "txid", "status") if c in names]
     return (
         raw.distinct()
         .select(
@@ -106,6 +109,7 @@ def read_withdrawals(raw: DataFrame) -> DataFrame:
             F.col(names["coin"]).cast("string").alias("currency_tax"),
             F.lit(EXCHANGE).alias("source"),
             F.col(names["address"]).cast("string").alias("destiny"),
+            *(trace if keep_trace else []),
         )
     )
 
