@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType, TimestampType
 
 from costbook.operators import flows
-from costbook.plans.sql_parts import TRADES_CTE, money_sql
+from costbook.plans.sql_parts import TRADES_CTE
 from costbook.session import new_run_dir
 from costbook.sources import quotes as q
 from costbook.sources import sheets
-from costbook.sources.store import TableStore, last_per_key, stamp_processed_at, upsert as _upsert
+from costbook.sources.store import TableStore, upsert as _upsert
 from costbook.sources.tables import read_table
 
 QUOTE_KEY = list(q.QUOTE_KEY)
@@ -262,32 +262,3 @@ def upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyed merge of all parsed quotes into the stored series (batch values win, even NULL)."""
     merged = _upsert(_stored(spark, tables_dir), q.all_quotes(_payloads(spark, tables_dir)), QUOTE_KEY)
     return merged.select(*STORED_COLUMNS)
-
-
-# --- dividends ------------------------------------------------------------------------------
-
-DIVIDEND_KEY = ["portfolio_id", "date", "ticker", "type", "source"]
-
-INGEST_DIVIDENDS_SQL = f"""
-SELECT portfolio_id, date, ticker, type, source, value FROM (
-    SELECT portfolio_id, CAST(try_strptime(date, '%d/%m/%Y') AS DATE) AS date, ticker, type, source,
-           {money_sql('value')} AS value,
-           row_number() OVER (PARTITION BY portfolio_id, CAST(try_strptime(date, '%d/%m/%Y') AS DATE),
-                                           ticker, type, source ORDER BY sheet_row DESC) AS k
-    FROM dividend_sheet
-) WHERE k = 1
-"""
-
-
-def ingest_dividends(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
-    """Merge dividend entries into the stored income table by date, ticker, type and source.
-
-    The entry with the highest sheet row wins; reruns change only
-    ``_processed_at``.
-    """
-    entries = sheets.read_dividend_sheet(read_table(spark, tables_dir, "dividend_sheet"))
-    batch = last_per_key(entries, DIVIDEND_KEY, ["sheet_row"]).drop("sheet_row")
-    store = TableStore(spark, store_root or new_run_dir(spark, "ingest_dividends"))
-    target = store.read("dividends", stamp_processed_at(batch.limit(0)).schema)
-    written = store.write("dividends", _upsert(target, batch, DIVIDEND_KEY))
-    return written.select("portfolio_id", "date", "ticker", "type", "source", "value")

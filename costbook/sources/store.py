@@ -59,6 +59,26 @@ class TableStore:
             raise FileNotFoundError(f"stored table {name!r} has no version under {self.root}")
         return self.spark.createDataFrame([], schema)
 
+    def has_version(self, name: str, version: int) -> bool:
+        return version in self.versions(name)
+
+    def read_version(self, name: str, version: int) -> DataFrame:
+        return self.spark.read.parquet(self.version_dir(name, version))
+
+    def write_version(self, name: str, version: int, df: DataFrame) -> DataFrame:
+        """Write ``df`` as a given version, replacing any incomplete attempt at it.
+
+        Streaming jobs tie versions to micro-batch ids, so a batch replayed
+        after a failure rewrites the same version instead of adding one.
+        """
+        df.write.mode("overwrite").parquet(self.version_dir(name, version))
+        return self.read_version(name, version)
+
+    def latest_before(self, name: str, version: int) -> int | None:
+        """The newest complete version older than ``version``."""
+        older = [v for v in self.versions(name) if v < version]
+        return older[-1] if older else None
+
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next version and return that version as read back."""
         versions = self.versions(name)
