@@ -67,27 +67,12 @@ def distinct_legs(legs: DataFrame) -> DataFrame:
     """
     return (
         legs.repartition(*TX_KEY)
-        .groupBy(*LEG_KEY)
-        .agg(
-            F.first("date").alias("date"),
-            F.count(F.lit(1)).alias("n_copies"),
-            F.sum("change").alias("change_total"),
-        )
+        .groupBy(*LEG_KEY, "date")
+        .agg(F.count(F.lit(1)).alias("n_copies"), F.sum("change").alias("change_total"))
+        .select(*LEG_KEY[:2], "date", *LEG_KEY[2:], "n_copies", "change_total")
     )
 
 
-def _sum_of(op: str) -> Column:
-    return F.sum(F.when(F.col("operation") == op, F.col("change_total")))
-
-
-def _coin_of(op: str) -> Column:
-    return F.max(F.when(F.col("operation") == op, F.col("coin")))
-
-
-def _has_operation(op: str) -> Column:
-    return F.max((F.col("operation") == op).cast("int")) == 1
-
-
 def classify_legs(legs: DataFrame, fiat_currency: str = "BRL") -> DataFrame:
     """Label every distinct leg of a ledger with exactly one outcome.
 
@@ -98,6 +83,10 @@ def classify_legs(legs: DataFrame, fiat_currency: str = "BRL") -> DataFrame:
     positive. Everything else is labelled by its operation; unknown
     operations, near-miss spellings and deposits in other coins are
     ``unclassified``.
+
+    Besides the label, every leg carries its transaction's assembled swap
+    (amounts and currencies) and convert pair, computed once in the same
+    window, so the swap outputs need no further aggregation.
     """
     d = distinct_legs(legs)
     tx = Window.partitionBy(*TX_KEY)
@@ -105,10 +94,22 @@ def classify_legs(legs: DataFrame, fiat_currency: str = "BRL") -> DataFrame:
     is_swap_op = op.isin(*SWAP_OPERATIONS)
     is_convert = op == CONVERT
 
+    def total(name: str) -> Column:
+        return F.sum(F.when(op == name, F.col("change_total"))).over(tx)
+
+    def coin(name: str, extra: Column | None = None) -> Column:
+        cond = op == name if extra is None else (op == name) & extra
+        return F.max(F.when(cond, F.col("coin"))).over(tx)
+
+    def present(name: str) -> Column:
+        return F.max((op == name).cast("int")).over(tx) == 1
+
     n_swap = F.sum(is_swap_op.cast("int")).over(tx)
-    n_swap_ops = F.size(F.collect_set(F.when(is_swap_op, op)).over(tx))
-    received = F.coalesce(_sum_of(BUY).over(tx), _sum_of(REVENUE).over(tx))
-    paid = F.lit(0.0) - F.coalesce(_sum_of(SPEND).over(tx), _sum_of(SOLD).over(tx))
+    n_swap_ops = sum(F.max((op == name).cast("int")).over(tx) for name in SWAP_OPERATIONS)
+    has_buy, has_spend = present(BUY), present(SPEND)
+    received = F.when(has_buy, total(BUY)).otherwise(total(REVENUE))
+    paid = F.lit(0.0) - F.when(has_spend, total(SPEND)).otherwise(total(SOLD))
+    fee = F.lit(0.0) - F.coalesce(total(FEE), F.lit(0.0))
     clean = n_swap.between(2, 3) & (n_swap_ops == n_swap)
     is_swap_tx = clean & (F.coalesce(received, F.lit(0.0)) > 0) & (F.coalesce(paid, F.lit(0.0)) > 0)
 
@@ -135,6 +136,16 @@ def classify_legs(legs: DataFrame, fiat_currency: str = "BRL") -> DataFrame:
         is_swap_tx.alias("is_swap"),
         is_convert_tx.alias("is_convert"),
         label.alias("label"),
+        # the swap's received leg stands for the transaction's swap row
+        (op == F.when(has_buy, F.lit(BUY)).otherwise(F.lit(REVENUE))).alias("_receiving_leg"),
+        received.alias("_swap_received"),
+        fee.alias("_swap_fee"),
+        paid.alias("_swap_paid"),
+        F.when(has_buy, coin(BUY)).otherwise(coin(REVENUE)).alias("_swap_received_coin"),
+        coin(FEE).alias("_swap_fee_coin"),
+        F.when(has_spend, coin(SPEND)).otherwise(coin(SOLD)).alias("_swap_paid_coin"),
+        (F.lit(0.0) - F.min(F.when(is_convert, F.col("change"))).over(tx)).alias("_convert_paid"),
+        coin(CONVERT, F.col("change") < 0).alias("_convert_paid_coin"),
     )
 
 
@@ -163,6 +174,40 @@ def clean_swap_legs(classified: DataFrame) -> DataFrame:
     return _copies(rows).select("user_id", "id", "account", "operation", "coin", "change")
 
 
+def _swap_rows(classified: DataFrame) -> DataFrame:
+    """One swap-shaped row per assembled swap, paired convert and airdrop leg, with its kind.
+
+    A swap row is read off its transaction's received leg and a convert row
+    off its positive leg, from the values the classification window already
+    computed, so this is a projection with no aggregation.
+    """
+    label = F.col("label")
+    swap = (label == SWAP) & F.col("_receiving_leg")
+    convert = (label == CONVERTED) & (F.col("change") > 0)
+    airdrop = label == AIRDROPPED
+    rows = classified.where(swap | convert | airdrop)
+    kind = F.when(swap, F.lit(0)).when(convert, F.lit(1)).otherwise(F.lit(2))
+    return rows.select(
+        "user_id",
+        "id",
+        "date",
+        F.when(swap, F.col("_swap_received")).otherwise(F.col("change")).alias("received_amount"),
+        F.when(swap, F.col("_swap_fee")).otherwise(F.lit(0.0)).alias("paid_taxes_amount"),
+        F.when(swap, F.col("_swap_paid"))
+        .when(convert, F.col("_convert_paid"))
+        .otherwise(F.lit(0.0))
+        .alias("paid_amount"),
+        F.when(swap, F.col("_swap_received_coin")).otherwise(F.col("coin")).alias("received_currency"),
+        F.when(swap, F.col("_swap_fee_coin")).otherwise(F.lit(None).cast("string")).alias("paid_taxes_currency"),
+        F.when(swap, F.col("_swap_paid_coin"))
+        .when(convert, F.col("_convert_paid_coin"))
+        .otherwise(F.lit(None).cast("string"))
+        .alias("paid_currency"),
+        F.lit(EXCHANGE).alias("exchange_name"),
+        kind.alias("_kind"),
+    )
+
+
 def assemble_swaps(classified: DataFrame) -> DataFrame:
     """One swap row per transaction labelled a swap.
 
@@ -171,58 +216,17 @@ def assemble_swaps(classified: DataFrame) -> DataFrame:
     with no currency. Totals include exact repeats. Each currency is the coin
     of the leg that gives its amount.
     """
-    swaps = classified.where(F.col("label") == SWAP)
-    has = _has_operation
-    agg = swaps.groupBy(*TX_KEY).agg(
-        F.first("date").alias("date"),
-        F.coalesce(_sum_of(BUY), _sum_of(REVENUE)).alias("received_amount"),
-        (F.lit(0.0) - F.coalesce(_sum_of(FEE), F.lit(0.0))).alias("paid_taxes_amount"),
-        (F.lit(0.0) - F.coalesce(_sum_of(SPEND), _sum_of(SOLD))).alias("paid_amount"),
-        F.when(has(BUY), _coin_of(BUY)).otherwise(_coin_of(REVENUE)).alias("received_currency"),
-        _coin_of(FEE).alias("paid_taxes_currency"),
-        F.when(has(SPEND), _coin_of(SPEND)).otherwise(_coin_of(SOLD)).alias("paid_currency"),
-    )
-    return agg.select(*SWAP_COLUMNS[:-1], F.lit(EXCHANGE).alias("exchange_name"))
+    return _swap_rows(classified).where(F.col("_kind") == 0).select(*SWAP_COLUMNS)
 
 
 def pair_converts(classified: DataFrame) -> DataFrame:
     """One swap row per paired conversion: the negative leg paid, the positive received."""
-    pairs = classified.where(F.col("label") == CONVERTED)
-    agg = pairs.groupBy(*TX_KEY).agg(
-        F.first("date").alias("date"),
-        F.max("change").alias("received_amount"),
-        (F.lit(0.0) - F.min("change")).alias("paid_amount"),
-        F.max_by("coin", "change").alias("received_currency"),
-        F.min_by("coin", "change").alias("paid_currency"),
-    )
-    return agg.select(
-        "user_id",
-        "id",
-        "date",
-        "received_amount",
-        F.lit(0.0).alias("paid_taxes_amount"),
-        "paid_amount",
-        "received_currency",
-        F.lit(None).cast("string").alias("paid_taxes_currency"),
-        "paid_currency",
-        F.lit(EXCHANGE).alias("exchange_name"),
-    )
+    return _swap_rows(classified).where(F.col("_kind") == 1).select(*SWAP_COLUMNS)
 
 
 def airdrops_as_swaps(classified: DataFrame) -> DataFrame:
     """Airdrop legs as swaps that paid nothing."""
-    return classified.where(F.col("label") == AIRDROPPED).select(
-        "user_id",
-        "id",
-        "date",
-        F.col("change").alias("received_amount"),
-        F.lit(0.0).alias("paid_taxes_amount"),
-        F.lit(0.0).alias("paid_amount"),
-        F.col("coin").alias("received_currency"),
-        F.lit(None).cast("string").alias("paid_taxes_currency"),
-        F.lit(None).cast("string").alias("paid_currency"),
-        F.lit(EXCHANGE).alias("exchange_name"),
-    )
+    return _swap_rows(classified).where(F.col("_kind") == 2).select(*SWAP_COLUMNS)
 
 
 def all_swaps(classified: DataFrame) -> DataFrame:
@@ -230,14 +234,11 @@ def all_swaps(classified: DataFrame) -> DataFrame:
 
     Rows of one transaction with the same three currencies (compared
     null-safely) are summed; ``source`` names the first kind in the order
-    swap, convert, airdrop.
+    swap, convert, airdrop. The grouping key contains the transaction key the
+    legs are already partitioned by, so this adds no shuffle.
     """
-    kinds = [(assemble_swaps, 0), (pair_converts, 1), (airdrops_as_swaps, 2)]
-    parts = [f(classified).withColumn("_kind", F.lit(rank)) for f, rank in kinds]
-    union = reduce(DataFrame.unionByName, parts)
     key = ["user_id", "id", "received_currency", "paid_currency", "paid_taxes_currency"]
-    agg = union.groupBy(*key).agg(
-        F.first("date").alias("date"),
+    agg = _swap_rows(classified).groupBy(*key, "date").agg(
         F.sum("received_amount").alias("received_amount"),
         F.sum("paid_taxes_amount").alias("paid_taxes_amount"),
         F.sum("paid_amount").alias("paid_amount"),
