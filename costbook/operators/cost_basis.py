@@ -18,8 +18,8 @@ when the position changes; memory is bounded by one batch, whatever the size
 of a position. Opening states ("seeds") travel as marker rows sorted first in
 their position, so attaching them needs no join.
 
-A position holding a large share of all trades would still be one task. With
-``hot_position_rows`` set, positions above it are cut into chunks by day (and
+A position holding a large share of all trades would still be one task, so
+positions found by :func:`find_hot_positions` are cut into chunks by day (and
 optionally by ``seq`` range); ``n`` at each chunk start is a prefix sum of
 net quantities, each step is then affine in ``a``, so chunk maps are composed
 to find every chunk's entry average, and the chunks are scanned in parallel.
@@ -40,6 +40,10 @@ POSITION = ("portfolio_id", "ticker")
 TRADE_COLUMNS = ("date", "seq", "quantity", "price", "taxes")
 STATE_COLUMNS = ("avg_price", "current_quantity")
 
+# Positions with more trades than this are scanned in parallel chunks. One
+# Python task walks a couple of million rows in a few seconds.
+DEFAULT_HOT_POSITION_ROWS = 2_000_000
+
 _SEED_A = "_seed_avg_price"
 _SEED_N = "_seed_quantity"
 _IS_SEED = "_is_seed"
@@ -155,20 +159,24 @@ def _exact_scan(
 
 
 def _chunk_maps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per chunk, the affine map a -> alpha*a + beta of its trades, given n at its start."""
+    """Per chunk, the affine map a -> alpha*a + beta of its trades, given n at its start.
+
+    A chunk's rows may span several Arrow batches, so the running map is
+    carried across batches and a chunk is emitted once its last row is seen.
+    """
+    columns = ["portfolio_id", "ticker", "date", "_bucket", "_alpha", "_beta"]
+    previous = None
+    alpha = beta = n = 0.0
     for pdf in batches:
         if len(pdf) == 0:
             continue
-        out = []
-        keys = list(zip(pdf["portfolio_id"].tolist(), pdf["ticker"].tolist(), pdf["date"].tolist(),
-                        pdf["_bucket"].tolist()))
+        done = []
+        keys = zip(pdf["portfolio_id"].tolist(), pdf["ticker"].tolist(), pdf["date"].tolist(), pdf["_bucket"].tolist())
         qs, ps, ts, n0s = (pdf[c].tolist() for c in ("quantity", "price", "taxes", "_n0"))
-        previous = None
-        alpha = beta = n = 0.0
         for i, key in enumerate(keys):
             if key != previous:
                 if previous is not None:
-                    out.append((*previous, alpha, beta))
+                    done.append((*previous, alpha, beta))
                 previous, alpha, beta, n = key, 1.0, 0.0, n0s[i]
             q = qs[i]
             if q > 0:
@@ -181,8 +189,10 @@ def _chunk_maps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 n = after
             else:
                 n = n + q
-        out.append((*previous, alpha, beta))
-        yield pd.DataFrame(out, columns=["portfolio_id", "ticker", "date", "_bucket", "_alpha", "_beta"])
+        if done:
+            yield pd.DataFrame(done, columns=columns)
+    if previous is not None:
+        yield pd.DataFrame([(*previous, alpha, beta)], columns=columns)
 
 
 def _entry_averages(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -235,32 +245,51 @@ def _chunked_scan(
     return scanned.drop("_bucket")
 
 
+def find_hot_positions(
+    rows: DataFrame, threshold: int = DEFAULT_HOT_POSITION_ROWS, position: tuple[str, ...] = POSITION
+) -> DataFrame | None:
+    """Positions with more than ``threshold`` rows, or ``None`` when there are none.
+
+    One count with map-side partial aggregation over the position columns
+    only. Its result has at most ``rows / threshold`` entries, a bound that
+    holds whatever the data, so it is collected and turned into a small
+    table that can be broadcast. ``rows`` may be any superset of the trades
+    (for example the raw sheet), since the count only has to bound them.
+    """
+    counts = rows.groupBy(*position).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = counts.where(F.col("_rows") > threshold).select(*position).collect()
+    if not hot:
+        return None
+    schema = rows.select(*position).schema
+    return rows.sparkSession.createDataFrame([tuple(r) for r in hot], schema)
+
+
 def cost_basis(
     trades: DataFrame,
     seeds: DataFrame | None = None,
     position: tuple[str, ...] = POSITION,
-    hot_position_rows: int | None = None,
+    hot_positions: DataFrame | None = None,
     chunk_seq_width: int | None = None,
 ) -> DataFrame:
     """The state after every trade, per position, in (date, seq) order.
 
     ``trades`` has the position columns, ``date``, ``seq``, ``quantity``,
     ``price`` and ``taxes``. ``seeds`` (from :func:`seed_frame`) gives opening
-    states; positions without one start at ``(0, 0)``. With
-    ``hot_position_rows`` set, positions with more trades than that are
-    scanned in parallel chunks (see the module notes).
+    states; positions without one start at ``(0, 0)``. Positions listed in
+    ``hot_positions`` (see :func:`find_hot_positions`) are scanned in
+    parallel chunks, the rest one task per position range.
     """
-    if hot_position_rows is None:
+    if hot_positions is None:
         return _exact_scan(trades, seeds, position)
     if tuple(position) != POSITION:
         raise ValueError("chunked scanning needs the (portfolio_id, ticker) position")
-    counts = trades.groupBy(*position).agg(F.count(F.lit(1)).alias("_rows"))
-    flagged = trades.join(counts, list(position))
-    hot = flagged.where(F.col("_rows") > hot_position_rows).drop("_rows")
-    cold = flagged.where(F.col("_rows") <= hot_position_rows).drop("_rows")
-    cold_seeds = seeds
-    return _exact_scan(cold, cold_seeds, position).unionByName(
-        _chunked_scan(hot, seeds, position, chunk_seq_width)
+    hot = hot_positions.select(*position).distinct().withColumn("_hot", F.lit(True))
+    flagged = trades.join(F.broadcast(hot), list(position), "left")
+    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
+    cold = flagged.where(~is_hot).drop("_hot")
+    hot_trades = flagged.where(is_hot).drop("_hot")
+    return _exact_scan(cold, seeds, position).unionByName(
+        _chunked_scan(hot_trades, seeds, position, chunk_seq_width)
     )
 
 

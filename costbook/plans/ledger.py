@@ -384,13 +384,15 @@ def run_ledger_ingest(
 ) -> dict[str, DataFrame]:
     """One run of the ledger job against ``store``.
 
-    The labelled legs are checkpointed once to the shared folder, since every
-    output reads them. A coverage violation stops the run before anything is
-    written. Swaps, earnings, deposits and withdrawals are merged by key, so a
-    rerun on the same input leaves every table's rows unchanged; the review
-    queue is rewritten as CSV.
+    The labelled legs are written once as a Parquet table in the store (on
+    the shared folder) and read back, since every output reads them: this
+    cuts the lineage, so a lost executor never recomputes the
+    classification. A coverage violation stops the run before any stored
+    table changes. Swaps, earnings, deposits and withdrawals are merged by
+    key, so a rerun on the same input leaves every table's rows unchanged;
+    the review queue is rewritten as CSV.
     """
-    labelled = lg.classify_legs(_read_legs(ledger_raw)).checkpoint()
+    labelled = store.write("labelled_legs", lg.classify_legs(_read_legs(ledger_raw)))
     violations = lg.ledger_coverage(labelled)
     if not violations.isEmpty():
         raise RuntimeError(f"ledger coverage violated: {violations.limit(5).collect()}")

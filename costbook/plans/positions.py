@@ -34,10 +34,28 @@ def seeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cb.seed_frame(read_table(spark, tables_dir, "position_seeds"))
 
 
-def scanned_trades(spark: SparkSession, tables_dir: str, hot_position_rows: int | None = None) -> DataFrame:
-    """Cost-basis rows of every clean trade, resumed from the stored seeds."""
+def hot_positions(
+    spark: SparkSession, tables_dir: str, hot_position_rows: int | None = cb.DEFAULT_HOT_POSITION_ROWS
+) -> DataFrame | None:
+    """Positions of the trade sheet with more rows than ``hot_position_rows`` (``None`` disables)."""
+    if hot_position_rows is None:
+        return None
+    sheet = read_table(spark, tables_dir, "trade_sheet").select(*POSITION)
+    return cb.find_hot_positions(sheet, hot_position_rows)
+
+
+def scanned_trades(
+    spark: SparkSession, tables_dir: str, hot_position_rows: int | None = cb.DEFAULT_HOT_POSITION_ROWS
+) -> DataFrame:
+    """Cost-basis rows of every clean trade, resumed from the stored seeds.
+
+    Positions with more sheet rows than ``hot_position_rows`` are scanned in
+    parallel chunks.
+    """
     return cb.cost_basis(
-        clean_trades(spark, tables_dir), seeds(spark, tables_dir), hot_position_rows=hot_position_rows
+        clean_trades(spark, tables_dir),
+        seeds(spark, tables_dir),
+        hot_positions=hot_positions(spark, tables_dir, hot_position_rows),
     )
 
 
@@ -120,9 +138,11 @@ SELECT * FROM cb
 """
 
 
-def cost_basis(spark: SparkSession, tables_dir: str, hot_position_rows: int | None = None) -> DataFrame:
+def cost_basis(spark: SparkSession, tables_dir: str, hot_position_rows: int | None = cb.DEFAULT_HOT_POSITION_ROWS) -> DataFrame:
     """Running average price and quantity after every trade, from empty positions."""
-    return cb.cost_basis(clean_trades(spark, tables_dir), None, hot_position_rows=hot_position_rows)
+    return cb.cost_basis(
+        clean_trades(spark, tables_dir), None, hot_positions=hot_positions(spark, tables_dir, hot_position_rows)
+    )
 
 
 COST_BASIS_INCREMENTAL_SQL = f"""
@@ -132,7 +152,7 @@ SELECT * FROM cb
 
 
 def cost_basis_incremental(
-    spark: SparkSession, tables_dir: str, hot_position_rows: int | None = None
+    spark: SparkSession, tables_dir: str, hot_position_rows: int | None = cb.DEFAULT_HOT_POSITION_ROWS
 ) -> DataFrame:
     """The cost-basis scan resumed from each position's stored opening state."""
     return scanned_trades(spark, tables_dir, hot_position_rows)
@@ -272,7 +292,7 @@ def annual_report(
     spark: SparkSession,
     tables_dir: str,
     year: int = reports.DEFAULT_YEAR,
-    hot_position_rows: int | None = None,
+    hot_position_rows: int | None = cb.DEFAULT_HOT_POSITION_ROWS,
 ) -> DataFrame:
     """Per position traded in ``year``: closing quantity and cost, fees, realised profit."""
     return reports.annual_report(scanned_trades(spark, tables_dir, hot_position_rows), year)
@@ -350,7 +370,11 @@ def _tip(stored: DataFrame) -> DataFrame:
 
 
 def merge_new_trades(
-    trades: DataFrame, opening: DataFrame, stored: DataFrame, run_ts=None, hot_position_rows: int | None = None
+    trades: DataFrame,
+    opening: DataFrame,
+    stored: DataFrame,
+    run_ts=None,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """The stored trade table after merging a batch of clean trades.
 
@@ -381,9 +405,7 @@ def merge_new_trades(
         F.col("_tip_quantity").alias("seed_quantity"),
     )
     restarted = opening.join(touched.where(F.col("_mode") != "resume").select(*POSITION), POSITION, "left_semi")
-    scanned = cb.cost_basis(
-        to_scan, resumed.unionByName(restarted.select(*resumed.columns)), hot_position_rows=hot_position_rows
-    )
+    scanned = cb.cost_basis(to_scan, resumed.unionByName(restarted.select(*resumed.columns)), hot_positions=hot)
     return upsert(stored, scanned, TRADE_KEY, run_ts=run_ts).select(*STORED_TRADES_SCHEMA.fieldNames())
 
 
@@ -392,7 +414,7 @@ def run_trade_ingest(spark: SparkSession, tables_dir: str, store: TableStore, ru
     trades, rejected = sheets.read_trade_sheet(read_table(spark, tables_dir, "trade_sheet"))
     store.write("trade_quarantine", stamp_processed_at(rejected, run_ts))
     stored = store.read("trades", STORED_TRADES_SCHEMA)
-    merged = merge_new_trades(trades, seeds(spark, tables_dir), stored, run_ts)
+    merged = merge_new_trades(trades, seeds(spark, tables_dir), stored, run_ts, hot_positions(spark, tables_dir))
     return store.write("trades", merged)
 
 

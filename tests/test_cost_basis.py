@@ -122,11 +122,19 @@ def test_result_ignores_partitioning_and_batch_size(spark, tables_mid):
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
 
 
-def test_hot_positions_scan_in_chunks(spark, tables_mid):
+@pytest.mark.parametrize("batch_rows", ["10000", "3"])
+def test_hot_positions_scan_in_chunks(spark, tables_mid, batch_rows):
     clean = positions.clean_trades(spark, tables_mid)
     seeds = positions.seeds(spark, tables_mid)
     exact = {r[:4]: r[4:] for r in _rows(cb.cost_basis(clean, seeds))}
-    chunked = _rows(cb.cost_basis(clean, seeds, hot_position_rows=20, chunk_seq_width=50))
+    hot = cb.find_hot_positions(clean, 20)
+    assert hot is not None and 0 < hot.count() < clean.select("portfolio_id", "ticker").distinct().count()
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    try:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+        chunked = _rows(cb.cost_basis(clean, seeds, hot_positions=hot, chunk_seq_width=50))
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
     assert len(chunked) == len(exact)
     for row in chunked:
         a, n = exact[row[:4]]
@@ -142,6 +150,10 @@ def test_latest_position_returns_seed_without_trades(spark):
     assert latest["AAA"].current_quantity == 20.0
 
 
+def test_no_hot_positions_below_the_threshold(spark, tables_mid):
+    assert positions.hot_positions(spark, tables_mid) is None
+
+
 def test_scan_is_the_only_python_step(spark, tables_mid):
     plan = positions.annual_report(spark, tables_mid)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("MapInPandas") == 1
