@@ -15,7 +15,12 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, set to a fresh local folder if unset."""
+    """The cluster's shared checkpoint folder.
+
+    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
+    folder). Only when neither is set, as in a local run, a fresh local
+    folder becomes the context's checkpoint folder.
+    """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     current = spark.sparkContext.getCheckpointDir()
     if configured:
@@ -26,8 +31,7 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     local = tempfile.mkdtemp(prefix="costbook-checkpoints-")
     spark.sparkContext.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
-    return local
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
