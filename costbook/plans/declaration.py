@@ -9,12 +9,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from costbook.operators import holdings as h
 from costbook.plans.sql_parts import TRADES_CTE
 from costbook.session import new_run_dir
 from costbook.sources import sheets
-from costbook.sources.store import write_report_csv
+from costbook.sources.store import read_report_csv, write_report_csv
 from costbook.sources.tables import read_table
 
 DEFAULT_CUTOFF = dt.date(2024, 12, 31)
@@ -119,14 +121,33 @@ def declaration_label(spark: SparkSession, tables_dir: str, year: int = h.DEFAUL
     return h.declaration_label(_trades(spark, tables_dir), year)
 
 
+DECLARATION_SCHEMA = StructType(
+    [
+        StructField("portfolio_id", LongType()),
+        StructField("ticker", StringType()),
+        StructField("total_invested_old", DoubleType()),
+        StructField("total_invested_current", DoubleType()),
+        StructField("quantity_old", DoubleType()),
+        StructField("quantity_current", DoubleType()),
+        StructField("profit_old", DoubleType()),
+        StructField("profit_current", DoubleType()),
+        StructField("discrimination", StringType()),
+    ]
+)
+
+
 def asset_declaration(
     spark: SparkSession, tables_dir: str, year: int = h.DEFAULT_YEAR, csv_path: str | None = None
 ) -> DataFrame:
-    """The year's declaration table, also written as CSV with a header.
+    """The year's declaration table, written as CSV with a header and returned as written.
 
     The CSV goes to ``csv_path`` (by default a run folder in the shared
-    folder) and is replaced on rerun.
+    folder) and is replaced on rerun. The returned frame is read back from
+    it, so the table is computed once.
     """
     table = h.asset_declaration(_trades(spark, tables_dir), year)
-    write_report_csv(table, csv_path or f"{new_run_dir(spark, 'asset_declaration')}/asset_declaration.csv")
-    return table
+    path = csv_path or f"{new_run_dir(spark, 'asset_declaration')}/asset_declaration.csv"
+    write_report_csv(table, path)
+    return read_report_csv(spark, path, DECLARATION_SCHEMA).orderBy(
+        F.col("quantity_current").desc(), F.col("quantity_old").desc(), "portfolio_id", "ticker"
+    )

@@ -22,7 +22,7 @@ LEDGER_REQUIRED = ("user_id", "utc_time", "account", "operation", "coin", "chang
 # Columns every withdrawal export must carry, and the export's own header
 # spellings that mean the same column.
 WITHDRAWAL_REQUIRED = ("user_id", "date_utc", "coin", "amount", "fee", "address")
-WITHDRAWAL_ALIASES = {"date(utc+0)": "date_utc", "date(utc)": "date_utc", "txid": "txid"}
+WITHDRAWAL_ALIASES = {"date(utc+0)": "date_utc", "date(utc)": "date_utc"}
 
 LEG_COLUMNS = ("user_id", "id", "date", "account", "operation", "coin", "change")
 
