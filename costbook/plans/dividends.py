@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from costbook.plans.sql_parts import money_sql
 from costbook.session import new_run_dir
 from costbook.sources import sheets
-from costbook.sources.store import TableStore, last_per_key, stamp_processed_at, upsert
+from costbook.sources.store import TableStore, merge_into
 from costbook.sources.tables import read_table
 
 DIVIDEND_KEY = ["portfolio_id", "date", "ticker", "type", "source"]
@@ -35,8 +35,6 @@ def ingest_dividends(spark: SparkSession, tables_dir: str, store_root: str | Non
     ``_processed_at``.
     """
     entries = sheets.read_dividend_sheet(read_table(spark, tables_dir, "dividend_sheet"))
-    batch = last_per_key(entries, DIVIDEND_KEY, ["sheet_row"]).drop("sheet_row")
     store = TableStore(spark, store_root or new_run_dir(spark, "ingest_dividends"))
-    target = store.read("dividends", stamp_processed_at(batch.limit(0)).schema)
-    written = store.write("dividends", upsert(target, batch, DIVIDEND_KEY))
+    written = merge_into(store, "dividends", entries, DIVIDEND_KEY, order_by=["sheet_row"])
     return written.select("portfolio_id", "date", "ticker", "type", "source", "value")

@@ -28,7 +28,7 @@ from costbook.session import new_run_dir
 from costbook.sources import sheets
 from costbook.sources.ledger import read_ledger as _read_legs
 from costbook.sources.ledger import read_withdrawals as _read_withdrawals
-from costbook.sources.store import TableStore, append as _append, stamp_processed_at, upsert, write_report_csv
+from costbook.sources.store import TableStore, append as _append, merge_into, stamp_processed_at, write_report_csv
 from costbook.sources.tables import read_table
 
 TX_KEY = list(lg.TX_KEY)
@@ -410,8 +410,7 @@ def run_ledger_ingest(
         ("deposits", deposits, DEPOSIT_KEY),
         ("withdrawals", withdrawals, list(withdrawals.columns)),
     ):
-        target = store.read(name, stamp_processed_at(batch.limit(0), run_ts).schema)
-        written[name] = store.write(name, upsert(target, batch, key, run_ts=run_ts))
+        written[name] = merge_into(store, name, batch, key, run_ts=run_ts)
     write_report_csv(queue, review_csv)
     written["review_queue"] = queue
     return written

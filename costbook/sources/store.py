@@ -166,6 +166,26 @@ def upsert(
     return joined.select(*out)
 
 
+def merge_into(
+    store: TableStore,
+    name: str,
+    batch: DataFrame,
+    keys: list[str],
+    order_by: list[str] | None = None,
+    run_ts: str | Column | None = None,
+) -> DataFrame:
+    """Upsert ``batch`` into the stored table ``name`` and write the result as its next version.
+
+    A table's first write is the batch itself (one row per key, stamped),
+    which is what merging into an empty table gives, without the join.
+    """
+    if store.exists(name):
+        merged = upsert(store.read(name), batch, keys, order_by, run_ts)
+    else:
+        merged = stamp_processed_at(last_per_key(batch, keys, order_by) if order_by else batch, run_ts)
+    return store.write(name, merged)
+
+
 def append(target: DataFrame, batch: DataFrame) -> DataFrame:
     """Rows of ``target`` followed by those of ``batch``, aligned by name; no dedup."""
     return target.unionByName(batch, allowMissingColumns=True)
