@@ -131,10 +131,10 @@ def classify_legs(legs: DataFrame, fiat_currency: str = "BRL") -> DataFrame:
 
     return d.select(
         *d.columns,
-        clean.alias("clean_swap"),
+        F.coalesce(clean, F.lit(False)).alias("clean_swap"),
         n_swap.cast("long").alias("n_swap_legs"),
-        is_swap_tx.alias("is_swap"),
-        is_convert_tx.alias("is_convert"),
+        F.coalesce(is_swap_tx, F.lit(False)).alias("is_swap"),
+        F.coalesce(is_convert_tx, F.lit(False)).alias("is_convert"),
         label.alias("label"),
         # the swap's received leg stands for the transaction's swap row
         (op == F.when(has_buy, F.lit(BUY)).otherwise(F.lit(REVENUE))).alias("_receiving_leg"),
@@ -350,11 +350,11 @@ def ledger_coverage(classified: DataFrame, fiat_currency: str = "BRL") -> DataFr
             | (op == CONVERT)
             | op.isin(*REWARD_SOURCES)
             | (op == AIRDROP)
-            | ((op == DEPOSIT) & (F.col("coin") == fiat_currency))
+            | F.coalesce((op == DEPOSIT) & (F.col("coin") == fiat_currency), F.lit(False))
             | op.isin(*UNSTORED_KINDS)
         ),
     ]
-    n_claims = reduce(lambda a, b: a + b, [c.cast("int") for c in claims])
+    n_claims = reduce(lambda a, b: a + b, [F.coalesce(c, F.lit(False)).cast("int") for c in claims])
     return classified.withColumn("_claims", n_claims).where(F.col("_claims") != 1).select(
         "user_id",
         "id",
@@ -363,3 +363,32 @@ def ledger_coverage(classified: DataFrame, fiat_currency: str = "BRL") -> DataFr
         "change",
         F.when(F.col("_claims") == 0, F.lit("missing")).otherwise(F.lit("multiple")).alias("problem"),
     )
+
+
+def classify_ledger(legs: DataFrame, fiat_currency: str = "BRL", check: bool = True) -> dict[str, DataFrame]:
+    """The ledger split into its named outputs, with the coverage check.
+
+    Outputs: ``swaps``, ``unresolved_swaps``, ``converts``,
+    ``unresolved_converts``, ``earn``, ``airdrops``, ``fiat_deposits``,
+    ``earn_subscription``, ``withdraws`` and ``unclassified``. All are built
+    from one labelled frame. With ``check``, a leg claimed by no output or by
+    several raises before anything is returned (this runs one small job).
+    """
+    labelled = classify_legs(legs, fiat_currency)
+    if check:
+        violations = ledger_coverage(labelled, fiat_currency)
+        if not violations.isEmpty():
+            raise RuntimeError(f"ledger coverage violated: {violations.limit(5).collect()}")
+    by_operation = ledger_by_operation(labelled)
+    return {
+        "swaps": assemble_swaps(labelled),
+        "unresolved_swaps": unresolved_swap_legs(labelled),
+        "converts": pair_converts(labelled),
+        "unresolved_converts": unresolved_converts(labelled),
+        "earn": earn_rewards(labelled),
+        "airdrops": airdrops_as_swaps(labelled),
+        "fiat_deposits": fiat_deposits(labelled),
+        "earn_subscription": by_operation.where(F.col("kind") == "earn_subscription"),
+        "withdraws": by_operation.where(F.col("kind") == "withdraws"),
+        "unclassified": unclassified_records(labelled),
+    }

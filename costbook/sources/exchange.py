@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
 from costbook.functions.dates import parse_iso_written_date
 from costbook.functions.symbols import repair_buy_symbols, split_instrument, split_three_characters
@@ -98,3 +101,38 @@ def merge_fills(swaps: DataFrame) -> DataFrame:
         "paid_currency",
         "exchange_name",
     )
+
+
+LITERAL_SWAP_SCHEMA = StructType(
+    [
+        StructField("date", DateType()),
+        StructField("received_amount", DoubleType()),
+        StructField("paid_taxes_amount", DoubleType()),
+        StructField("paid_amount", DoubleType()),
+        StructField("received_currency", StringType()),
+        StructField("paid_taxes_currency", StringType()),
+        StructField("paid_currency", StringType()),
+    ]
+)
+
+
+def literal_swaps(spark: SparkSession, rows: list[tuple], exchange_name: str) -> DataFrame:
+    """Hand-written swaps of an exchange that has no export, as typed swap rows.
+
+    ``rows`` are ``(date, received_amount, paid_taxes_amount, paid_amount,
+    received_currency, paid_taxes_currency, paid_currency)``; each gets the id
+    ``<exchange>_<date>`` so that appending the same rows again can be merged
+    by key.
+    """
+    typed = []
+    for day, received, fee, paid, received_currency, fee_currency, paid_currency in rows:
+        day = day if isinstance(day, dt.date) else dt.date.fromisoformat(str(day))
+        amounts = [None if v is None else float(v) for v in (received, fee, paid)]
+        typed.append((day, *amounts, received_currency, fee_currency, paid_currency))
+    frame = spark.createDataFrame(typed, LITERAL_SWAP_SCHEMA)
+    return frame.select(
+        F.concat(F.lit(f"{exchange_name}_"), F.date_format("date", "yyyy-MM-dd")).alias("id"),
+        "date",
+        *[c for c in LITERAL_SWAP_SCHEMA.fieldNames() if c != "date"],
+        F.lit(exchange_name).alias("exchange_name"),
+    )

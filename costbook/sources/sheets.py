@@ -7,8 +7,9 @@ first rule each row breaks, so callers can quarantine them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from costbook.functions.dates import parse_day_first
 from costbook.functions.money import (
@@ -165,3 +166,32 @@ def read_dividend_sheet(raw: DataFrame) -> DataFrame:
         "source",
         clean_money("value").alias("value"),
     )
+
+
+HEADERLESS_COLUMNS = ("date", "ticker", "quantity", "price", "taxes")
+
+
+def read_headerless_trades(spark: SparkSession, paths: list[str], portfolio_id: int = 0, sep: str = ",") -> DataFrame:
+    """Trades from headerless CSV exports with five positional columns.
+
+    The columns are date (day first), ticker, quantity, price and fee, with
+    pt-BR numbers (dots group thousands, the comma is decimal). The files
+    carry no owner and no trade number: ``portfolio_id`` is the given
+    constant, and ``seq`` numbers the trades of a position and day in a fixed
+    order (larger quantity first, then price, then fee) so that reruns give
+    the same keys.
+    """
+    schema = StructType([StructField(c, StringType()) for c in HEADERLESS_COLUMNS])
+    raw = spark.read.schema(schema).option("header", False).option("sep", sep).csv(paths)
+    typed = raw.select(
+        F.lit(portfolio_id).cast("long").alias("portfolio_id"),
+        F.trim("ticker").alias("ticker"),
+        parse_day_first(F.trim("date")).alias("date"),
+        clean_ptbr_number("quantity").alias("quantity"),
+        clean_ptbr_number("price").alias("price"),
+        clean_ptbr_number("taxes").alias("taxes"),
+    )
+    day = Window.partitionBy("portfolio_id", "ticker", "date").orderBy(
+        F.col("quantity").desc(), F.col("price").asc(), F.col("taxes").asc()
+    )
+    return typed.withColumn("seq", F.row_number().over(day).cast("long")).select(*TRADE_COLUMNS)

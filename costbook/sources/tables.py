@@ -12,3 +12,24 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One landed table of ``tables_dir``, stored as ``<name>.parquet``."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def table_names(spark: SparkSession, tables_dir: str) -> list[str]:
+    """Names of the ``<name>.parquet`` tables in ``tables_dir`` (any Hadoop file system)."""
+    jvm = spark._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{tables_dir.rstrip('/')}/*.parquet")
+    fs = pattern.getFileSystem(spark._jsc.hadoopConfiguration())
+    statuses = fs.globStatus(pattern) or []
+    return sorted(s.getPath().getName()[: -len(".parquet")] for s in statuses)
+
+
+def query_tables(spark: SparkSession, tables_dir: str, query: str, args: dict | None = None) -> DataFrame:
+    """Run SQL over the tables of ``tables_dir``, each registered as a temporary view.
+
+    ``args`` are bound as named parameters (``:name`` in the query), so values
+    never need to be pasted into SQL text. The views read lazily, so the
+    query's filters and column choices reach the Parquet scans.
+    """
+    for name in table_names(spark, tables_dir):
+        read_table(spark, tables_dir, name).createOrReplaceTempView(name)
+    return spark.sql(query, args=args or {})

@@ -9,9 +9,9 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, duckdb_result
-from costbook.plans import cleaning, declaration, dividends, exchange, ledger, positions, quotes
+from costbook.plans import cleaning, declaration, dividends, exchange, ledger, positions, quotes, tables
 
-MODULES = [cleaning, declaration, dividends, exchange, ledger, positions, quotes]
+MODULES = [cleaning, declaration, dividends, exchange, ledger, positions, quotes, tables]
 
 CASES = [
     (module, name[: -len("_SQL")].lower())
