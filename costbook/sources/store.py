@@ -1,6 +1,6 @@
 """Stored tables as numbered Parquet versions, and the writes into them.
 
-A table is a folder of versions ``v=000001``, ``v=000002`` ... Each write
+A table is a folder of versions ``v=000001-…``, ``v=000002-…`` ... Each write
 produces a new version from the previous one, so a merge never overwrites
 the files it is reading, and a write that dies half way (no ``_SUCCESS``
 marker) is simply not a version. The newest complete version is the table.
@@ -8,6 +8,8 @@ marker) is simply not a version. The newest complete version is the table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,7 +18,13 @@ PROCESSED_AT = "_processed_at"
 
 
 class TableStore:
-    """Versioned Parquet tables under one root folder (any Hadoop file system)."""
+    """Versioned Parquet tables under one root folder (any Hadoop file system).
+
+    Every write goes to a folder of its own, ``v=<version>-<attempt>``; a
+    version exists once one of its attempts has a ``_SUCCESS`` marker. A
+    failed attempt is simply never read, so nothing is ever deleted or
+    overwritten.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -30,11 +38,8 @@ class TableStore:
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def version_dir(self, name: str, version: int) -> str:
-        return f"{self.table_dir(name)}/v={version:06d}"
-
-    def versions(self, name: str) -> list[int]:
-        """Complete versions of a table, oldest first."""
+    def _attempts(self, name: str) -> list[tuple[int, str, bool]]:
+        """``(version, folder, complete)`` of every write attempt of a table."""
         fs, path = self._fs_path(self.table_dir(name))
         if not fs.exists(path):
             return []
@@ -42,49 +47,85 @@ class TableStore:
         for status in fs.listStatus(path):
             entry = status.getPath().getName()
             if status.isDirectory() and entry.startswith("v="):
-                marker = self._fs_path(f"{self.table_dir(name)}/{entry}/_SUCCESS")
-                if marker[0].exists(marker[1]):
-                    found.append(int(entry[2:]))
+                folder = f"{self.table_dir(name)}/{entry}"
+                marker_fs, marker = self._fs_path(f"{folder}/_SUCCESS")
+                found.append((int(entry[2:].split("-")[0]), folder, marker_fs.exists(marker)))
         return sorted(found)
 
+    def versions(self, name: str) -> list[int]:
+        """Complete versions of a table, oldest first."""
+        return sorted({v for v, _, complete in self._attempts(name) if complete})
+
     def exists(self, name: str) -> bool:
         return bool(self.versions(name))
 
+    def has_version(self, name: str, version: int) -> bool:
+        return version in self.versions(name)
+
+    def version_dir(self, name: str, version: int) -> str:
+        """The folder holding a complete version."""
+        complete = [folder for v, folder, ok in self._attempts(name) if v == version and ok]
+        if not complete:
+            raise FileNotFoundError(f"stored table {name!r} has no complete version {version}")
+        return complete[-1]
+
+    def read_version(self, name: str, version: int) -> DataFrame:
+        return self.spark.read.parquet(self.version_dir(name, version))
+
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The newest version, or an empty frame of ``schema`` if there is none."""
         versions = self.versions(name)
         if versions:
-            return self.spark.read.parquet(self.version_dir(name, versions[-1]))
+            return self.read_version(name, versions[-1])
         if schema is None:
             raise FileNotFoundError(f"stored table {name!r} has no version under {self.root}")
         return self.spark.createDataFrame([], schema)
 
-    def has_version(self, name: str, version: int) -> bool:
-        return version in self.versions(name)
+    def latest_before(self, name: str, version: int) -> int | None:
+        """The newest complete version older than ``version``."""
+        older = [v for v in self.versions(name) if v < version]
+        return older[-1] if older else None
 
-    def read_version(self, name: str, version: int) -> DataFrame:
-        return self.spark.read.parquet(self.version_dir(name, version))
+    def _write_attempt(self, name: str, version: int, df: DataFrame) -> DataFrame:
+        folder = f"{self.table_dir(name)}/v={version:06d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(folder)
+        return self.spark.read.parquet(folder)
+
+    def write_csv(self, name: str, df: DataFrame) -> str:
+        """Write ``df`` as CSV with a header as the next version; returns its folder."""
+        attempts = self._attempts(name)
+        version = (attempts[-1][0] + 1) if attempts else 1
+        folder = f"{self.table_dir(name)}/v={version:06d}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").option("header", True).csv(folder)
+        return folder
+
+    def read_csv(self, name: str, schema: StructType) -> DataFrame:
+        """The newest CSV version, read with its declared types."""
+        versions = self.versions(name)
+        if not versions:
+            raise FileNotFoundError(f"report {name!r} has no version under {self.root}")
+        return (
+            self.spark.read.option("header", True)
+            .option("enforceSchema", False)
+            .schema(schema)
+            .csv(self.version_dir(name, versions[-1]))
+        )
 
     def write_version(self, name: str, version: int, df: DataFrame) -> DataFrame:
-        """Write ``df`` as a given version, replacing any incomplete attempt at it.
+        """Write ``df`` as a given version unless that version is already complete.
 
         Streaming jobs tie versions to micro-batch ids, so a batch replayed
-        after a failure rewrites the same version instead of adding one.
+        after a failure finds its version done, or writes a fresh attempt.
         """
-        df.write.mode("overwrite").parquet(self.version_dir(name, version))
-        return self.read_version(name, version)
-
-    def latest_before(self, name: str, version: int) -> int | None:
-        """The newest complete version older than ``version``."""
-        older = [v for v in self.versions(name) if v < version]
-        return older[-1] if older else None
+        if self.has_version(name, version):
+            return self.read_version(name, version)
+        return self._write_attempt(name, version, df)
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` as the next version and return that version as read back."""
-        versions = self.versions(name)
-        version = (versions[-1] + 1) if versions else 1
-        df.write.mode("errorifexists").parquet(self.version_dir(name, version))
-        return self.spark.read.parquet(self.version_dir(name, version))
+        attempts = self._attempts(name)
+        version = (attempts[-1][0] + 1) if attempts else 1
+        return self._write_attempt(name, version, df)
 
 
 def stamp_processed_at(df: DataFrame, run_ts: str | Column | None = None) -> DataFrame:
@@ -191,16 +232,23 @@ def append(target: DataFrame, batch: DataFrame) -> DataFrame:
     return target.unionByName(batch, allowMissingColumns=True)
 
 
-def write_report_csv(df: DataFrame, path: str) -> None:
-    """Write a report as CSV with a header row, replacing an earlier run's file."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+def _split(path: str) -> tuple[str, str]:
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return parent or ".", name
+
+
+def write_report_csv(df: DataFrame, path: str) -> str:
+    """Write a report as CSV with a header, as the newest version under ``path``.
+
+    Each run adds a version folder (``path/v=…``) and the newest complete one
+    is the report, so a rerun replaces the report without deleting what an
+    earlier run wrote. Returns the folder holding this run's files.
+    """
+    parent, name = _split(path)
+    return TableStore(df.sparkSession, parent).write_csv(name, df)
 
 
 def read_report_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read back a report written by :func:`write_report_csv` with its declared types."""
-    return (
-        spark.read.option("header", True)
-        .option("enforceSchema", False)
-        .schema(schema)
-        .csv(path)
-    )
+    """Read back the newest report written by :func:`write_report_csv` with its declared types."""
+    parent, name = _split(path)
+    return TableStore(spark, parent).read_csv(name, schema)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
@@ -67,13 +68,29 @@ def test_versions_never_overwrite_what_is_read(spark, scratch_dir):
     assert rows(store.read_version("t", 1)) == [(1, "a", 1.0)]
 
 
-def test_csv_report_round_trip_and_overwrite(spark, scratch_dir):
+def test_csv_report_round_trip_and_rerun(spark, scratch_dir):
     schema = StructType(
         [StructField("k", LongType()), StructField("a", StringType()), StructField("b", DoubleType())]
     )
     path = f"{scratch_dir}/report.csv"
     df = spark.createDataFrame([(1, "x, with comma", 0.1 + 0.2), (2, None, -1e-12)], schema)
-    write_report_csv(df, path)
-    write_report_csv(df, path)
+    first = write_report_csv(df.limit(1), path)
+    second = write_report_csv(df, path)
     back = read_report_csv(spark, path, schema)
     assert rows(back) == rows(df)
+    assert os.path.isdir(first) and os.path.isdir(second) and first != second
+
+
+def test_a_half_written_version_is_ignored_and_kept(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    store.write("t", spark.createDataFrame([(1, "a", 1.0)], TARGET))
+    broken = os.path.join(scratch_dir, "t", "v=000002-broken")
+    os.makedirs(broken)
+    with open(os.path.join(broken, "part-0.parquet"), "wb") as fh:
+        fh.write(b"not parquet")
+    assert store.versions("t") == [1]
+    assert rows(store.read("t")) == [(1, "a", 1.0)]
+    store.write("t", spark.createDataFrame([(2, "b", 2.0)], TARGET))
+    assert store.versions("t") == [1, 3]
+    assert os.path.isdir(broken)
+    assert rows(store.write_version("t", 3, spark.createDataFrame([], TARGET))) == [(2, "b", 2.0)]
