@@ -149,6 +149,51 @@ def classify_legs(legs: DataFrame, fiat_currency: str = "BRL") -> DataFrame:
     )
 
 
+def _local_conditions(fiat_currency: str) -> dict[str, Column]:
+    """The labels that depend on the leg alone, with the condition that gives each."""
+    op = F.col("operation")
+    fiat = F.coalesce((op == DEPOSIT) & (F.col("coin") == fiat_currency), F.lit(False))
+    handled = (
+        op.isin(*SWAP_OPERATIONS)
+        | (op == CONVERT)
+        | op.isin(*REWARD_SOURCES)
+        | (op == AIRDROP)
+        | fiat
+        | op.isin(*UNSTORED_KINDS)
+    )
+    conditions = {EARN: op.isin(*REWARD_SOURCES), AIRDROPPED: op == AIRDROP, FIAT_DEPOSIT: fiat}
+    for operation, kind in UNSTORED_KINDS.items():
+        conditions[kind] = op == operation
+    conditions["unclassified"] = ~F.coalesce(handled, F.lit(False))
+    return conditions
+
+
+def label_legs_locally(legs: DataFrame, labels: list[str], fiat_currency: str = "BRL") -> DataFrame:
+    """Distinct legs of labels that depend on the leg alone, labelled as :func:`classify_legs` would.
+
+    Rewards, airdrops, fiat deposits, the unstored operations and unknown
+    operations do not depend on the other legs of their transaction, so
+    their legs are filtered before any shuffle (the filter reaches the
+    Parquet scan) and folded into distinct legs with map-side partial
+    aggregation. Swap and convert labels need the whole transaction and are
+    not available here.
+    """
+    conditions = _local_conditions(fiat_currency)
+    unknown = [label for label in labels if label not in conditions]
+    if unknown:
+        raise ValueError(f"labels {unknown} need the whole transaction; use classify_legs")
+    label = None
+    for name in labels:
+        label = F.when(conditions[name], F.lit(name)) if label is None else label.when(conditions[name], F.lit(name))
+    wanted = reduce(lambda a, b: a | b, [conditions[name] for name in labels])
+    d = (
+        legs.where(wanted)
+        .groupBy(*LEG_KEY, "date")
+        .agg(F.count(F.lit(1)).alias("n_copies"), F.sum("change").alias("change_total"))
+    )
+    return d.select(*LEG_KEY[:2], "date", *LEG_KEY[2:], "n_copies", "change_total", label.alias("label"))
+
+
 def _copies(classified: DataFrame) -> DataFrame:
     """Back from distinct legs to the original rows, repeats included."""
     return classified.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("n_copies").cast("int"))))
@@ -225,8 +270,19 @@ def pair_converts(classified: DataFrame) -> DataFrame:
 
 
 def airdrops_as_swaps(classified: DataFrame) -> DataFrame:
-    """Airdrop legs as swaps that paid nothing."""
-    return _swap_rows(classified).where(F.col("_kind") == 2).select(*SWAP_COLUMNS)
+    """Airdrop legs as swaps that paid nothing (works on locally labelled legs too)."""
+    return classified.where(F.col("label") == AIRDROPPED).select(
+        "user_id",
+        "id",
+        "date",
+        F.col("change").alias("received_amount"),
+        F.lit(0.0).alias("paid_taxes_amount"),
+        F.lit(0.0).alias("paid_amount"),
+        F.col("coin").alias("received_currency"),
+        F.lit(None).cast("string").alias("paid_taxes_currency"),
+        F.lit(None).cast("string").alias("paid_currency"),
+        F.lit(EXCHANGE).alias("exchange_name"),
+    )
 
 
 def all_swaps(classified: DataFrame) -> DataFrame:

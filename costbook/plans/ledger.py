@@ -263,9 +263,13 @@ def pair_converts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lg.pair_converts(classified(spark, tables_dir))
 
 
+def _local(spark: SparkSession, tables_dir: str, labels: list[str], fiat_currency: str = "BRL") -> DataFrame:
+    return lg.label_legs_locally(legs(spark, tables_dir), labels, fiat_currency)
+
+
 def airdrops_as_swaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Airdrop legs as swaps that paid nothing."""
-    return lg.airdrops_as_swaps(classified(spark, tables_dir))
+    return lg.airdrops_as_swaps(_local(spark, tables_dir, [lg.AIRDROPPED]))
 
 
 def all_swaps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -275,17 +279,17 @@ def all_swaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def earn_rewards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reward legs as earnings with their source label."""
-    return lg.earn_rewards(classified(spark, tables_dir))
+    return lg.earn_rewards(_local(spark, tables_dir, [lg.EARN]))
 
 
 def fiat_deposits(spark: SparkSession, tables_dir: str, currency: str = "BRL") -> DataFrame:
     """Deposit legs in the fiat ``currency`` as deposit rows."""
-    return lg.fiat_deposits(classified(spark, tables_dir, currency))
+    return lg.fiat_deposits(_local(spark, tables_dir, [lg.FIAT_DEPOSIT], currency))
 
 
 def ledger_by_operation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Earn-subscription and withdrawal legs, handled but never stored."""
-    return lg.ledger_by_operation(classified(spark, tables_dir))
+    return lg.ledger_by_operation(_local(spark, tables_dir, list(lg.UNSTORED_KINDS.values())))
 
 
 def unresolved_swap_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -300,7 +304,7 @@ def unresolved_converts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unclassified_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Legs that no extractor handles."""
-    return lg.unclassified_records(classified(spark, tables_dir))
+    return lg.unclassified_records(_local(spark, tables_dir, ["unclassified"]))
 
 
 def reviewed_keys(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -135,3 +135,22 @@ def test_classification_needs_one_shuffle_of_the_legs(spark, tables_mid):
     plan = plans.all_swaps(spark, tables_mid)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
     assert "MapInPandas" not in plan and "BatchEvalPython" not in plan
+
+
+def test_leg_local_outputs_filter_at_the_scan(spark, tables_mid):
+    plan = plans.earn_rewards(spark, tables_mid)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [In(operation" in plan
+    assert "Window" not in plan
+
+
+@pytest.mark.parametrize("label", [lg.EARN, lg.AIRDROPPED, lg.FIAT_DEPOSIT, "withdraws", "unclassified"])
+def test_leg_local_labels_agree_with_the_full_classification(spark, tables_odd, label):
+    every = plans.classified(spark, tables_odd).where(F.col("label") == label).select(*lg.LEG_KEY, "n_copies")
+    local = lg.label_legs_locally(plans.legs(spark, tables_odd), [label]).select(*lg.LEG_KEY, "n_copies")
+    assert sorted(every.collect()) == sorted(local.collect())
+
+
+def test_leg_without_operation_is_unclassified_both_ways(spark):
+    rows = legs(spark, [(None, "ETH", 1.0)])
+    assert lg.unclassified_records(lg.classify_legs(rows)).count() == 1
+    assert lg.label_legs_locally(rows, ["unclassified"]).count() == 1
