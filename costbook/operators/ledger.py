@@ -73,7 +73,22 @@ def distinct_legs(legs: DataFrame) -> DataFrame:
     )
 
 
-def classify_legs(legs: DataFrame, fiat_currency: str = "BRL") -> DataFrame:
+def scope_condition(scope: tuple[str, ...], fiat_currency: str = "BRL") -> Column:
+    """Operations a set of outputs needs: ``swap``, ``convert`` or any leg-local label."""
+    op = F.col("operation")
+    local = _local_conditions(fiat_currency)
+    parts = []
+    for name in scope:
+        if name == SWAP:
+            parts.append(op.isin(*SWAP_OPERATIONS))
+        elif name == CONVERTED:
+            parts.append(op == CONVERT)
+        else:
+            parts.append(local[name])
+    return reduce(lambda a, b: a | b, parts)
+
+
+def classify_legs(legs: DataFrame, fiat_currency: str = "BRL", scope: tuple[str, ...] | None = None) -> DataFrame:
     """Label every distinct leg of a ledger with exactly one outcome.
 
     Swap legs of a transaction form a swap when its distinct swap legs number
@@ -87,7 +102,15 @@ def classify_legs(legs: DataFrame, fiat_currency: str = "BRL") -> DataFrame:
     Besides the label, every leg carries its transaction's assembled swap
     (amounts and currencies) and convert pair, computed once in the same
     window, so the swap outputs need no further aggregation.
+
+    A swap's fate depends only on its transaction's swap legs and a
+    convert's only on its convert legs, so ``scope`` (labels such as
+    ``swap``, ``convert``, ``airdrop``, ``unclassified``) keeps just the legs
+    those outputs need, before the shuffle and at the scan, without changing
+    any label.
     """
+    if scope is not None:
+        legs = legs.where(scope_condition(scope, fiat_currency))
     d = distinct_legs(legs)
     tx = Window.partitionBy(*TX_KEY)
     op = F.col("operation")

@@ -41,8 +41,16 @@ def legs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read_legs(read_table(spark, tables_dir, "ledger_legs"))
 
 
-def classified(spark: SparkSession, tables_dir: str, fiat_currency: str = "BRL") -> DataFrame:
-    return lg.classify_legs(legs(spark, tables_dir), fiat_currency)
+def classified(
+    spark: SparkSession, tables_dir: str, fiat_currency: str = "BRL", scope: tuple[str, ...] | None = None
+) -> DataFrame:
+    return lg.classify_legs(legs(spark, tables_dir), fiat_currency, scope)
+
+
+SWAPS_ONLY = (lg.SWAP,)
+CONVERTS_ONLY = (lg.CONVERTED,)
+SWAP_TABLE = (lg.SWAP, lg.CONVERTED, lg.AIRDROPPED)
+REVIEW = (lg.SWAP, lg.CONVERTED, "unclassified")
 
 
 # --- reference SQL --------------------------------------------------------------------
@@ -240,27 +248,27 @@ def read_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distinct_swap_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct legs of the five swap operations."""
-    return lg.distinct_swap_legs(classified(spark, tables_dir))
+    return lg.distinct_swap_legs(classified(spark, tables_dir, scope=SWAPS_ONLY))
 
 
 def clean_swap_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions whose distinct swap legs form a clean swap."""
-    return lg.clean_swap_keys(classified(spark, tables_dir))
+    return lg.clean_swap_keys(classified(spark, tables_dir, scope=SWAPS_ONLY))
 
 
 def clean_swap_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Original swap legs of transactions passing the clean test."""
-    return lg.clean_swap_legs(classified(spark, tables_dir))
+    return lg.clean_swap_legs(classified(spark, tables_dir, scope=SWAPS_ONLY))
 
 
 def assemble_swaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One swap row per clean swap transaction that receives and pays."""
-    return lg.assemble_swaps(classified(spark, tables_dir))
+    return lg.assemble_swaps(classified(spark, tables_dir, scope=SWAPS_ONLY))
 
 
 def pair_converts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One swap row per paired conversion."""
-    return lg.pair_converts(classified(spark, tables_dir))
+    return lg.pair_converts(classified(spark, tables_dir, scope=CONVERTS_ONLY))
 
 
 def _local(spark: SparkSession, tables_dir: str, labels: list[str], fiat_currency: str = "BRL") -> DataFrame:
@@ -274,7 +282,7 @@ def airdrops_as_swaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def all_swaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Swaps, converts and airdrops of the ledger in one swap table."""
-    return lg.all_swaps(classified(spark, tables_dir))
+    return lg.all_swaps(classified(spark, tables_dir, scope=SWAP_TABLE))
 
 
 def earn_rewards(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -294,12 +302,12 @@ def ledger_by_operation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unresolved_swap_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct swap legs of transactions that produced no swap."""
-    return lg.unresolved_swap_legs(classified(spark, tables_dir))
+    return lg.unresolved_swap_legs(classified(spark, tables_dir, scope=SWAPS_ONLY))
 
 
 def unresolved_converts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Convert legs of transactions that did not pair."""
-    return lg.unresolved_converts(classified(spark, tables_dir))
+    return lg.unresolved_converts(classified(spark, tables_dir, scope=CONVERTS_ONLY))
 
 
 def unclassified_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -314,7 +322,9 @@ def reviewed_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Legs needing review, minus reviewed transactions and ignorable operations."""
-    return lg.review_queue(classified(spark, tables_dir), read_table(spark, tables_dir, "reviewed_ids"))
+    return lg.review_queue(
+        classified(spark, tables_dir, scope=REVIEW), read_table(spark, tables_dir, "reviewed_ids")
+    )
 
 
 def ledger_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
