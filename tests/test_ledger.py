@@ -154,3 +154,17 @@ def test_leg_without_operation_is_unclassified_both_ways(spark):
     rows = legs(spark, [(None, "ETH", 1.0)])
     assert lg.unclassified_records(lg.classify_legs(rows)).count() == 1
     assert lg.label_legs_locally(rows, ["unclassified"]).count() == 1
+
+
+def test_review_rows_count_their_copies(spark):
+    c = classify(spark, [(lg.BUY, "ETH", 1), (lg.BUY, "ETH", 1), (lg.FEE, "BNB", -0.1)])
+    rows = {r.operation: r.n_copies for r in lg.review_queue(c).collect()}
+    assert rows == {lg.BUY: 2, lg.FEE: 1}
+
+
+def test_empty_ledger_gives_typed_empty_outputs(spark):
+    empty = spark.createDataFrame([], LEG_SCHEMA)
+    outputs = lg.classify_ledger(empty)
+    assert all(df.count() == 0 for df in outputs.values())
+    assert dict(outputs["swaps"].dtypes)["received_amount"] == "double"
+    assert lg.all_swaps(lg.classify_legs(empty)).count() == 0
