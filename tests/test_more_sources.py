@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-import pytest
 
 from costbook.operators import ledger as lg
 from costbook.plans import ledger as ledger_plans
