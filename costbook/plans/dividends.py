@@ -8,6 +8,7 @@ wins.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from costbook.plans.sql_parts import money_sql
 from costbook.session import new_run_dir
@@ -36,5 +37,6 @@ def ingest_dividends(spark: SparkSession, tables_dir: str, store_root: str | Non
     """
     entries = sheets.read_dividend_sheet(read_table(spark, tables_dir, "dividend_sheet"))
     store = TableStore(spark, store_root or new_run_dir(spark, "ingest_dividends"))
-    written = merge_into(store, "dividends", entries, DIVIDEND_KEY, order_by=["sheet_row"])
+    year = F.coalesce(F.date_format("date", "yyyy"), F.lit("undated"))
+    written = merge_into(store, "dividends", entries, DIVIDEND_KEY, order_by=["sheet_row"], partition=year)
     return written.select("portfolio_id", "date", "ticker", "type", "source", "value")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
@@ -36,6 +36,11 @@ SWAP_KEY = ["user_id", "id", "received_currency", "paid_currency", "paid_taxes_c
 EARNING_KEY = ["user_id", "id", "currency", "source"]
 DEPOSIT_KEY = ["user_id", "id"]
 
+# Stored ledger tables are partitioned by the month of the transaction, so a
+# run rewrites only the months its legs fall in.
+def month_partition() -> Column:
+    return F.coalesce(F.date_format("date", "yyyy-MM"), F.lit("undated"))
+
 
 def legs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read_legs(read_table(spark, tables_dir, "ledger_legs"))
@@ -424,7 +429,7 @@ def run_ledger_ingest(
         ("deposits", deposits, DEPOSIT_KEY),
         ("withdrawals", withdrawals, list(withdrawals.columns)),
     ):
-        written[name] = merge_into(store, name, batch, key, run_ts=run_ts)
+        written[name] = merge_into(store, name, batch, key, run_ts=run_ts, partition=month_partition())
     write_report_csv(queue, review_csv)
     written["review_queue"] = queue
     return written

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType, TimestampType
 
@@ -20,7 +20,7 @@ from costbook.plans.sql_parts import TRADES_CTE
 from costbook.session import new_run_dir
 from costbook.sources import quotes as q
 from costbook.sources import sheets
-from costbook.sources.store import TableStore, upsert as _upsert
+from costbook.sources.store import TableStore, merge_into, upsert as _upsert
 from costbook.sources.tables import read_table
 
 QUOTE_KEY = list(q.QUOTE_KEY)
@@ -219,6 +219,30 @@ def merge_quotes(stored: DataFrame, payloads: DataFrame, today=q.DEFAULT_TODAY,
     return _upsert(stored.select(*STORED_SCHEMA.fieldNames()), fresh, QUOTE_KEY, run_ts=run_ts)
 
 
+# Stored series are partitioned by year, so a run rewrites only the years its
+# fetch windows reach.
+def year_partition() -> Column:
+    return F.coalesce(F.date_format("date", "yyyy"), F.lit("undated"))
+
+
+def load_quotes(
+    store: TableStore, initial: DataFrame, payloads: DataFrame, today=q.DEFAULT_TODAY, run_ts=None
+) -> DataFrame:
+    """Merge the payloads' in-window rows into the store's ``quotes`` table; returns it after.
+
+    The first run starts from ``initial`` (the series stored so far) and
+    writes the whole merged series; later runs compute the windows from the
+    stored table and rewrite only the touched years.
+    """
+    if not store.exists("quotes"):
+        store.write_partitions("quotes", merge_quotes(initial, payloads, today, run_ts), year_partition())
+        return store.read("quotes")
+    current = store.read("quotes")
+    windows = q.quote_fetch_windows(current, payloads, today)
+    fresh = q.quotes_in_windows(q.all_quotes(payloads), windows)
+    return merge_into(store, "quotes", fresh, QUOTE_KEY, run_ts=run_ts, partition=year_partition())
+
+
 def ingest_quotes(
     spark: SparkSession, tables_dir: str, store_root: str | None = None, today=q.DEFAULT_TODAY
 ) -> DataFrame:
@@ -228,8 +252,7 @@ def ingest_quotes(
     (by default a new run folder in the shared folder).
     """
     store = TableStore(spark, store_root or new_run_dir(spark, "ingest_quotes"))
-    current = store.read("quotes", None) if store.exists("quotes") else _stored(spark, tables_dir)
-    written = store.write("quotes", merge_quotes(current, _payloads(spark, tables_dir), today))
+    written = load_quotes(store, _stored(spark, tables_dir), _payloads(spark, tables_dir), today)
     return written.select(*STORED_COLUMNS)
 
 
@@ -254,7 +277,7 @@ def ingest_wallet_quotes(
     )
     stored = _stored(spark, tables_dir).join(series.select("asset", "currency"), ["asset", "currency"], "left_semi")
     store = TableStore(spark, store_root or new_run_dir(spark, "ingest_wallet_quotes"))
-    written = store.write("quotes", merge_quotes(stored, payloads, today))
+    written = load_quotes(store, stored, payloads, today)
     return written.select(*STORED_COLUMNS)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 PROCESSED_AT = "_processed_at"
+PARTITION = "_part"
 
 
 class TableStore:
@@ -74,6 +75,8 @@ class TableStore:
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The newest version, or an empty frame of ``schema`` if there is none."""
+        if self.is_partitioned(name):
+            return self.read_partitions(name, schema)
         versions = self.versions(name)
         if versions:
             return self.read_version(name, versions[-1])
@@ -91,6 +94,50 @@ class TableStore:
         df.write.mode("errorifexists").parquet(folder)
         return self.spark.read.parquet(folder)
 
+    # --- partitioned tables -------------------------------------------------------------
+    #
+    # A partitioned table keeps one version sequence per partition value: a
+    # write holds only the partitions it changes (``v=…/_part=<value>/``), and
+    # the table is, for every value, the newest complete folder holding it.
+    # Files keep all columns, so a partition folder reads on its own.
+
+    def _partition_dirs(self, name: str) -> dict[str, str]:
+        latest = {}
+        for _, folder, complete in self._attempts(name):
+            if not complete:
+                continue
+            fs, path = self._fs_path(folder)
+            for status in fs.listStatus(path):
+                entry = status.getPath().getName()
+                if status.isDirectory() and entry.startswith(f"{PARTITION}="):
+                    latest[entry[len(PARTITION) + 1:]] = f"{folder}/{entry}"
+        return latest
+
+    def is_partitioned(self, name: str) -> bool:
+        return bool(self._partition_dirs(name))
+
+    def read_partitions(
+        self, name: str, schema: StructType | None = None, values: list[str] | None = None
+    ) -> DataFrame:
+        """The newest folder of each partition (all, or those in ``values``) as one frame."""
+        dirs = self._partition_dirs(name)
+        chosen = [folder for value, folder in sorted(dirs.items()) if values is None or value in values]
+        if not chosen:
+            if schema is None:
+                raise FileNotFoundError(f"stored table {name!r} has no partition to read")
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*chosen)
+
+    def write_partitions(self, name: str, df: DataFrame, partition: Column) -> None:
+        """Write ``df`` as new versions of the partitions it holds, keyed by ``partition`` (text)."""
+        attempts = self._attempts(name)
+        version = (attempts[-1][0] + 1) if attempts else 1
+        folder = f"{self.table_dir(name)}/v={version:06d}-{uuid.uuid4().hex[:8]}"
+        df.withColumn(PARTITION, partition.cast("string")).write.mode("errorifexists").partitionBy(
+            PARTITION
+        ).parquet(folder)
+
     def write_csv(self, name: str, df: DataFrame) -> str:
         """Write ``df`` as CSV with a header as the next version; returns its folder."""
         attempts = self._attempts(name)
@@ -214,17 +261,33 @@ def merge_into(
     keys: list[str],
     order_by: list[str] | None = None,
     run_ts: str | Column | None = None,
+    partition: Column | None = None,
 ) -> DataFrame:
-    """Upsert ``batch`` into the stored table ``name`` and write the result as its next version.
+    """Upsert ``batch`` into the stored table ``name``; returns the table after the write.
 
     A table's first write is the batch itself (one row per key, stamped),
     which is what merging into an empty table gives, without the join.
+
+    With ``partition`` (a text expression over the rows that every key maps
+    to one value of, such as the month of a transaction's date) only the
+    partitions the batch touches are read, merged and written; the others
+    keep their folders. The touched values are collected to the driver: they
+    are partition values, a handful per run, not rows.
     """
+    if partition is None:
+        if store.exists(name):
+            merged = upsert(store.read(name), batch, keys, order_by, run_ts)
+        else:
+            merged = stamp_processed_at(last_per_key(batch, keys, order_by) if order_by else batch, run_ts)
+        return store.write(name, merged)
+    touched = [r[0] for r in batch.select(partition.cast("string").alias("_p")).distinct().collect()]
     if store.exists(name):
-        merged = upsert(store.read(name), batch, keys, order_by, run_ts)
+        current = store.read_partitions(name, schema=store.read(name).schema, values=touched)
+        merged = upsert(current, batch, keys, order_by, run_ts)
     else:
         merged = stamp_processed_at(last_per_key(batch, keys, order_by) if order_by else batch, run_ts)
-    return store.write(name, merged)
+    store.write_partitions(name, merged, partition)
+    return store.read(name)
 
 
 def append(target: DataFrame, batch: DataFrame) -> DataFrame:

@@ -94,3 +94,24 @@ def test_a_half_written_version_is_ignored_and_kept(spark, scratch_dir):
     assert store.versions("t") == [1, 3]
     assert os.path.isdir(broken)
     assert rows(store.write_version("t", 3, spark.createDataFrame([], TARGET))) == [(2, "b", 2.0)]
+
+
+def test_partitioned_merge_rewrites_only_touched_partitions(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from costbook.sources.store import merge_into
+
+    store = TableStore(spark, scratch_dir)
+    month = F.substring("a", 1, 7)
+    first = spark.createDataFrame([(1, "2024-01-x", 1.0), (2, "2024-02-x", 2.0)], TARGET)
+    merge_into(store, "t", first, ["k"], partition=month, run_ts="2024-03-01 00:00:00")
+    january = store._partition_dirs("t")["2024-01"]
+    second = spark.createDataFrame([(2, "2024-02-x", 5.0), (3, "2024-02-y", 3.0)], TARGET)
+    after = merge_into(store, "t", second, ["k"], partition=month, run_ts="2024-04-01 00:00:00")
+    assert rows(after) == [(1, "2024-01-x", 1.0), (2, "2024-02-x", 5.0), (3, "2024-02-y", 3.0)]
+    dirs = store._partition_dirs("t")
+    assert dirs["2024-01"] == january and dirs["2024-02"] != january.replace("2024-01", "2024-02")
+    again = merge_into(store, "t", second, ["k"], partition=month)
+    assert rows(again) == rows(after)
+    fresh = spark.createDataFrame([(4, "2024-05-z", 4.0)], TARGET)
+    assert len(merge_into(store, "t", fresh, ["k"], partition=month).collect()) == 4
