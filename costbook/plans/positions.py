@@ -7,7 +7,7 @@ history; period reports filter afterwards.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
@@ -17,7 +17,7 @@ from costbook.plans.sql_parts import COST_BASIS_CTES, COST_BASIS_UNSEEDED_CTES,
 from costbook.session import new_run_dir
 from costbook.sources import sheets
 from costbook.sources import store as sinks
-from costbook.sources.store import TableStore, stamp_processed_at, upsert
+from costbook.sources.store import TableStore, merge_into, stamp_processed_at, upsert
 from costbook.sources.tables import read_table
 
 POSITION = ["portfolio_id", "ticker"]
@@ -369,14 +369,15 @@ def _tip(stored: DataFrame) -> DataFrame:
     )
 
 
-def merge_new_trades(
-    trades: DataFrame,
-    opening: DataFrame,
-    stored: DataFrame,
-    run_ts=None,
-    hot: DataFrame | None = None,
+def year_partition() -> Column:
+    """Stored trades are partitioned by year: a run that only appends rewrites the latest year."""
+    return F.coalesce(F.date_format("date", "yyyy"), F.lit("undated"))
+
+
+def trades_to_store(
+    trades: DataFrame, opening: DataFrame, stored: DataFrame, hot: DataFrame | None = None
 ) -> DataFrame:
-    """The stored trade table after merging a batch of clean trades.
+    """Cost-basis rows that a batch of clean trades adds to or changes in the stored table.
 
     Trades already stored under ``(portfolio_id, ticker, date, seq)`` are
     skipped. A position whose new trades all come after its last stored
@@ -405,17 +406,32 @@ def merge_new_trades(
         F.col("_tip_quantity").alias("seed_quantity"),
     )
     restarted = opening.join(touched.where(F.col("_mode") != "resume").select(*POSITION), POSITION, "left_semi")
-    scanned = cb.cost_basis(to_scan, resumed.unionByName(restarted.select(*resumed.columns)), hot_positions=hot)
-    return upsert(stored, scanned, TRADE_KEY, run_ts=run_ts).select(*STORED_TRADES_SCHEMA.fieldNames())
+    return cb.cost_basis(to_scan, resumed.unionByName(restarted.select(*resumed.columns)), hot_positions=hot)
+
+
+def merge_new_trades(
+    trades: DataFrame,
+    opening: DataFrame,
+    stored: DataFrame,
+    run_ts=None,
+    hot: DataFrame | None = None,
+) -> DataFrame:
+    """The whole stored trade table after merging a batch (see :func:`trades_to_store`)."""
+    changed = trades_to_store(trades, opening, stored, hot)
+    return upsert(stored, changed, TRADE_KEY, run_ts=run_ts).select(*STORED_TRADES_SCHEMA.fieldNames())
 
 
 def run_trade_ingest(spark: SparkSession, tables_dir: str, store: TableStore, run_ts=None) -> DataFrame:
-    """One run of the trade job against ``store``; returns the stored trades after it."""
+    """One run of the trade job against ``store``; returns the stored trades after it.
+
+    Only the years holding added or recomputed trades are rewritten.
+    """
     trades, rejected = sheets.read_trade_sheet(read_table(spark, tables_dir, "trade_sheet"))
     store.write("trade_quarantine", stamp_processed_at(rejected, run_ts))
     stored = store.read("trades", STORED_TRADES_SCHEMA)
-    merged = merge_new_trades(trades, seeds(spark, tables_dir), stored, run_ts, hot_positions(spark, tables_dir))
-    return store.write("trades", merged)
+    changed = trades_to_store(trades, seeds(spark, tables_dir), stored, hot_positions(spark, tables_dir))
+    merged = merge_into(store, "trades", changed, TRADE_KEY, run_ts=run_ts, partition=year_partition())
+    return merged.select(*STORED_TRADES_SCHEMA.fieldNames())
 
 
 def ingest_trades(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
@@ -440,7 +456,10 @@ def rebuild_cost_basis(spark: SparkSession, tables_dir: str, store_root: str | N
     """
     store = TableStore(spark, store_root or new_run_dir(spark, "rebuild_cost_basis"))
     rebuilt = stamp_processed_at(scanned_trades(spark, tables_dir))
-    written = store.write("trades", rebuilt.select(*STORED_TRADES_SCHEMA.fieldNames()))
+    store.write_partitions(
+        "trades", rebuilt.select(*STORED_TRADES_SCHEMA.fieldNames()), year_partition(), replace_all=True
+    )
+    written = store.read("trades", STORED_TRADES_SCHEMA)
     return written.select("portfolio_id", "ticker", "date", "seq", "avg_price", "current_quantity")
 
 

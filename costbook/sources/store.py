@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 PROCESSED_AT = "_processed_at"
 PARTITION = "_part"
+REPLACES_ALL = "_REPLACES_ALL"
 
 
 class TableStore:
@@ -107,6 +108,9 @@ class TableStore:
             if not complete:
                 continue
             fs, path = self._fs_path(folder)
+            marker_fs, marker = self._fs_path(f"{folder}/{REPLACES_ALL}")
+            if marker_fs.exists(marker):
+                latest = {}
             for status in fs.listStatus(path):
                 entry = status.getPath().getName()
                 if status.isDirectory() and entry.startswith(f"{PARTITION}="):
@@ -129,14 +133,22 @@ class TableStore:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(*chosen)
 
-    def write_partitions(self, name: str, df: DataFrame, partition: Column) -> None:
-        """Write ``df`` as new versions of the partitions it holds, keyed by ``partition`` (text)."""
+    def write_partitions(self, name: str, df: DataFrame, partition: Column, replace_all: bool = False) -> None:
+        """Write ``df`` as new versions of the partitions it holds, keyed by ``partition`` (text).
+
+        With ``replace_all`` the write is the whole table: partitions it does
+        not hold stop being read. Its marker is created before any data, so a
+        write that dies half way is never mistaken for a partial update.
+        """
         attempts = self._attempts(name)
         version = (attempts[-1][0] + 1) if attempts else 1
         folder = f"{self.table_dir(name)}/v={version:06d}-{uuid.uuid4().hex[:8]}"
-        df.withColumn(PARTITION, partition.cast("string")).write.mode("errorifexists").partitionBy(
-            PARTITION
-        ).parquet(folder)
+        mode = "errorifexists"
+        if replace_all:
+            fs, marker = self._fs_path(f"{folder}/{REPLACES_ALL}")
+            fs.create(marker, False).close()
+            mode = "append"
+        df.withColumn(PARTITION, partition.cast("string")).write.mode(mode).partitionBy(PARTITION).parquet(folder)
 
     def write_csv(self, name: str, df: DataFrame) -> str:
         """Write ``df`` as CSV with a header as the next version; returns its folder."""

@@ -142,3 +142,17 @@ def test_quote_stream_equals_batch_job(spark, tables_mid, scratch_dir):
     expected = sorted(quotes.merge_quotes(stored, spark.read.parquet(source)).select(
         "date", "asset", "currency", "value").collect())
     assert got == expected
+
+
+def test_rebuild_replaces_the_whole_trade_table(spark, tables_mid, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    positions.run_trade_ingest(spark, tables_mid, store)
+    stale = spark.createDataFrame(
+        [(1, "GONE", dt.date(1999, 1, 4), 1, 1.0, 1.0, 0.0, 1.0, 1.0, None)], positions.STORED_TRADES_SCHEMA
+    )
+    store.write_partitions("trades", stale, positions.year_partition())
+    assert store.read("trades").where("ticker = 'GONE'").count() == 1
+    rebuilt = positions.rebuild_cost_basis(spark, tables_mid, scratch_dir)
+    assert rebuilt.where("ticker = 'GONE'").count() == 0
+    assert_same_states(state_rows(rebuilt), state_rows(positions.scanned_trades(spark, tables_mid)))
+    assert state_rows(positions.run_trade_ingest(spark, tables_mid, store)) == state_rows(rebuilt)
