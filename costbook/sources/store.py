@@ -148,7 +148,9 @@ class TableStore:
             fs, marker = self._fs_path(f"{folder}/{REPLACES_ALL}")
             fs.create(marker, False).close()
             mode = "append"
-        df.withColumn(PARTITION, partition.cast("string")).write.mode(mode).partitionBy(PARTITION).parquet(folder)
+        # rebalance: AQE packs small partitions into few files and splits large ones
+        rows = df.withColumn(PARTITION, partition.cast("string")).hint("rebalance", PARTITION)
+        rows.write.mode(mode).partitionBy(PARTITION).parquet(folder)
 
     def write_csv(self, name: str, df: DataFrame) -> str:
         """Write ``df`` as CSV with a header as the next version; returns its folder."""
@@ -292,8 +294,8 @@ def merge_into(
         else:
             merged = stamp_processed_at(last_per_key(batch, keys, order_by) if order_by else batch, run_ts)
         return store.write(name, merged)
-    touched = [r[0] for r in batch.select(partition.cast("string").alias("_p")).distinct().collect()]
     if store.exists(name):
+        touched = [r[0] for r in batch.select(partition.cast("string").alias("_p")).distinct().collect()]
         current = store.read_partitions(name, schema=store.read(name).schema, values=touched)
         merged = upsert(current, batch, keys, order_by, run_ts)
     else:
