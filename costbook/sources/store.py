@@ -133,15 +133,24 @@ class TableStore:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(*chosen)
 
-    def write_partitions(self, name: str, df: DataFrame, partition: Column, replace_all: bool = False) -> None:
+    def write_partitions(
+        self,
+        name: str,
+        df: DataFrame,
+        partition: Column,
+        replace_all: bool = False,
+        version: int | None = None,
+    ) -> None:
         """Write ``df`` as new versions of the partitions it holds, keyed by ``partition`` (text).
 
         With ``replace_all`` the write is the whole table: partitions it does
         not hold stop being read. Its marker is created before any data, so a
         write that dies half way is never mistaken for a partial update.
+        ``version`` fixes the version number (streams use their batch ids).
         """
-        attempts = self._attempts(name)
-        version = (attempts[-1][0] + 1) if attempts else 1
+        if version is None:
+            attempts = self._attempts(name)
+            version = (attempts[-1][0] + 1) if attempts else 1
         folder = f"{self.table_dir(name)}/v={version:06d}-{uuid.uuid4().hex[:8]}"
         mode = "errorifexists"
         if replace_all:
@@ -276,6 +285,7 @@ def merge_into(
     order_by: list[str] | None = None,
     run_ts: str | Column | None = None,
     partition: Column | None = None,
+    version: int | None = None,
 ) -> DataFrame:
     """Upsert ``batch`` into the stored table ``name``; returns the table after the write.
 
@@ -286,7 +296,8 @@ def merge_into(
     to one value of, such as the month of a transaction's date) only the
     partitions the batch touches are read, merged and written; the others
     keep their folders. The touched values are collected to the driver: they
-    are partition values, a handful per run, not rows.
+    are partition values, a handful per run, not rows. ``version`` fixes the
+    version number of a partitioned write (streams use their batch ids).
     """
     if partition is None:
         if store.exists(name):
@@ -300,7 +311,7 @@ def merge_into(
         merged = upsert(current, batch, keys, order_by, run_ts)
     else:
         merged = stamp_processed_at(last_per_key(batch, keys, order_by) if order_by else batch, run_ts)
-    store.write_partitions(name, merged, partition)
+    store.write_partitions(name, merged, partition, version=version)
     return store.read(name)
 
 

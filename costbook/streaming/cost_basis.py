@@ -1,9 +1,9 @@
 """Cost basis kept current as trade-sheet files arrive.
 
 Each micro-batch of trade rows is cleaned, merged into the stored trade
-table with :func:`costbook.plans.positions.merge_new_trades` (resume from the
-stored state, or recompute a position that receives a back-dated trade) and
-written as the version numbered after the batch id. The final table equals
+table (resume from the stored state, or recompute a position that receives
+a back-dated trade), rewriting only the years it touches as the version
+numbered after the batch id. The final table equals
 the cost-basis scan over everything that arrived, whatever the batch
 boundaries.
 """
@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from costbook.plans import positions
 from costbook.session import new_run_dir
 from costbook.sources import sheets
-from costbook.sources.store import TableStore
+from costbook.sources.store import TableStore, merge_into
 
 TRADES = "trades"
 
@@ -26,14 +26,12 @@ def _merge_batch(spark: SparkSession, store: TableStore, opening: DataFrame):
         version = batch_id + 1
         if store.has_version(TRADES, version):
             return
-        previous = store.latest_before(TRADES, version)
-        stored = (
-            store.read_version(TRADES, previous)
-            if previous is not None
-            else spark.createDataFrame([], positions.STORED_TRADES_SCHEMA)
-        )
+        stored = store.read(TRADES, positions.STORED_TRADES_SCHEMA)
         trades, _ = sheets.read_trade_sheet(batch)
-        store.write_version(TRADES, version, positions.merge_new_trades(trades, opening, stored))
+        changed = positions.trades_to_store(trades, opening, stored)
+        merge_into(
+            store, TRADES, changed, positions.TRADE_KEY, partition=positions.year_partition(), version=version
+        )
 
     return merge
 

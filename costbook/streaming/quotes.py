@@ -2,7 +2,8 @@
 
 The stored series starts as the given stored table, and the fetch windows
 are fixed from that starting state, so the result does not depend on where
-the micro-batches are cut. Stored rows remember which response they came
+the micro-batches are cut. The series is partitioned by year; a micro-batch
+rewrites only the years its rows fall in. Stored rows remember which response they came
 from (fetch time, then fetch id); a row from a later micro-batch replaces a
 stored row only when its response is newer, which makes the final series
 equal to the batch quote job over all responses at once.
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -65,16 +66,22 @@ def merge_newer(stored: DataFrame, candidates: DataFrame) -> DataFrame:
     return joined.select(*out)
 
 
+def _year() -> Column:
+    return F.coalesce(F.date_format("date", "yyyy"), F.lit("undated"))
+
+
 def _merge_batch(spark: SparkSession, store: TableStore, today):
     def merge(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 2
         if store.has_version(QUOTES, version):
             return
-        stored = store.read_version(QUOTES, store.latest_before(QUOTES, version))
         high = store.read(HIGH_WATER)
         windows = _windows(batch, high, today)
         fresh = q.quotes_in_windows(_newest_per_key(batch), windows)
-        store.write_version(QUOTES, version, merge_newer(stored, fresh))
+        touched = [r[0] for r in fresh.select(_year().alias("_y")).distinct().collect()]
+        stored = store.read(QUOTES)
+        current = store.read_partitions(QUOTES, schema=stored.schema, values=touched)
+        store.write_partitions(QUOTES, merge_newer(current, fresh), _year(), version=version)
 
     return merge
 
@@ -100,7 +107,7 @@ def start_quote_stream(
             .cast("timestamp")
             .alias("_processed_at"),
         )
-        store.write_version(QUOTES, 1, initial)
+        store.write_partitions(QUOTES, initial, _year(), version=1)
     if not store.exists(HIGH_WATER):
         high = stored.groupBy(*q.SERIES_KEY).agg(F.max("date").alias("last_date"))
         store.write_version(HIGH_WATER, 1, high)
