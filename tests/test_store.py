@@ -115,3 +115,15 @@ def test_partitioned_merge_rewrites_only_touched_partitions(spark, scratch_dir):
     assert rows(again) == rows(after)
     fresh = spark.createDataFrame([(4, "2024-05-z", 4.0)], TARGET)
     assert len(merge_into(store, "t", fresh, ["k"], partition=month).collect()) == 4
+
+
+def test_stamp_gives_a_whole_batch_one_timestamp(spark, tables_mid):
+    from costbook.plans.exchange import stamp_processed_at as stamp_postings
+
+    stamped = stamp_postings(spark, tables_mid)
+    postings = spark.read.parquet(f"{tables_mid}/fiat_postings.parquet")
+    stats = stamped.agg({"_processed_at": "min", "posting_id": "count"}).first()
+    assert stats[1] == postings.count()
+    assert stamped.select("_processed_at").distinct().count() == 1
+    fixed = stamp_postings(spark, tables_mid, run_ts="2025-01-02 03:04:05").select("_processed_at").distinct()
+    assert [r[0] for r in fixed.collect()] == [dt.datetime(2025, 1, 2, 3, 4, 5)]
