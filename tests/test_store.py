@@ -122,8 +122,7 @@ def test_stamp_gives_a_whole_batch_one_timestamp(spark, tables_mid):
 
     stamped = stamp_postings(spark, tables_mid)
     postings = spark.read.parquet(f"{tables_mid}/fiat_postings.parquet")
-    stats = stamped.agg({"_processed_at": "min", "posting_id": "count"}).first()
-    assert stats[1] == postings.count()
+    assert stamped.count() == postings.count()
     assert stamped.select("_processed_at").distinct().count() == 1
     fixed = stamp_postings(spark, tables_mid, run_ts="2025-01-02 03:04:05").select("_processed_at").distinct()
     assert [r[0] for r in fixed.collect()] == [dt.datetime(2025, 1, 2, 3, 4, 5)]
