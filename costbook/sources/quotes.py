@@ -47,108 +47,144 @@ def _explode(payloads: DataFrame, provider: str, schema) -> DataFrame:
         "fetch_id",
         "asset",
         "currency",
+        "fetched_at",
         F.posexplode(F.from_json("payload", schema)).alias("pos", "item"),
     )
 
 
-def _one_per_day(elements: DataFrame, order: str) -> DataFrame:
-    """One row per (fetch_id, date): the element that is last by ``order``."""
+ELEMENT_COLUMNS = ("fetch_id", "asset", "currency", "fetched_at", "date", "value", "_order")
+
+
+def _one_per_day(elements: DataFrame) -> DataFrame:
+    """One row per (fetch_id, date): the element that is last by ``_order``."""
     return elements.groupBy("fetch_id", "date").agg(
-        F.max_by("asset", order).alias("asset"),
-        F.max_by("currency", order).alias("currency"),
-        F.max_by("value", order).alias("value"),
+        F.max_by("asset", "_order").alias("asset"),
+        F.max_by("currency", "_order").alias("currency"),
+        F.max_by("value", "_order").alias("value"),
     ).select(*PARSED_COLUMNS)
 
 
-def quotes_from_bids(payloads: DataFrame) -> DataFrame:
-    """FX bid responses to daily values; elements lacking a field are skipped."""
+def bid_elements(payloads: DataFrame) -> DataFrame:
+    """FX bid elements with both fields; ``_order`` is the epoch second."""
     items = _explode(payloads, "fx_bids", BIDS_SCHEMA)
     epoch = F.col("item.timestamp").try_cast("long")
-    elements = items.where(F.col("item.bid").isNotNull() & epoch.isNotNull()).select(
+    return items.where(F.col("item.bid").isNotNull() & epoch.isNotNull()).select(
         "fetch_id",
         "asset",
         "currency",
+        "fetched_at",
         epoch_seconds_to_date(epoch).alias("date"),
         F.col("item.bid").try_cast("double").alias("value"),
         epoch.alias("_order"),
     )
-    return _one_per_day(elements, "_order")
 
 
-def quotes_from_candles(payloads: DataFrame) -> DataFrame:
-    """Daily candle responses to closing values."""
+def candle_elements(payloads: DataFrame) -> DataFrame:
+    """Daily candles; ``_order`` is the open time in ms."""
     items = _explode(payloads, "klines", CANDLES_SCHEMA)
     open_ms = F.get(F.col("item"), 0).try_cast("long")
-    elements = items.where(open_ms.isNotNull()).select(
+    return items.where(open_ms.isNotNull()).select(
         "fetch_id",
         "asset",
         "currency",
+        "fetched_at",
         epoch_ms_to_date(open_ms).alias("date"),
         F.get(F.col("item"), 4).try_cast("double").alias("value"),
         open_ms.alias("_order"),
     )
-    return _one_per_day(elements, "_order")
 
 
-def quotes_from_history(payloads: DataFrame) -> DataFrame:
-    """Price-history responses to closes on the exchange-local date (no zone shift)."""
+def history_elements(payloads: DataFrame) -> DataFrame:
+    """Price-history closes on the exchange-local date; earlier elements win ties."""
     items = _explode(payloads, "history", HISTORY_SCHEMA)
-    elements = items.select(
+    return items.select(
         "fetch_id",
         "asset",
         "currency",
+        "fetched_at",
         F.try_to_date(F.substring("item.Date", 1, 10), "yyyy-MM-dd").alias("date"),
         F.col("item.Close").alias("value"),
-        (-F.col("pos")).alias("_order"),
+        (-F.col("pos")).cast("long").alias("_order"),
     ).where(F.col("date").isNotNull())
-    return _one_per_day(elements, "_order")
 
 
-def quotes_from_rate_series(
-    payloads: DataFrame,
-    start: dt.date | str | None = None,
-    end: dt.date | str | None = None,
+def rate_elements(
+    payloads: DataFrame, start: dt.date | str | None = None, end: dt.date | str | None = None
 ) -> DataFrame:
-    """Monthly rate responses to dated values, optionally kept to ``[start, end]``."""
+    """Monthly rate values, optionally kept to ``[start, end]``."""
     items = _explode(payloads, "rates", RATES_SCHEMA)
     elements = items.select(
         "fetch_id",
         "asset",
         "currency",
+        "fetched_at",
         F.try_to_date(F.substring("item.DATE", 1, 10), "yyyy-MM-dd").alias("date"),
         F.col("item").getField(RATE_VALUE_FIELD).alias("value"),
-        (-F.col("pos")).alias("_order"),
+        (-F.col("pos")).cast("long").alias("_order"),
     ).where(F.col("date").isNotNull())
     if start is not None:
         elements = elements.where(F.col("date") >= F.lit(start).cast("date"))
     if end is not None:
         elements = elements.where(F.col("date") <= F.lit(end).cast("date"))
-    return _one_per_day(elements, "_order")
+    return elements
+
+
+def quotes_from_bids(payloads: DataFrame) -> DataFrame:
+    """FX bid responses to daily values; elements lacking a field are skipped."""
+    return _one_per_day(bid_elements(payloads))
 
 
-PARSERS = {
-    "fx_bids": quotes_from_bids,
-    "klines": quotes_from_candles,
-    "history": quotes_from_history,
-    "rates": quotes_from_rate_series,
+def quotes_from_candles(payloads: DataFrame) -> DataFrame:
+    """Daily candle responses to closing values."""
+    return _one_per_day(candle_elements(payloads))
+
+
+def quotes_from_history(payloads: DataFrame) -> DataFrame:
+    """Price-history responses to closes on the exchange-local date (no zone shift)."""
+    return _one_per_day(history_elements(payloads))
+
+
+def quotes_from_rate_series(
+    payloads: DataFrame,
+    start: dt.date | str | None = None,
+    end: dt.date | str | None = None,
+) -> DataFrame:
+    """Monthly rate responses to dated values, optionally kept to ``[start, end]``."""
+    return _one_per_day(rate_elements(payloads, start, end))
+
+
+ELEMENT_READERS = {
+    "fx_bids": bid_elements,
+    "klines": candle_elements,
+    "history": history_elements,
+    "rates": rate_elements,
 }
 
 
+def all_elements(payloads: DataFrame) -> DataFrame:
+    """Every provider's elements in one frame (one pass over the payload rows per provider)."""
+    return reduce(DataFrame.unionByName, [read(payloads) for read in ELEMENT_READERS.values()])
+
+
 def tag_quotes(payloads: DataFrame) -> DataFrame:
-    """All providers' parsed rows, each labelled with its response's series."""
-    return reduce(DataFrame.unionByName, [parse(payloads) for parse in PARSERS.values()])
+    """All providers' parsed rows, each labelled with its response's series (one aggregation)."""
+    return _one_per_day(all_elements(payloads))
 
 
 def all_quotes(payloads: DataFrame) -> DataFrame:
     """One value per (date, asset, currency) across all responses.
 
     The response fetched last wins; equal fetch times go to the higher
-    ``fetch_id``.
+    ``fetch_id``; inside a response the element order decides. Elements carry
+    their response's fetch time, so this is one aggregation with no join.
     """
-    fetch_order = payloads.select("fetch_id", "fetched_at").dropDuplicates(["fetch_id"])
-    tagged = tag_quotes(payloads).join(fetch_order, "fetch_id")
-    order = F.struct("fetched_at", "fetch_id")
-    return tagged.groupBy(*QUOTE_KEY).agg(F.max_by("value", order).alias("value")).select(*QUOTE_KEY, "value")
+    order = F.struct("fetched_at", "fetch_id", "_order")
+    return (
+        all_elements(payloads)
+        .groupBy(*QUOTE_KEY)
+        .agg(F.max_by("value", order).alias("value"))
+        .select(*QUOTE_KEY, "value")
+    )
 
 
 def quote_high_water(

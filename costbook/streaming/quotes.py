@@ -39,12 +39,14 @@ def _windows(batch: DataFrame, high: DataFrame, today: dt.date | str) -> DataFra
 
 
 def _newest_per_key(batch: DataFrame) -> DataFrame:
-    fetches = batch.select("fetch_id", "fetched_at").dropDuplicates(["fetch_id"])
-    tagged = q.tag_quotes(batch).join(fetches, "fetch_id")
-    order = F.struct("fetched_at", "fetch_id")
-    best = tagged.groupBy(*KEY).agg(F.max_by(F.struct("value", "fetched_at", "fetch_id"), order).alias("_b"))
+    order = F.struct("fetched_at", "fetch_id", "_order")
+    best = q.all_elements(batch).groupBy(*KEY).agg(
+        F.max_by(F.struct("value", "fetched_at", "fetch_id"), order).alias("_b")
+    )
     return best.select(
-        *KEY, F.col("_b.value").alias("value"), F.col("_b.fetched_at").cast("timestamp").alias("_fetched_at"),
+        *KEY,
+        F.col("_b.value").alias("value"),
+        F.col("_b.fetched_at").cast("timestamp").alias("_fetched_at"),
         F.col("_b.fetch_id").alias("_fetch_id"),
     )
 
