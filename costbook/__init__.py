@@ -12,6 +12,15 @@ reports built on them:
 * ``streaming``  Structured Streaming forms of the trade and quote loads.
 
 Every operator is lazy and declarative; nothing is collected to the driver.
+
+Python functions that run inside tasks travel with the job, so executors need
+pandas and numpy but not this package.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __version__ = "0.1.0"

@@ -2,13 +2,12 @@
 
 Jobs write their stored tables and checkpoints under the shared folder that
 the cluster names in ``spark.checkpoint.dir``, so every executor sees them and
-a lost executor never takes written state with it. The setting is only
-filled in here when the session has none, as in a local run.
+a lost executor never takes written state with it. A session without that
+setting gets a folder in its warehouse, which executors share as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,8 +17,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
-    folder). Only when neither is set, as in a local run, a fresh local
-    folder becomes the context's checkpoint folder.
+    folder). Only when neither is set, a folder in ``spark.sql.warehouse.dir``
+    becomes the context's checkpoint folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     current = spark.sparkContext.getCheckpointDir()
@@ -29,8 +28,7 @@ def shared_dir(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if current:
         return current.rstrip("/")
-    local = tempfile.mkdtemp(prefix="costbook-checkpoints-")
-    spark.sparkContext.setCheckpointDir(local)
+    spark.sparkContext.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
