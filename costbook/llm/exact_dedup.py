@@ -42,7 +42,8 @@ def exact_duplicates(docs: DataFrame, prefix_chars: int = 256, **carry: Column)
         "texts",
     )
     last = F.max(F.struct("doc_id", "row"))
-    groups = keyed.select("row", "doc_id", "content").groupBy("content").agg(last.alias("last"), F.count("*").alias("copies")).where("copies > 1")
+    # as a table of its own, so that Spark can split the rows of a text with very many copies when joining
+    groups = written(keyed.groupBy("content").agg(last.alias("last"), F.count("*").alias("copies")).where("copies > 1"), "groups")
     alone = F.col("copies").isNull()
     return keyed.join(groups, "content", "left").select(
         "doc_id",

@@ -78,7 +78,6 @@ def score_quality(docs: DataFrame, labels: DataFrame, per_label: int = 3000) ->
     """
     known = labels.select("doc_id", F.col("quality").alias("label")).where("label in (0, 1)")
     sample = sample_by_label(known, per_label)
-    share = known.where(~held_out()).agg(F.avg("label")).first()[0]
 
     @F.pandas_udf("array<double>")
     def features(texts: pd.Series) -> pd.Series:
@@ -86,13 +85,13 @@ def score_quality(docs: DataFrame, labels: DataFrame, per_label: int = 3000) ->
 
     rows = docs.join(F.broadcast(sample), "doc_id").select("doc_id", "label", features("text").alias("features")).orderBy("doc_id", "label").collect()
     good = np.array([r["label"] == 1 for r in rows], bool)
-    model = PreferenceModel().fit(np.array([r["features"] for r in rows]).reshape(len(rows), -1), good)
+    model = PreferenceModel().fit(np.array([r["features"] for r in rows]), good)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series(shared.value.score(np.array([text_features(text) for text in texts]).reshape(len(texts), -1)))
+            yield pd.Series(shared.value.score(np.array([text_features(text) for text in texts]).reshape(-1, len(shared.value.weights))))
 
     scored = docs.select("doc_id", held_out().alias("held_out"), score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))

@@ -8,8 +8,9 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from costbook.llm.staging import sized_documents, written
+from costbook.llm.staging import row_key, sized_documents, texts_by_key, written
 
 STRAND_BLOCKS = 1024
 
@@ -156,22 +157,22 @@ def mixed_documents(docs: DataFrame, block_words: int = 512, **mix_options) -> D
 
     A document that is taken whole appears whole, once for each time. Where a
     turn takes only some of a document's blocks, each unbroken stretch of them
-    is a text of its own under the document's id.
+    is a text of its own under the document's id. Rows that repeat an id and
+    its text count as one document.
     """
-    documents = sized_documents(docs, "text", "lang")
-    mix, _ = mix_sources(documents.select("row", "doc_id", "source", "size"), block_words=block_words, **mix_options)
+    documents = sized_documents(docs.select("doc_id", "text", "source", row_key().alias("row_key")), "row_key")
+    first = documents.groupBy("row_key").agg(F.min("row").alias("row"))
+    documents = documents.join(first, ["row_key", "row"], "left_semi")
+    mix, _ = mix_sources(documents, block_words=block_words, **mix_options)
     earlier = Window.partitionBy("row", "turn").orderBy("start")
     stretch = mix.withColumn("new", F.when(F.lag(F.col("start") + F.col("words")).over(earlier) == F.col("start"), 0).otherwise(1))
     stretch = stretch.withColumn("stretch", F.sum("new").over(earlier)).groupBy("row", "turn", "stretch").agg(F.min("start").alias("start"), F.sum("words").alias("words"))
+    taken = texts_by_key(docs, documents.join(stretch, "row").select("row_key", "doc_id", "size", "start", "words"))
     text = F.when(F.col("words") == F.col("size"), F.col("text")).otherwise(word_span("text", "start", "words"))
-    return (
-        documents.join(stretch, "row")
-        .select("doc_id", text.alias("text"), "lang", "source")
-        .withColumn("n_chars", F.length("text").cast("long"))
-    )
+    return taken.select("doc_id", text.alias("text"), "lang", "source").withColumn("n_chars", F.length("text").cast("long"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def word_span(texts: pd.Series, starts: pd.Series, words: pd.Series) -> pd.Series:
     """``words`` words of a text from word number ``start``, with the white space between them."""
     import re

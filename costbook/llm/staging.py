@@ -30,3 +30,17 @@ def sized_documents(docs: DataFrame, *carry: str | Column) -> DataFrame:
     """
     sizes = docs.select("doc_id", "source", word_count("text").alias("size"), *carry)
     return written(sizes.select(F.monotonically_increasing_id().alias("row"), "*"), "sizes")
+
+
+def row_key() -> Column:
+    """Digest of a document's id and whole text, by which narrow results find their text again."""
+    return F.sha2(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(" "), F.coalesce("text", F.lit(""))), 256)
+
+
+def texts_by_key(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """``keys`` (with a ``row_key``) beside ``text, lang, source, n_chars`` of their documents.
+
+    Rows of ``docs`` that repeat an id and its text count once.
+    """
+    texts = docs.select(row_key().alias("row_key"), "text", "lang", "source", "n_chars").dropDuplicates(["row_key"])
+    return texts.join(keys, "row_key")
