@@ -11,21 +11,18 @@ and always ``n = n + q``. Each trade row carries the state after it. Buy fees
 enter the cost, a full sale leaves ``a`` in place (the next buy gives it
 weight 0) and overselling is allowed.
 
-The recurrence is sequential, so no window aggregate expresses it. The scan
-shuffles once on the position, sorts within partitions and walks the sorted
-rows in ``mapInPandas``, carrying state across Arrow batches and resetting it
-when the position changes; memory is bounded by one batch, whatever the size
-of a position. Opening states ("seeds") travel as marker rows sorted first in
-their position, so attaching them needs no join.
-
-A position holding a large share of all trades would still be one task, so
-positions found by :func:`find_hot_positions` are cut into chunks by day (and
-optionally by ``seq`` range); ``n`` at each chunk start is a prefix sum of
-net quantities, each step is then affine in ``a``, so chunk maps are composed
-to find every chunk's entry average, and the chunks are scanned in parallel.
-Inside a chunk the arithmetic is the exact sequential one; only the entry
-averages are composed, which can differ from a one-task scan in the last
-bits.
+The recurrence is sequential, but it splits. Every position is cut into
+chunks at points that its own data fix: its days, and within a day ranges of
+``seq``. The position at the start of a chunk is an exact sum of the
+quantities before it. Given that, each trade changes the average by an affine
+step, so a chunk is one affine map; folding the maps in order gives the
+average with which each chunk starts, and then all chunks are scanned at once.
+A position with very many trades is therefore spread over many tasks, and
+results do not depend on how rows are partitioned or batched.
+
+Scans run in ``mapInPandas`` over sorted partitions and carry their state
+across Arrow batches, so memory is bounded by one batch. Opening states
+("seeds") travel as marker rows sorted first in their chunk.
 """
 
 from __future__ import annotations
@@ -40,9 +37,11 @@ POSITION = ("portfolio_id", "ticker")
 TRADE_COLUMNS = ("date", "seq", "quantity", "price", "taxes")
 STATE_COLUMNS = ("avg_price", "current_quantity")
 
-# Positions with more trades than this are scanned in parallel chunks. One
-# Python task walks a couple of million rows in a few seconds.
-DEFAULT_HOT_POSITION_ROWS = 2_000_000
+# A day's trades are cut where ``seq`` passes a multiple of this.
+SEQ_RANGE = 100_000
+# Quantities are summed exactly, to ten decimal places.
+EXACT_QUANTITY = "decimal(38,10)"
+CHUNK = ("date", "_bucket")
 
 _SEED_A = "_seed_avg_price"
 _SEED_N = "_seed_quantity"
@@ -130,169 +129,118 @@ def _make_scanner(key: tuple[str, ...], out_cols: list[str]):
     return scan
 
 
-def _exact_scan(
-    trades: DataFrame, seeds: DataFrame | None, key: tuple[str, ...], extra: tuple[str, ...] = ()
-) -> DataFrame:
-    """One task per key range; rows of a key are scanned in (date, seq) order."""
-    cols = list(dict.fromkeys([*key, *TRADE_COLUMNS, *extra]))
+def _with_markers(trades: DataFrame, seeds: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """Trades of each key in ``seq`` order behind a marker row that holds its opening state."""
+    cols = list(dict.fromkeys([*key, *TRADE_COLUMNS]))
     rows = trades.select(
         *cols,
         F.lit(False).alias(_IS_SEED),
         F.lit(None).cast("double").alias(_SEED_A),
         F.lit(None).cast("double").alias(_SEED_N),
     )
-    if seeds is not None:
-        marker = seeds.select(
-            *key,
-            *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in cols if c not in key],
-            F.lit(True).alias(_IS_SEED),
-            F.coalesce(F.col("seed_avg_price"), F.lit(0.0)).alias(_SEED_A),
-            F.coalesce(F.col("seed_quantity"), F.lit(0.0)).alias(_SEED_N),
-        )
-        rows = rows.unionByName(marker)
-    schema = _scan_schema(key, extra)
-    out_cols = [c.split(" ")[0] for c in schema.split(", ")]
-    ordered = rows.repartition(*key).sortWithinPartitions(
-        *key, F.col(_IS_SEED).desc(), F.col("date").asc_nulls_first(), F.col("seq").asc_nulls_first()
+    marker = seeds.select(
+        *key,
+        *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in cols if c not in key],
+        F.lit(True).alias(_IS_SEED),
+        F.col("seed_avg_price").alias(_SEED_A),
+        F.col("seed_quantity").alias(_SEED_N),
+    )
+    return rows.unionByName(marker).repartition(*key).sortWithinPartitions(
+        *key, F.col(_IS_SEED).desc(), F.col("seq").asc_nulls_first()
     )
-    return ordered.mapInPandas(_make_scanner(key, out_cols), schema)
 
 
-def _chunk_maps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Per chunk, the affine map a -> alpha*a + beta of its trades, given n at its start.
+def _make_mapper(key: tuple[str, ...]):
+    def chunk_maps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Per chunk, the affine map a -> alpha*a + beta of its trades, given n at its start.
 
-    A chunk's rows may span several Arrow batches, so the running map is
-    carried across batches and a chunk is emitted once its last row is seen.
-    """
-    columns = ["portfolio_id", "ticker", "date", "_bucket", "_alpha", "_beta"]
-    previous = None
-    alpha = beta = n = 0.0
-    for pdf in batches:
-        if len(pdf) == 0:
-            continue
-        done = []
-        keys = zip(pdf["portfolio_id"].tolist(), pdf["ticker"].tolist(), pdf["date"].tolist(), pdf["_bucket"].tolist())
-        qs, ps, ts, n0s = (pdf[c].tolist() for c in ("quantity", "price", "taxes", "_n0"))
-        for i, key in enumerate(keys):
-            if key != previous:
-                if previous is not None:
-                    done.append((*previous, alpha, beta))
-                previous, alpha, beta, n = key, 1.0, 0.0, n0s[i]
-            q = qs[i]
-            if q > 0:
-                after = n + q
-                if after > 0:
-                    step_a, step_b = n / after, (ps[i] * q + ts[i]) / after
+        A chunk's rows may span several Arrow batches, so the running map is
+        carried across batches and a chunk is emitted once its last row is seen.
+        """
+        columns = [*key, "_alpha", "_beta"]
+        previous = None
+        alpha = beta = n = 0.0
+        for pdf in batches:
+            done = []
+            keys = zip(*[pdf[c].tolist() for c in key])
+            values = zip(*[pdf[c].tolist() for c in (_IS_SEED, _SEED_N, "quantity", "price", "taxes")])
+            for chunk, (is_seed, seed_n, q, p, t) in zip(keys, values):
+                if is_seed:
+                    if previous is not None:
+                        done.append((*previous, alpha, beta))
+                    previous, alpha, beta, n = chunk, 1.0, 0.0, seed_n
+                elif q > 0:
+                    after = n + q
+                    step_a, step_b = (n / after, (p * q + t) / after) if after > 0 else (0.0, 0.0)
+                    alpha, beta = step_a * alpha, step_a * beta + step_b
+                    n = after
                 else:
-                    step_a, step_b = 0.0, 0.0
-                alpha, beta = step_a * alpha, step_a * beta + step_b
-                n = after
-            else:
-                n = n + q
-        if done:
-            yield pd.DataFrame(done, columns=columns)
-    if previous is not None:
-        yield pd.DataFrame([(*previous, alpha, beta)], columns=columns)
-
-
-def _entry_averages(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Fold one position's chunk maps in order: the average entering each chunk."""
-    pdf = pdf.sort_values(["date", "_bucket"])
-    a = float(pdf["seed_avg_price"].iloc[0])
-    entries = []
-    for alpha, beta in zip(pdf["_alpha"].tolist(), pdf["_beta"].tolist()):
-        entries.append(a)
-        a = alpha * a + beta
-    return pdf.assign(_a0=entries)[["portfolio_id", "ticker", "date", "_bucket", "_a0"]]
-
-
-def _chunked_scan(
-    trades: DataFrame, seeds: DataFrame | None, position: tuple[str, ...], seq_width: int | None
-) -> DataFrame:
-    bucket = F.floor(F.col("seq") / seq_width).cast("long") if seq_width else F.lit(0).cast("long")
-    rows = trades.withColumn("_bucket", bucket)
-    chunk = (*position, "date", "_bucket")
-    if seeds is None:
-        seeds = rows.select(*position).distinct().select(
-            *position, F.lit(0.0).alias("seed_avg_price"), F.lit(0.0).alias("seed_quantity")
-        )
-    seeds = seeds.select(*position, "seed_avg_price", "seed_quantity")
+                    n = n + q
+            if done:
+                yield pd.DataFrame(done, columns=columns)
+        if previous is not None:
+            yield pd.DataFrame([(*previous, alpha, beta)], columns=columns)
 
-    net = rows.groupBy(*chunk).agg(F.sum("quantity").alias("_dq"))
-    before = Window.partitionBy(*position).orderBy("date", "_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    chunks = net.join(seeds, list(position), "left").select(
-        *chunk,
-        F.coalesce("seed_avg_price", F.lit(0.0)).alias("seed_avg_price"),
-        (F.coalesce("seed_quantity", F.lit(0.0)) + F.coalesce(F.sum("_dq").over(before), F.lit(0.0))).alias("_n0"),
-    )
-    maps = (
-        rows.join(chunks.select(*chunk, "_n0"), list(chunk))
-        .repartition(*chunk)
-        .sortWithinPartitions(*chunk, "seq")
-        .mapInPandas(
-            _chunk_maps, "portfolio_id long, ticker string, date date, _bucket long, _alpha double, _beta double"
-        )
-    )
-    entries = (
-        maps.join(chunks.select(*chunk, "seed_avg_price"), list(chunk))
-        .groupBy(*position)
-        .applyInPandas(_entry_averages, "portfolio_id long, ticker string, date date, _bucket long, _a0 double")
-    )
-    chunk_seeds = entries.join(chunks.select(*chunk, "_n0"), list(chunk)).select(
-        *chunk, F.col("_a0").alias("seed_avg_price"), F.col("_n0").alias("seed_quantity")
-    )
-    scanned = _exact_scan(rows, chunk_seeds, chunk, extra=("_bucket",))
-    return scanned.drop("_bucket")
+    return chunk_maps
 
 
-def find_hot_positions(
-    rows: DataFrame, threshold: int = DEFAULT_HOT_POSITION_ROWS, position: tuple[str, ...] = POSITION
-) -> DataFrame | None:
-    """Positions with more than ``threshold`` rows, or ``None`` when there are none.
+def _make_folder(position: tuple[str, ...]):
+    def entry_averages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Fold each position's chunk maps in order: the average entering each chunk."""
+        previous, a = None, 0.0
+        for pdf in batches:
+            entries = []
+            keys = zip(*[pdf[c].tolist() for c in position])
+            for key, seed_a, alpha, beta in zip(keys, pdf["_a0"].tolist(), pdf["_alpha"].tolist(), pdf["_beta"].tolist()):
+                if key != previous:
+                    previous, a = key, seed_a
+                entries.append(a)
+                a = alpha * a + beta
+            yield pdf.assign(seed_avg_price=entries)[[*position, *CHUNK, "seed_avg_price", "seed_quantity"]]
 
-    One count with map-side partial aggregation over the position columns
-    only. Its result has at most ``rows / threshold`` entries, a bound that
-    holds whatever the data, so it is collected and turned into a small
-    table that can be broadcast. ``rows`` may be any superset of the trades
-    (for example the raw sheet), since the count only has to bound them.
-    """
-    counts = rows.groupBy(*position).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = counts.where(F.col("_rows") > threshold).select(*position).collect()
-    if not hot:
-        return None
-    schema = rows.select(*position).schema
-    return rows.sparkSession.createDataFrame([tuple(r) for r in hot], schema)
-
-
-def cost_basis(
-    trades: DataFrame,
-    seeds: DataFrame | None = None,
-    position: tuple[str, ...] = POSITION,
-    hot_positions: DataFrame | None = None,
-    chunk_seq_width: int | None = None,
-) -> DataFrame:
+    return entry_averages
+
+
+def cost_basis(trades: DataFrame, seeds: DataFrame | None = None, position: tuple[str, ...] = POSITION) -> DataFrame:
     """The state after every trade, per position, in (date, seq) order.
 
     ``trades`` has the position columns, ``date``, ``seq``, ``quantity``,
     ``price`` and ``taxes``. ``seeds`` (from :func:`seed_frame`) gives opening
-    states; positions without one start at ``(0, 0)``. Positions listed in
-    ``hot_positions`` (see :func:`find_hot_positions`) are scanned in
-    parallel chunks, the rest one task per position range.
+    states; positions without one start at ``(0, 0)``.
     """
-    if hot_positions is None:
-        return _exact_scan(trades, seeds, position)
-    if tuple(position) != POSITION:
-        raise ValueError("chunked scanning needs the (portfolio_id, ticker) position")
-    hot = hot_positions.select(*position).distinct().withColumn("_hot", F.lit(True))
-    flagged = trades.join(F.broadcast(hot), list(position), "left")
-    is_hot = F.coalesce(F.col("_hot"), F.lit(False))
-    cold = flagged.where(~is_hot).drop("_hot")
-    hot_trades = flagged.where(is_hot).drop("_hot")
-    return _exact_scan(cold, seeds, position).unionByName(
-        _chunked_scan(hot_trades, seeds, position, chunk_seq_width)
+    rows = trades.withColumn("_bucket", F.floor(F.col("seq") / SEQ_RANGE).cast("long"))
+    chunk = (*position, *CHUNK)
+    net = rows.groupBy(*chunk).agg(F.sum(F.col("quantity").cast(EXACT_QUANTITY)).alias("_dq"))
+    if seeds is None:
+        net = net.withColumns({"seed_avg_price": F.lit(0.0), "seed_quantity": F.lit(0.0)})
+    else:
+        net = net.join(seeds.select(*position, "seed_avg_price", "seed_quantity"), list(position), "left")
+    before = Window.partitionBy(*position).orderBy(*CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.col("seed_quantity").cast(EXACT_QUANTITY), F.lit(0)) + F.coalesce(F.sum("_dq").over(before), F.lit(0))
+    chunks = net.select(
+        *chunk,
+        F.coalesce("seed_avg_price", F.lit(0.0)).alias("seed_avg_price"),
+        start.cast("double").alias("seed_quantity"),
+    )
+    types = _scan_schema(chunk, ())
+    maps = _with_markers(rows, chunks, chunk).mapInPandas(
+        _make_mapper(chunk), _columns(types, chunk) + ", _alpha double, _beta double"
+    )
+    entries = (
+        maps.join(chunks.withColumnRenamed("seed_avg_price", "_a0"), list(chunk))
+        .repartition(*position).sortWithinPartitions(*position, *CHUNK)
+        .mapInPandas(_make_folder(position), _columns(types, chunk) + ", seed_avg_price double, seed_quantity double")
+    )
+    out_cols = [c.split(" ")[0] for c in types.split(", ")]
+    return _with_markers(rows, entries, chunk).mapInPandas(_make_scanner(chunk, out_cols), types).select(
+        *position, *TRADE_COLUMNS, *STATE_COLUMNS
     )
 
 
+def _columns(schema: str, names: tuple[str, ...]) -> str:
+    return ", ".join(c for c in schema.split(", ") if c.split(" ")[0] in names)
+
+
 def latest_position(
     scanned: DataFrame, seeds: DataFrame | None = None, position: tuple[str, ...] = POSITION
 ) -> DataFrame:

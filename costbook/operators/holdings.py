@@ -33,12 +33,17 @@ COMPARISON_COLUMNS = (
 )
 
 
+def _rounded(x: Column) -> Column:
+    """Whole units as an exact decimal, wide enough for sums of any size."""
+    return F.floor((x + F.lit(0.5)).cast("decimal(38,8)")).cast("decimal(28,0)")
+
+
 def _micro(x: Column) -> Column:
-    return F.floor(x * F.lit(MICRO) + F.lit(0.5)).cast("long")
+    return _rounded(x * F.lit(MICRO))
 
 
 def _cents(x: Column) -> Column:
-    return F.floor(x * F.lit(100) + F.lit(0.5)).cast("long")
+    return _rounded(x * F.lit(100))
 
 
 def _flow() -> Column:

@@ -44,6 +44,20 @@ IGNORABLE_OPERATIONS = ("Simple Earn Flexible Redemption", "Simple Earn Flexible
 SWAP, CONVERTED, EARN, AIRDROPPED, FIAT_DEPOSIT = "swap", "convert", "earn", "airdrop", "brl_deposit"
 REVIEW_REASONS = {"swap_review": "swap", "convert_review": "convert", "unclassified": "unclassified"}
 
+# The output that takes the legs of each label.
+OUTPUTS = {
+    SWAP: "default_swaps",
+    "swap_review": "manual_input_swaps",
+    CONVERTED: "converts",
+    "convert_review": "manual_input_needed_converts",
+    EARN: "earn",
+    AIRDROPPED: "airdrops",
+    FIAT_DEPOSIT: "brl_deposits",
+    "earn_subscription": "earn_subscription",
+    "withdraws": "withdraws",
+    "unclassified": "remaining_records",
+}
+
 SWAP_COLUMNS = (
     "user_id",
     "id",
@@ -405,45 +419,32 @@ def review_queue(classified: DataFrame, reviewed: DataFrame | None = None) -> Da
     return queue.select(*REVIEW_COLUMNS[:-1], reason.alias("reason"))
 
 
-def ledger_coverage(classified: DataFrame, fiat_currency: str = "BRL") -> DataFrame:
-    """Distinct legs that no output claims, or that several outputs claim.
+def leg_output(label: Column) -> Column:
+    """Name of the output that takes a leg of this label; NULL if none does."""
+    return F.element_at(F.create_map(*[F.lit(x) for pair in OUTPUTS.items() for x in pair]), label)
+
+
+def ledger_coverage(classified: DataFrame) -> DataFrame:
+    """Distinct legs that no output takes (``missing``), or several do (``multiple``).
 
-    Each output's own selection rule is evaluated separately (not the single
-    label), and the claims on every leg are counted; a correct classification
-    returns no rows.
+    A correct classification returns no rows.
     """
-    op = F.col("operation")
-    swap_op = op.isin(*SWAP_OPERATIONS)
-    claims = [
-        swap_op & F.col("is_swap"),
-        (op == CONVERT) & F.col("is_convert"),
-        op.isin(*REWARD_SOURCES),
-        op == AIRDROP,
-        (op == DEPOSIT) & (F.col("coin") == fiat_currency),
-        op == list(UNSTORED_KINDS)[0],
-        op == list(UNSTORED_KINDS)[1],
-        (swap_op & ~F.col("is_swap"))
-        | ((op == CONVERT) & ~F.col("is_convert"))
-        | ~(
-            swap_op
-            | (op == CONVERT)
-            | op.isin(*REWARD_SOURCES)
-            | (op == AIRDROP)
-            | F.coalesce((op == DEPOSIT) & (F.col("coin") == fiat_currency), F.lit(False))
-            | op.isin(*UNSTORED_KINDS)
-        ),
-    ]
-    n_claims = reduce(lambda a, b: a + b, [F.coalesce(c, F.lit(False)).cast("int") for c in claims])
-    return classified.withColumn("_claims", n_claims).where(F.col("_claims") != 1).select(
+    taken = classified.groupBy(*LEG_KEY).agg(F.count_distinct(leg_output(F.coalesce("label", F.lit("")))).alias("_outputs"))
+    return taken.where(F.col("_outputs") != 1).select(
         "user_id",
         "id",
         "operation",
         "coin",
         "change",
-        F.when(F.col("_claims") == 0, F.lit("missing")).otherwise(F.lit("multiple")).alias("problem"),
+        F.when(F.col("_outputs") == 0, F.lit("missing")).otherwise(F.lit("multiple")).alias("problem"),
     )
 
 
+def legs_with_output(classified: DataFrame) -> DataFrame:
+    """Every original leg, repeats included, with the ``output`` that takes it."""
+    return _copies(classified).select(*LEG_KEY, leg_output(F.col("label")).alias("output"))
+
+
 def classify_ledger(legs: DataFrame, fiat_currency: str = "BRL", check: bool = True) -> dict[str, DataFrame]:
     """The ledger split into its named outputs, with the coverage check.
 
@@ -455,7 +456,7 @@ def classify_ledger(legs: DataFrame, fiat_currency: str = "BRL", check: bool = T
     """
     labelled = classify_legs(legs, fiat_currency)
     if check:
-        violations = ledger_coverage(labelled, fiat_currency)
+        violations = ledger_coverage(labelled)
         if not violations.isEmpty():
             raise RuntimeError(f"ledger coverage violated: {violations.limit(5).collect()}")
     by_operation = ledger_by_operation(labelled)

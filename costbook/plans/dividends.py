@@ -40,3 +40,27 @@ def ingest_dividends(spark: SparkSession, tables_dir: str, store_root: str | Non
     year = F.coalesce(F.date_format("date", "yyyy"), F.lit("undated"))
     written = merge_into(store, "dividends", entries, DIVIDEND_KEY, order_by=["sheet_row"], partition=year)
     return written.select("portfolio_id", "date", "ticker", "type", "source", "value")
+
+
+INCOME_TYPES = {"dividendo": "Dividendo", "jcp": "JCP", "rendimento": "Rendimento", "amortizacao": "Amortizacao"}
+
+INCOME_REPORT_SQL = f"""
+SELECT portfolio_id, ticker, CAST(year(date) AS INTEGER) AS year,
+       {", ".join(f"coalesce(sum(value) FILTER (type = '{kind}'), 0.0) AS {name}" for name, kind in INCOME_TYPES.items())},
+       coalesce(sum(value), 0.0) AS total
+FROM ({INGEST_DIVIDENDS_SQL}) WHERE date IS NOT NULL GROUP BY ALL
+"""
+
+
+def income_report(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Income per portfolio, ticker and year, split by the types that the tax return asks for.
+
+    Counts the stored entries, so a corrected entry counts once. Entries
+    without a readable date belong to no year.
+    """
+    stored = ingest_dividends(spark, tables_dir, store_root).where("date is not null")
+    value = F.coalesce("value", F.lit(0.0))
+    return stored.groupBy("portfolio_id", "ticker", F.year("date").alias("year")).agg(
+        *[F.sum(F.when(F.col("type") == kind, value).otherwise(0.0)).alias(name) for name, kind in INCOME_TYPES.items()],
+        F.sum(value).alias("total"),
+    )

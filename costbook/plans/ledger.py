@@ -28,7 +28,7 @@ from costbook.session import new_run_dir
 from costbook.sources import sheets
 from costbook.sources.ledger import read_ledger as _read_legs
 from costbook.sources.ledger import read_withdrawals as _read_withdrawals
-from costbook.sources.store import TableStore, append as _append, merge_into, stamp_processed_at, write_report_csv
+from costbook.sources.store import TableStore, append as _append, merge_into, replace_groups, stamp_processed_at, write_report_csv
 from costbook.sources.tables import read_table
 
 TX_KEY = list(lg.TX_KEY)
@@ -403,15 +403,17 @@ def run_ledger_ingest(
 ) -> dict[str, DataFrame]:
     """One run of the ledger job against ``store``.
 
-    The labelled legs are written once as a Parquet table in the store (on
-    the shared folder) and read back, since every output reads them: this
-    cuts the lineage, so a lost executor never recomputes the
-    classification. A coverage violation stops the run before any stored
-    table changes. Swaps, earnings, deposits and withdrawals are merged by
-    key, so a rerun on the same input leaves every table's rows unchanged;
-    the review queue is rewritten as CSV.
+    The labelled legs are written once to a folder of this run and read
+    back, since every output reads them: this cuts the lineage, so a lost
+    executor never recomputes the classification. A coverage violation stops
+    the run before any stored table changes. A transaction's new swap rows
+    replace all that were stored for it, unless a person has corrected it;
+    earnings, deposits and withdrawals are merged by key. A rerun on the same
+    input leaves every table's rows unchanged. The review queue, without the
+    transactions that the store records as reviewed, is rewritten as CSV.
     """
-    labelled = store.write("labelled_legs", lg.classify_legs(_read_legs(ledger_raw)))
+    staging = TableStore(spark, new_run_dir(spark, "labelled_legs"))
+    labelled = staging.write("labelled_legs", lg.classify_legs(_read_legs(ledger_raw)))
     violations = lg.ledger_coverage(labelled)
     if not violations.isEmpty():
         raise RuntimeError(f"ledger coverage violated: {violations.limit(5).collect()}")
@@ -419,12 +421,19 @@ def run_ledger_ingest(
     swaps = lg.all_swaps(labelled).drop("source")
     earnings = _summed(lg.earn_rewards(labelled), EARNING_KEY, ["earning_amount"])
     deposits = _summed(lg.fiat_deposits(labelled), DEPOSIT_KEY, ["value_brl"])
-    withdrawals = _read_withdrawals(withdrawals_raw, keep_trace=True)
-    queue = lg.review_queue(labelled, reviewed_raw)
-
-    written = {}
+    withdrawals = _read_withdrawals(withdrawals_raw).distinct()
+    reviewed = reviewed_raw.select(*TX_KEY)
+    if store.exists("reviewed_ids"):
+        reviewed = reviewed.unionByName(store.read("reviewed_ids").select(*TX_KEY))
+    queue = lg.review_queue(labelled, reviewed)
+
+    processed = labelled.select(*TX_KEY, "date").distinct()
+    if store.exists("swaps") and "corrected" in (stored := store.read("swaps")).columns:
+        corrected = stored.where("corrected").select(*TX_KEY).distinct()
+        swaps = swaps.join(corrected, TX_KEY, "left_anti").withColumn("corrected", F.lit(False))
+        processed = processed.join(corrected, TX_KEY, "left_anti")
+    written = {"swaps": replace_groups(store, "swaps", swaps, processed, month_partition(), run_ts)}
     for name, batch, key in (
-        ("swaps", swaps, SWAP_KEY),
         ("earnings", earnings, EARNING_KEY),
         ("deposits", deposits, DEPOSIT_KEY),
         ("withdrawals", withdrawals, list(withdrawals.columns)),
@@ -475,6 +484,15 @@ UNION ALL SELECT 'review_queue', CAST(count(*) AS BIGINT) FROM review r
 )
 
 
+def classify_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every leg with the one output that takes it; fails if a leg reaches none or several."""
+    labelled = classified(spark, tables_dir)
+    violations = lg.ledger_coverage(labelled)
+    if not violations.isEmpty():
+        raise RuntimeError(f"ledger coverage violated: {violations.limit(5).collect()}")
+    return lg.legs_with_output(labelled)
+
+
 # --- corrections ------------------------------------------------------------------------
 
 READ_MANUAL_SWAPS_SQL = """
@@ -514,7 +532,8 @@ def run_corrections(
         stored = stored.withColumn("corrected", F.lit(False))
     kept = stored.join(fixes.select(*TX_KEY), TX_KEY, "left_anti")
     merged = kept.unionByName(stamp_processed_at(fixes, run_ts).select(*kept.columns))
-    written = store.write("swaps", merged)
+    store.write_partitions("swaps", merged, month_partition(), replace_all=True)
+    written = store.read("swaps")
 
     known = store.read("reviewed_ids", REVIEWED_SCHEMA) if store.exists("reviewed_ids") else reviewed.select(
         F.col("user_id").cast("long"), F.col("id").cast("string")

@@ -34,29 +34,9 @@ def seeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cb.seed_frame(read_table(spark, tables_dir, "position_seeds"))
 
 
-def hot_positions(
-    spark: SparkSession, tables_dir: str, hot_position_rows: int | None = cb.DEFAULT_HOT_POSITION_ROWS
-) -> DataFrame | None:
-    """Positions of the trade sheet with more rows than ``hot_position_rows`` (``None`` disables)."""
-    if hot_position_rows is None:
-        return None
-    sheet = read_table(spark, tables_dir, "trade_sheet").select(*POSITION)
-    return cb.find_hot_positions(sheet, hot_position_rows)
-
-
-def scanned_trades(
-    spark: SparkSession, tables_dir: str, hot_position_rows: int | None = cb.DEFAULT_HOT_POSITION_ROWS
-) -> DataFrame:
-    """Cost-basis rows of every clean trade, resumed from the stored seeds.
-
-    Positions with more sheet rows than ``hot_position_rows`` are scanned in
-    parallel chunks.
-    """
-    return cb.cost_basis(
-        clean_trades(spark, tables_dir),
-        seeds(spark, tables_dir),
-        hot_positions=hot_positions(spark, tables_dir, hot_position_rows),
-    )
+def scanned_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cost-basis rows of every clean trade, resumed from the stored seeds."""
+    return cb.cost_basis(clean_trades(spark, tables_dir), seeds(spark, tables_dir))
 
 
 # --- sheet reading -----------------------------------------------------------------
@@ -81,8 +61,10 @@ WITH variants AS (
 checked AS (
     SELECT s.portfolio_id, s.sheet_row,
            CASE WHEN CAST(try_strptime(s.date, '%d/%m/%Y') AS DATE) IS NULL THEN 'date'
-                WHEN s.quantity IS NULL OR isnan(s.quantity) THEN 'quantity'
                 WHEN s.ticker IS NULL OR trim(s.ticker) = '' THEN 'ticker'
+                WHEN s.quantity IS NULL OR isnan(s.quantity) THEN 'quantity'
+                WHEN s.price IS NULL THEN 'price'
+                WHEN s.taxes IS NULL THEN 'taxes'
                 WHEN v.n > 1 THEN 'duplicate_key'
            END AS reason
     FROM trade_sheet s JOIN variants v USING (portfolio_id, sheet_row)
@@ -138,11 +120,9 @@ SELECT * FROM cb
 """
 
 
-def cost_basis(spark: SparkSession, tables_dir: str, hot_position_rows: int | None = cb.DEFAULT_HOT_POSITION_ROWS) -> DataFrame:
+def cost_basis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running average price and quantity after every trade, from empty positions."""
-    return cb.cost_basis(
-        clean_trades(spark, tables_dir), None, hot_positions=hot_positions(spark, tables_dir, hot_position_rows)
-    )
+    return cb.cost_basis(clean_trades(spark, tables_dir))
 
 
 COST_BASIS_INCREMENTAL_SQL = f"""
@@ -151,11 +131,9 @@ SELECT * FROM cb
 """
 
 
-def cost_basis_incremental(
-    spark: SparkSession, tables_dir: str, hot_position_rows: int | None = cb.DEFAULT_HOT_POSITION_ROWS
-) -> DataFrame:
+def cost_basis_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cost-basis scan resumed from each position's stored opening state."""
-    return scanned_trades(spark, tables_dir, hot_position_rows)
+    return scanned_trades(spark, tables_dir)
 
 
 SEED_POSITIONS_SQL = f"""
@@ -292,15 +270,14 @@ def annual_report(
     spark: SparkSession,
     tables_dir: str,
     year: int = reports.DEFAULT_YEAR,
-    hot_position_rows: int | None = cb.DEFAULT_HOT_POSITION_ROWS,
 ) -> DataFrame:
     """Per position traded in ``year``: closing quantity and cost, fees, realised profit."""
-    return reports.annual_report(scanned_trades(spark, tables_dir, hot_position_rows), year)
+    return reports.annual_report(scanned_trades(spark, tables_dir), year)
 
 
 def order_report(spark: SparkSession, tables_dir: str, year: int = reports.DEFAULT_YEAR) -> DataFrame:
     """``year``'s trades in report order with their rank within each portfolio."""
-    return reports.order_report(scanned_trades(spark, tables_dir), year)
+    return reports.order_report(scanned_trades(spark, tables_dir), clean_trades(spark, tables_dir), year)
 
 
 REPORT_CSV_SCHEMA = StructType(
@@ -375,7 +352,7 @@ def year_partition() -> Column:
 
 
 def trades_to_store(
-    trades: DataFrame, opening: DataFrame, stored: DataFrame, hot: DataFrame | None = None
+    trades: DataFrame, opening: DataFrame, stored: DataFrame
 ) -> DataFrame:
     """Cost-basis rows that a batch of clean trades adds to or changes in the stored table.
 
@@ -406,7 +383,7 @@ def trades_to_store(
         F.col("_tip_quantity").alias("seed_quantity"),
     )
     restarted = opening.join(touched.where(F.col("_mode") != "resume").select(*POSITION), POSITION, "left_semi")
-    return cb.cost_basis(to_scan, resumed.unionByName(restarted.select(*resumed.columns)), hot_positions=hot)
+    return cb.cost_basis(to_scan, resumed.unionByName(restarted.select(*resumed.columns)))
 
 
 def merge_new_trades(
@@ -414,10 +391,9 @@ def merge_new_trades(
     opening: DataFrame,
     stored: DataFrame,
     run_ts=None,
-    hot: DataFrame | None = None,
 ) -> DataFrame:
     """The whole stored trade table after merging a batch (see :func:`trades_to_store`)."""
-    changed = trades_to_store(trades, opening, stored, hot)
+    changed = trades_to_store(trades, opening, stored)
     return upsert(stored, changed, TRADE_KEY, run_ts=run_ts).select(*STORED_TRADES_SCHEMA.fieldNames())
 
 
@@ -429,7 +405,7 @@ def run_trade_ingest(spark: SparkSession, tables_dir: str, store: TableStore, ru
     trades, rejected = sheets.read_trade_sheet(read_table(spark, tables_dir, "trade_sheet"))
     store.write("trade_quarantine", stamp_processed_at(rejected, run_ts))
     stored = store.read("trades", STORED_TRADES_SCHEMA)
-    changed = trades_to_store(trades, seeds(spark, tables_dir), stored, hot_positions(spark, tables_dir))
+    changed = trades_to_store(trades, seeds(spark, tables_dir), stored)
     merged = merge_into(store, "trades", changed, TRADE_KEY, run_ts=run_ts, partition=year_partition())
     return merged.select(*STORED_TRADES_SCHEMA.fieldNames())
 

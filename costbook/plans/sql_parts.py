@@ -53,7 +53,7 @@ trades AS (
     FROM trade_sheet s JOIN sheet_variants v USING (portfolio_id, sheet_row)
     WHERE {day_first_sql('s.date')} IS NOT NULL
       AND s.quantity IS NOT NULL AND NOT isnan(s.quantity)
-      AND s.ticker IS NOT NULL AND trim(s.ticker) <> ''
+      AND s.ticker IS NOT NULL AND trim(s.ticker) <> '' AND s.price IS NOT NULL AND s.taxes IS NOT NULL
       AND v.n_variants = 1
 )"""
 

@@ -55,8 +55,8 @@ def _require(df: DataFrame, required: tuple[str, ...], what: str) -> None:
 def parse_trade_sheet(raw: DataFrame) -> DataFrame:
     """Every trade-sheet row, parsed, with the first rule it breaks.
 
-    ``reason`` is ``date`` (missing or impossible day), ``quantity`` (missing),
-    ``ticker`` (missing) or ``duplicate_key`` (its ``(portfolio_id,
+    ``reason`` is ``date`` (missing or impossible day), ``ticker`` (missing or
+    blank), ``quantity``, ``price`` or ``taxes`` (missing) or ``duplicate_key`` (its ``(portfolio_id,
     sheet_row)`` holds rows that differ); it is NULL for a valid row. Exact
     repeats of a row are valid copies. Money text is read by
     :func:`~costbook.functions.money.clean_money`.
@@ -77,8 +77,10 @@ def parse_trade_sheet(raw: DataFrame) -> DataFrame:
     differs = F.min("_row_hash").over(key) != F.max("_row_hash").over(key)
     reason = (
         F.when(F.col("date").isNull(), F.lit("date"))
+        .when(F.col("ticker").isNull() | F.col("ticker").rlike(r"^\s*$"), F.lit("ticker"))
         .when(F.col("quantity").isNull() | F.isnan("quantity"), F.lit("quantity"))
-        .when(F.col("ticker").isNull() | (F.trim("ticker") == ""), F.lit("ticker"))
+        .when(F.col("price").isNull(), F.lit("price"))
+        .when(F.col("taxes").isNull(), F.lit("taxes"))
         .when(differs, F.lit("duplicate_key"))
     )
     return (

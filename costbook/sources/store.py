@@ -8,7 +8,9 @@ marker) is simply not a version. The newest complete version is the table.
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from pyspark.sql.types import StructType
 PROCESSED_AT = "_processed_at"
 PARTITION = "_part"
 REPLACES_ALL = "_REPLACES_ALL"
+SCHEMA = "_SCHEMA"
 
 
 class TableStore:
@@ -71,8 +74,28 @@ class TableStore:
             raise FileNotFoundError(f"stored table {name!r} has no complete version {version}")
         return complete[-1]
 
+    def _save_schema(self, folder: str, schema: StructType) -> None:
+        fs, path = self._fs_path(f"{folder}/{SCHEMA}")
+        out = fs.create(path, False)
+        out.write(bytearray(schema.json().encode()))
+        out.close()
+
+    def _schema(self, folder: str) -> StructType | None:
+        """The schema kept beside a version's data, which an empty version has no other trace of."""
+        fs, path = self._fs_path(f"{folder}/{SCHEMA}")
+        if not fs.exists(path):
+            return None
+        stream = fs.open(path)
+        text = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        stream.close()
+        return StructType.fromJson(json.loads(text))
+
+    def _read_folder(self, folder: str) -> DataFrame:
+        schema = self._schema(folder)
+        return (self.spark.read if schema is None else self.spark.read.schema(schema)).parquet(folder)
+
     def read_version(self, name: str, version: int) -> DataFrame:
-        return self.spark.read.parquet(self.version_dir(name, version))
+        return self._read_folder(self.version_dir(name, version))
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The newest version, or an empty frame of ``schema`` if there is none."""
@@ -93,7 +116,8 @@ class TableStore:
     def _write_attempt(self, name: str, version: int, df: DataFrame) -> DataFrame:
         folder = f"{self.table_dir(name)}/v={version:06d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(folder)
-        return self.spark.read.parquet(folder)
+        self._save_schema(folder, df.schema)
+        return self._read_folder(folder)
 
     # --- partitioned tables -------------------------------------------------------------
     #
@@ -130,6 +154,7 @@ class TableStore:
             if schema is None:
                 raise FileNotFoundError(f"stored table {name!r} has no partition to read")
             return self.spark.createDataFrame([], schema)
+        schema = schema or self._schema(chosen[-1].rpartition("/")[0])
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(*chosen)
 
@@ -140,6 +165,7 @@ class TableStore:
         partition: Column,
         replace_all: bool = False,
         version: int | None = None,
+        emptied: Sequence[str] = (),
     ) -> None:
         """Write ``df`` as new versions of the partitions it holds, keyed by ``partition`` (text).
 
@@ -147,6 +173,7 @@ class TableStore:
         not hold stop being read. Its marker is created before any data, so a
         write that dies half way is never mistaken for a partial update.
         ``version`` fixes the version number (streams use their batch ids).
+        Partitions named in ``emptied`` that ``df`` has no rows for are empty from now on.
         """
         if version is None:
             attempts = self._attempts(name)
@@ -160,6 +187,10 @@ class TableStore:
         # rebalance: AQE packs small partitions into few files and splits large ones
         rows = df.withColumn(PARTITION, partition.cast("string")).hint("rebalance", PARTITION)
         rows.write.mode(mode).partitionBy(PARTITION).parquet(folder)
+        self._save_schema(folder, df.schema)
+        for value in emptied:
+            fs, path = self._fs_path(f"{folder}/{PARTITION}={value}")
+            fs.mkdirs(path)
 
     def write_csv(self, name: str, df: DataFrame) -> str:
         """Write ``df`` as CSV with a header as the next version; returns its folder."""
@@ -315,6 +346,26 @@ def merge_into(
     return store.read(name)
 
 
+def replace_groups(
+    store: TableStore, name: str, batch: DataFrame, groups: DataFrame, partition: Column, run_ts: str | Column | None = None
+) -> DataFrame:
+    """Replace all stored rows of ``groups`` (distinct keys and their ``date``) by the rows of ``batch``.
+
+    A group without rows in the batch disappears from the table. ``partition``
+    is an expression over ``date``; only the partitions of the groups are read
+    and written. Returns the table after the write.
+    """
+    keys = [c for c in groups.columns if c != "date"]
+    fresh = stamp_processed_at(batch, run_ts)
+    touched: list[str] = []
+    if store.exists(name):
+        touched = [r[0] for r in groups.select(partition.cast("string").alias("_p")).distinct().collect()]
+        current = store.read_partitions(name, schema=store.read(name).schema, values=touched)
+        fresh = current.join(groups.select(*keys), keys, "left_anti").unionByName(fresh, allowMissingColumns=True)
+    store.write_partitions(name, fresh, partition, emptied=touched)
+    return store.read(name)
+
+
 def append(target: DataFrame, batch: DataFrame) -> DataFrame:
     """Rows of ``target`` followed by those of ``batch``, aligned by name; no dedup."""
     return target.unionByName(batch, allowMissingColumns=True)

@@ -73,7 +73,7 @@ def streaming_cost_basis(spark: SparkSession, tables_dir: str, store_root: str |
     """Read the trade sheet as a stream and return the stored trades once it is drained."""
     root = store_root or new_run_dir(spark, "streaming_cost_basis")
     query = start_cost_basis_stream(
-        spark, tables_dir, positions.seeds(spark, tables_dir), root, file_glob="trade_sheet.parquet"
+        spark, f"{tables_dir}/trade_sheet.parquet*", positions.seeds(spark, tables_dir), root
     )
     query.awaitTermination()
     return stored_trades(spark, root).select(

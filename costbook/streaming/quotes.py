@@ -134,7 +134,7 @@ def streaming_quote_load(spark: SparkSession, tables_dir: str, store_root: str |
     """Read the landed payloads as a stream; return the stored series once drained."""
     root = store_root or new_run_dir(spark, "streaming_quote_load")
     query = start_quote_stream(
-        spark, tables_dir, read_table(spark, tables_dir, "stored_quotes"), root, file_glob="quote_payloads.parquet"
+        spark, f"{tables_dir}/quote_payloads.parquet*", read_table(spark, tables_dir, "stored_quotes"), root
     )
     query.awaitTermination()
     return stored_quotes(spark, root)

@@ -77,7 +77,6 @@ def assert_same_rows(
     """The two results hold the same multiset of rows, floats within tolerance."""
     got = result.toPandas() if isinstance(result, DataFrame) else result
     columns = columns or list(got.columns)
-    assert list(expected.columns)[: len(columns)] or True
     missing = [c for c in columns if c not in expected.columns]
     assert not missing, f"reference lacks columns {missing}"
     a = sorted(_rows(got, columns), key=_key)

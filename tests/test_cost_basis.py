@@ -106,7 +106,10 @@ def test_split_by_date_and_resume_equals_whole(spark, tables_mid):
         F.col("current_quantity").alias("seed_quantity"),
     )
     second = cb.cost_basis(clean.where(F.col("date") >= cut), tip)
-    assert _rows(first.unionByName(second)) == whole
+    resumed = _rows(first.unionByName(second))
+    assert [(*r[:4], r[5]) for r in resumed] == [(*r[:4], r[5]) for r in whole]
+    # a resumed average starts from the stored one, not from the folded maps: the last bits may differ
+    assert all(math.isclose(a[4], b[4], rel_tol=1e-12) for a, b in zip(resumed, whole))
 
 
 def test_result_ignores_partitioning_and_batch_size(spark, tables_mid):
@@ -122,24 +125,22 @@ def test_result_ignores_partitioning_and_batch_size(spark, tables_mid):
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
 
 
-@pytest.mark.parametrize("batch_rows", ["10000", "3"])
-def test_hot_positions_scan_in_chunks(spark, tables_mid, batch_rows):
-    clean = positions.clean_trades(spark, tables_mid)
-    seeds = positions.seeds(spark, tables_mid)
-    exact = {r[:4]: r[4:] for r in _rows(cb.cost_basis(clean, seeds))}
-    hot = cb.find_hot_positions(clean, 20)
-    assert hot is not None and 0 < hot.count() < clean.select("portfolio_id", "ticker").distinct().count()
-    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
-    try:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
-        chunked = _rows(cb.cost_basis(clean, seeds, hot_positions=hot, chunk_seq_width=50))
-    finally:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
-    assert len(chunked) == len(exact)
-    for row in chunked:
-        a, n = exact[row[:4]]
-        assert n == row[5]
-        assert math.isclose(a, row[4], rel_tol=1e-9, abs_tol=1e-9)
+@pytest.mark.parametrize("seq_range", [7, 100_000])
+def test_a_day_of_many_trades_matches_a_plain_loop(spark, monkeypatch, seq_range):
+    monkeypatch.setattr(cb, "SEQ_RANGE", seq_range)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # or few rows end up in one task
+    moves = [((-1) ** (i % 3 == 2) * (i % 5 + 0.1), 10 + i % 7, 0.25) for i in range(500)]
+    day = spark.createDataFrame([(1, "AAA", dt.date(2024, 1, 2), i, float(q), float(p), t) for i, (q, p, t) in enumerate(moves)],
+                                "portfolio_id long, ticker string, date date, seq long, quantity double, price double, taxes double")
+    found = cb.cost_basis(day).withColumn("task", F.spark_partition_id()).orderBy("seq").collect()
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    a = n = 0.0
+    for row, (q, p, t) in zip(found, moves):
+        if q > 0:
+            a = (a * n + p * q + t) / (n + q) if n + q > 0 else 0.0
+        n += q
+        assert math.isclose(row.avg_price, a, rel_tol=1e-9) and math.isclose(row.current_quantity, n, rel_tol=1e-9, abs_tol=1e-9)
+    assert len(found) == 500 and (len({row.task for row in found}) > 1) == (seq_range == 7)
 
 
 def test_latest_position_returns_seed_without_trades(spark):
@@ -150,11 +151,8 @@ def test_latest_position_returns_seed_without_trades(spark):
     assert latest["AAA"].current_quantity == 20.0
 
 
-def test_no_hot_positions_below_the_threshold(spark, tables_mid):
-    assert positions.hot_positions(spark, tables_mid) is None
-
-
-def test_scan_is_the_only_python_step(spark, tables_mid):
-    plan = positions.annual_report(spark, tables_mid)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("MapInPandas") == 1
+@pytest.mark.parametrize("report", [positions.annual_report, positions.order_report])
+def test_python_runs_only_in_the_three_passes_of_one_scan(spark, tables_mid, report):
+    plan = report(spark, tables_mid)._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("Initial Plan")[0].count("MapInPandas") == 3
     assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan

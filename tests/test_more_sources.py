@@ -30,11 +30,12 @@ def test_headerless_trades(spark, scratch_dir):
 
 
 def test_literal_swaps_get_exchange_ids(spark):
-    rows = [("2021-04-23", 0.0012, 0, 100, "BTC", "BTC", "BRL"), (dt.date(2021, 5, 22), 0.002, 0, 100, "BTC", None, "BRL")]
-    got = literal_swaps(spark, rows, "otherx").orderBy("id").collect()
-    assert [(r.id, r.date, r.paid_amount, r.paid_taxes_currency, r.exchange_name) for r in got] == [
-        ("otherx_2021-04-23", dt.date(2021, 4, 23), 100.0, "BTC", "otherx"),
-        ("otherx_2021-05-22", dt.date(2021, 5, 22), 100.0, None, "otherx"),
+    # invented swaps
+    rows = [("2030-02-11", 1.5, 0, 30, "AAA", "AAA", "XXX"), (dt.date(2031, 7, 3), 4.25, 0, 7, "BBB", None, "YYY")]
+    got = literal_swaps(spark, rows, "someplace").orderBy("id").collect()
+    assert [(r.id, r.date, r.received_amount, r.paid_amount, r.paid_taxes_currency, r.exchange_name) for r in got] == [
+        ("someplace_2030-02-11", dt.date(2030, 2, 11), 1.5, 30.0, "AAA", "someplace"),
+        ("someplace_2031-07-03", dt.date(2031, 7, 3), 4.25, 7.0, None, "someplace"),
     ]
 
 

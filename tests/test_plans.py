@@ -17,14 +17,14 @@ from costbook.plans import cleaning, declaration, exchange, ledger, positions, q
 # Jobs that write stored tables or files are left out: planning them runs them.
 WRITERS = {
     "conform_table", "write_report_csv", "ingest_trades", "rebuild_cost_basis", "asset_declaration",
-    "ingest_ledger", "apply_corrections", "append", "ingest_quotes", "ingest_wallet_quotes",
+    "ingest_ledger", "classify_ledger", "apply_corrections", "append", "ingest_quotes", "ingest_wallet_quotes",
 }
 # Jobs whose plans contain the cost-basis scan.
 SCANNING = {
     "cost_basis", "cost_basis_incremental", "latest_position", "filter_trades", "closing_position",
     "position_cost", "fees_by_ticker", "realized_profit", "annual_report", "order_report",
 }
-HELPERS = {"clean_trades", "seeds", "hot_positions", "scanned_trades", "legs", "classified", "merge_quotes",
+HELPERS = {"clean_trades", "seeds", "scanned_trades", "legs", "classified", "merge_quotes",
            "latest_corrections", "load_quotes", "wallet_series", "trades_to_store", "merge_new_trades",
            "run_trade_ingest", "run_ledger_ingest", "run_corrections", "year_partition", "month_partition"}
 
