@@ -477,7 +477,7 @@ SELECT 'swaps' AS output, CAST(count(*) AS BIGINT) AS rows FROM swaps_all
 UNION ALL SELECT 'earnings', CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT * FROM earn)
 UNION ALL SELECT 'deposits', CAST(count(*) AS BIGINT)
     FROM (SELECT DISTINCT user_id, id FROM cl WHERE label = 'brl_deposit')
-UNION ALL SELECT 'withdrawals', CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT * FROM withdrawals)
+UNION ALL SELECT 'withdrawals', CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT * FROM ({READ_WITHDRAWALS_SQL}))
 UNION ALL SELECT 'review_queue', CAST(count(*) AS BIGINT) FROM review r
     WHERE operation NOT IN {_IGNORABLE_OPS}
       AND NOT EXISTS (SELECT 1 FROM reviewed_ids v WHERE v.user_id = r.user_id AND v.id = r.id)"""
