@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 import sys
 from collections.abc import Iterator, Sequence
 
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costbook.llm.labelled import held_out, sample_by_label
+from costbook.llm.staging import to_executors
 
 SLOT_BITS = 14
 SLOTS = 1 << SLOT_BITS  # n-grams share this many places by hash
@@ -108,12 +110,13 @@ def identify_languages(docs: DataFrame, per_language: int = 400, carry: Sequence
     sample = sample_by_label(docs.select("doc_id", F.col("lang").alias("label")), per_language)
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").where("text is not null").orderBy("doc_id").collect()
     model = KernelClassifier().fit([r["text"] for r in rows], [r["label"] for r in rows])
-    shared = spark.sparkContext.broadcast(model)
+    shared = to_executors(spark, model)
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        model = pickle.loads(shared.value)
         for texts in batches:
-            names, scores = shared.value.predict(texts.tolist())
+            names, scores = model.predict(texts.tolist())
             yield pd.DataFrame({"lang_pred": pd.Series(names, dtype=object), "score": pd.Series(scores, dtype=float)})
 
     return docs.select("doc_id", held_out().alias("held_out"), predict("text").alias("found"), *carry).select("doc_id", "held_out", "found.*", *carry)

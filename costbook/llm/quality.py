@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costbook.llm.labelled import held_out, sample_by_label
+from costbook.llm.staging import to_executors
 
 MARKS = ".,;:!?|#$%&*@/\\_=<>{}[]()\"'-+~^`"
 THRESHOLD = 0.7
@@ -86,12 +88,13 @@ def score_quality(docs: DataFrame, labels: DataFrame, per_label: int = 3000) ->
     rows = docs.join(F.broadcast(sample), "doc_id").select("doc_id", "label", features("text").alias("features")).orderBy("doc_id", "label").collect()
     good = np.array([r["label"] == 1 for r in rows], bool)
     model = PreferenceModel().fit(np.array([r["features"] for r in rows]), good)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = to_executors(docs.sparkSession, model)
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        model = pickle.loads(shared.value)
         for texts in batches:
-            yield pd.Series(shared.value.score(np.array([text_features(text) for text in texts]).reshape(-1, len(shared.value.weights))))
+            yield pd.Series(model.score(np.array([text_features(text) for text in texts]).reshape(-1, len(model.weights))))
 
     scored = docs.select("doc_id", held_out().alias("held_out"), score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))

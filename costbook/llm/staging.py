@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costbook.session import new_run_dir
@@ -17,6 +18,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def to_executors(spark: SparkSession, model: object) -> Broadcast:
+    """A fitted model as a broadcast pickle that holds its class too, for executors without this package."""
+    return spark.sparkContext.broadcast(cloudpickle.dumps(model))
+
+
 def word_count(text: str) -> Column:
     """Number of runs of characters other than ASCII white space (null: 0)."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")

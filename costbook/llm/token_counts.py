@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import pickle
 import re
 import sys
 import unicodedata
@@ -13,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from costbook.llm.staging import to_executors
+
 NEVER = np.iinfo(np.int64).max
 REMEMBERED = 200_000  # counts of pre-tokens that a worker keeps
 CHARS = 1 << 22  # characters split before their new pre-tokens are merged
@@ -145,12 +148,13 @@ def token_counts(docs: DataFrame, tokenizer_json: str, limit: int = 2048) -> Dat
     executors as a broadcast.
     """
     with open(tokenizer_json, encoding="utf-8") as file:
-        shared = docs.sparkSession.sparkContext.broadcast(BpeCounter(file.read()))
+        shared = to_executors(docs.sparkSession, BpeCounter(file.read()))
 
     @F.pandas_udf("long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        counter = pickle.loads(shared.value)
         for texts in batches:
-            yield pd.Series(shared.value.count(texts.tolist()), dtype="int64")
+            yield pd.Series(counter.count(texts.tolist()), dtype="int64")
 
     tokens = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), count("text").alias("n_tokens"))
     return tokens.withColumn("over_limit", F.col("n_tokens") > limit)
