@@ -13,6 +13,7 @@ from pyspark.sql.types import StringType
 from costbook.llm.staging import row_key, sized_documents, texts_by_key, written
 
 STRAND_BLOCKS = 1024
+DRAWS = 1 << 16  # draws listed by one row at a time
 
 
 def source_targets(sizes: dict[str | None, int], weights: Sequence[float] = (5, 2, 1), share: float = 1.0, repeats: float = 3.0) -> dict[str | None, float]:
@@ -79,8 +80,9 @@ def mix_sources(
     ]
     slots = (
         spark.createDataFrame(draws, "shard int, source_no int, blocks long, first long, count long")
-        .repartition("shard", "source_no")
-        .select("shard", "source_no", "blocks", F.explode(F.expr("sequence(first, first + count - 1)")).alias("draw"))
+        .withColumn("from", F.explode(F.expr(f"sequence(first, first + count - 1, {DRAWS}L)")))
+        .repartition("shard", "source_no", "from")
+        .select("shard", "source_no", "blocks", F.explode(F.expr(f"sequence(`from`, least(`from` + {DRAWS}, first + count) - 1)")).alias("draw"))
         .select("shard", "source_no", "draw", F.expr("draw div blocks").alias("turn"), _permuted(seed)("draw", "blocks", "source_no").alias("block"))
     )
     mix = slots.join(pieces, ["source_no", "block"]).select(
