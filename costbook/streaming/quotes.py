@@ -1,12 +1,12 @@
 """Quote loading with provider responses read as a stream.
 
-The stored series starts as the given stored table, and the fetch windows
-are fixed from that starting state, so the result does not depend on where
-the micro-batches are cut. The series is partitioned by year; a micro-batch
-rewrites only the years its rows fall in. Stored rows remember which response they came
-from (fetch time, then fetch id); a row from a later micro-batch replaces a
-stored row only when its response is newer, which makes the final series
-equal to the batch quote job over all responses at once.
+A stream keeps what the batch quote job would need to know of all responses
+so far: the newest value of each series and day, and what the responses say
+about each series (provider, symbol, explicit start). Fetch windows depend on
+all of them, so they are applied when the series is read. The result equals
+the batch job over all responses at once, in whatever order and batches they
+arrive. Values are partitioned by year; a micro-batch rewrites only the years
+its rows fall in.
 """
 
 from __future__ import annotations
@@ -19,71 +19,46 @@ from pyspark.sql.streaming import StreamingQuery
 
 from costbook.session import new_run_dir
 from costbook.sources import quotes as q
-from costbook.sources.store import TableStore
+from costbook.sources.store import TableStore, upsert
 from costbook.sources.tables import read_table
 
-QUOTES = "quotes"
-HIGH_WATER = "high_water"
+STORED = "stored"
+FETCHED = "fetched"
+SERIES = "series"
 KEY = list(q.QUOTE_KEY)
 
 
-def _windows(batch: DataFrame, high: DataFrame, today: dt.date | str) -> DataFrame:
-    """Fetch windows of the batch's series against the fixed starting high-water marks."""
-    registry = q.series_registry(batch)
-    known = high.select(*q.SERIES_KEY, "last_date")
-    start = F.coalesce(F.col("start_date"), F.date_add(F.coalesce("last_date", F.lit(q.DEFAULT_LAST_DATE)), 1))
-    start = F.when(F.col("provider") == "klines", F.date_sub(start, 1)).otherwise(start)
-    return registry.join(known, list(q.SERIES_KEY), "left").select(
-        *q.SERIES_KEY, start.alias("start"), F.lit(today).cast("date").alias("end")
-    )
-
-
-def _newest_per_key(batch: DataFrame) -> DataFrame:
+def newest_values(elements: DataFrame) -> DataFrame:
+    """Per series and day the element of the newest response."""
     order = F.struct("fetched_at", "fetch_id", "_order")
-    best = q.all_elements(batch).groupBy(*KEY).agg(
-        F.max_by(F.struct("value", "fetched_at", "fetch_id"), order).alias("_b")
-    )
-    return best.select(
-        *KEY,
-        F.col("_b.value").alias("value"),
-        F.col("_b.fetched_at").cast("timestamp").alias("_fetched_at"),
-        F.col("_b.fetch_id").alias("_fetch_id"),
-    )
+    best = elements.groupBy(*KEY).agg(F.max_by(F.struct("value", "fetched_at", "fetch_id", "_order"), order).alias("best"))
+    return best.select(*KEY, "best.*")
 
 
-def merge_newer(stored: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Per key, the candidate if its response is newer than the stored row's, else the stored row."""
-    s = stored.select(*[F.col(c).alias(f"_s_{c}") for c in stored.columns])
-    c = candidates.select(*[F.col(x).alias(f"_c_{x}") for x in candidates.columns])
-    cond = [F.col(f"_s_{k}") == F.col(f"_c_{k}") for k in KEY]
-    joined = s.join(c, cond, "full_outer")
-    stored_order = F.struct(F.col("_s__fetched_at"), F.col("_s__fetch_id"))
-    cand_order = F.struct(F.col("_c__fetched_at"), F.col("_c__fetch_id"))
-    take = F.col("_c_date").isNotNull() & (
-        F.col("_s_date").isNull() | F.col("_s__fetched_at").isNull() | (cand_order > stored_order)
-    )
-    cols = ["date", "asset", "currency", "value", "_fetched_at", "_fetch_id"]
-    out = [F.when(take, F.col(f"_c_{x}")).otherwise(F.col(f"_s_{x}")).alias(x) for x in cols]
-    out.append(F.when(take, F.current_timestamp()).otherwise(F.col("_s__processed_at")).alias("_processed_at"))
-    return joined.select(*out)
+def known_series(responses: DataFrame) -> DataFrame:
+    """One row per series that stands for all its responses when fetch windows are computed."""
+    last = F.max_by(F.struct("provider", "symbol", "fetched_at", "fetch_id"), F.struct("fetched_at", "fetch_id"))
+    series = responses.groupBy(*q.SERIES_KEY).agg(last.alias("last"), F.max("start_date").alias("start_date"))
+    return series.select(*q.SERIES_KEY, "last.*", "start_date")
 
 
 def _year() -> Column:
     return F.coalesce(F.date_format("date", "yyyy"), F.lit("undated"))
 
 
-def _merge_batch(spark: SparkSession, store: TableStore, today):
+def _merge_batch(store: TableStore):
     def merge(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 2
-        if store.has_version(QUOTES, version):
+        version = batch_id + 1
+        if store.has_version(FETCHED, version):
             return
-        high = store.read(HIGH_WATER)
-        windows = _windows(batch, high, today)
-        fresh = q.quotes_in_windows(_newest_per_key(batch), windows)
+        series = known_series(batch)
+        if store.exists(SERIES):
+            series = known_series(store.read(SERIES).unionByName(series))
+        store.write_version(SERIES, version, series)
+        fresh = newest_values(q.all_elements(batch))
         touched = [r[0] for r in fresh.select(_year().alias("_y")).distinct().collect()]
-        stored = store.read(QUOTES)
-        current = store.read_partitions(QUOTES, schema=stored.schema, values=touched)
-        store.write_partitions(QUOTES, merge_newer(current, fresh), _year(), version=version)
+        current = store.read_partitions(FETCHED, schema=fresh.schema, values=touched)
+        store.write_partitions(FETCHED, newest_values(current.unionByName(fresh)), _year(), version=version)
 
     return merge
 
@@ -94,40 +69,33 @@ def start_quote_stream(
     stored: DataFrame,
     store_root: str,
     file_glob: str = "*.parquet",
-    today: dt.date | str = q.DEFAULT_TODAY,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start the stream over landed payload files; the first run stores ``stored`` as version 1."""
+    """Start the stream over landed payload files; the first run keeps ``stored`` as the series to extend."""
     store = TableStore(spark, store_root)
-    if not store.exists(QUOTES):
-        initial = stored.select(
-            *KEY,
-            "value",
-            F.lit(None).cast("timestamp").alias("_fetched_at"),
-            F.lit(None).cast("long").alias("_fetch_id"),
-            (F.col("_processed_at") if "_processed_at" in stored.columns else F.lit(None))
-            .cast("timestamp")
-            .alias("_processed_at"),
-        )
-        store.write_partitions(QUOTES, initial, _year(), version=1)
-    if not store.exists(HIGH_WATER):
-        high = stored.groupBy(*q.SERIES_KEY).agg(F.max("date").alias("last_date"))
-        store.write_version(HIGH_WATER, 1, high)
+    store.write_version(STORED, 1, stored.select(*KEY, "value"))
     schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return (
         reader.parquet(source_dir)
-        .writeStream.foreachBatch(_merge_batch(spark, store, today))
+        .writeStream.foreachBatch(_merge_batch(store))
         .option("checkpointLocation", f"{store_root}/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
 
 
-def stored_quotes(spark: SparkSession, store_root: str) -> DataFrame:
-    return TableStore(spark, store_root).read(QUOTES).select(*KEY, "value")
+def stored_quotes(spark: SparkSession, store_root: str, today: dt.date | str = q.DEFAULT_TODAY) -> DataFrame:
+    """The stored series with the values that responses have for their fetch windows."""
+    store = TableStore(spark, store_root)
+    stored = store.read(STORED)
+    if not store.exists(FETCHED):
+        return stored
+    windows = q.quote_fetch_windows(stored, store.read(SERIES), today)
+    fresh = q.quotes_in_windows(store.read(FETCHED).select(*KEY, "value"), windows)
+    return upsert(stored, fresh, KEY, stamp=False)
 
 
 def streaming_quote_load(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:

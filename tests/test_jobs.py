@@ -144,6 +144,24 @@ def test_quote_stream_equals_batch_job(spark, tables_mid, scratch_dir):
     assert got == expected
 
 
+def test_quote_stream_takes_a_start_date_from_any_response(spark, scratch_dir):
+    # invented responses: only one of two names the start of the series, and the older one arrives last
+    source = os.path.join(scratch_dir, "landing")
+    columns = "fetch_id long, provider string, symbol string, asset string, currency string, start_date date, fetched_at timestamp, payload string"
+    responses = [
+        (2, "history", "AAA", "AAA", "XXX", None, dt.datetime(2024, 3, 2), '[{"Date": "2024-01-03", "Close": 3.0}, {"Date": "2023-12-30", "Close": 9.0}]'),
+        (1, "history", "AAA", "AAA", "XXX", dt.date(2024, 1, 1), dt.datetime(2024, 3, 1), '[{"Date": "2024-01-02", "Close": 2.0}]'),
+    ]
+    stored = spark.createDataFrame([(dt.date(2024, 2, 1), "AAA", "XXX", 1.0)], "date date, asset string, currency string, value double")
+    for response in responses:
+        spark.createDataFrame([response], columns).coalesce(1).write.mode("append").parquet(source)
+        root = os.path.join(scratch_dir, "store")
+        stream_quotes.start_quote_stream(spark, source, stored, root).awaitTermination()
+    expected = quotes.merge_quotes(stored, spark.read.parquet(source)).select("date", "asset", "currency", "value")
+    got = sorted(stream_quotes.stored_quotes(spark, root).collect())
+    assert got == sorted(expected.collect()) and [r.value for r in got] == [2.0, 3.0, 1.0]
+
+
 def test_rebuild_replaces_the_whole_trade_table(spark, tables_mid, scratch_dir):
     store = TableStore(spark, scratch_dir)
     positions.run_trade_ingest(spark, tables_mid, store)
