@@ -64,10 +64,12 @@ def read_ledger(raw: DataFrame) -> DataFrame:
 
 
 def _read_csv_files(spark: SparkSession, paths: list[str], sep: str) -> list[tuple[str, DataFrame]]:
-    return [
-        (path, spark.read.option("header", True).option("sep", sep).option("inferSchema", False).csv(path))
-        for path in paths
-    ]
+    """One frame, named by its first file, for all files with the same header."""
+    reader = spark.read.option("header", True).option("sep", sep).option("inferSchema", False)
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for path in paths:
+        by_header.setdefault(tuple(reader.csv(path).columns), []).append(path)
+    return [(files[0], reader.csv(files)) for files in by_header.values()]
 
 
 def read_ledger_csv(spark: SparkSession, paths: list[str], sep: str = ",") -> DataFrame:

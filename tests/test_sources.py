@@ -26,8 +26,15 @@ def test_ledger_files_align_by_header_name(spark, scratch_dir):
         os.path.join(scratch_dir, "b.csv"),
         "Change,Coin,Operation,Account,UTC_Time,User_ID\n-100,BRL,Transaction Spend,Spot,2024-01-01 10:00:00,1\n",
     )
-    got = sorted((r.operation, r.coin, r.change) for r in read_ledger_csv(spark, [a, b]).collect())
-    assert got == [("Transaction Buy", "ETH", 0.5), ("Transaction Spend", "BRL", -100.0)]
+    c = write(
+        os.path.join(scratch_dir, "c.csv"),
+        "User_ID,UTC_Time,Account,Operation,Coin,Change,Remark\n2,2024-01-02 10:00:00,Spot,Deposit,BRL,7,\n",
+    )
+    legs = read_ledger_csv(spark, [a, b, c])
+    got = sorted((r.operation, r.coin, r.change) for r in legs.collect())
+    assert got == [("Deposit", "BRL", 7.0), ("Transaction Buy", "ETH", 0.5), ("Transaction Spend", "BRL", -100.0)]
+    # files with the same header are read by one scan
+    assert legs._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 2
 
 
 def test_ledger_file_missing_a_header_is_an_error(spark, scratch_dir):
