@@ -267,3 +267,26 @@ def latest_position(
         F.max_by(F.struct("date", "avg_price", "current_quantity"), order).alias("_s")
     )
     return latest.select(*position, "_s.date", "_s.avg_price", "_s.current_quantity")
+
+
+def joined_history(legacy: DataFrame, current: DataFrame) -> DataFrame:
+    """Old and current trades as one history with ``position_seq`` and the cost basis from empty positions.
+
+    A day's legacy trades come first, purchases before sales, then the current
+    ones by ``seq``. Places in a position are counted by day and added up, so
+    a position with very many trades is never sorted by one task.
+    """
+    values = [*POSITION, "date", F.col("quantity").cast("double").alias("quantity"), "price", "taxes"]
+    rows = legacy.select(*values, F.lit(None).cast("long").alias("seq"), F.lit(0).alias("_current")).unionByName(
+        current.select(*values, "seq", F.lit(1).alias("_current"))
+    )
+    day = Window.partitionBy(*POSITION, "date").orderBy("_current", "seq", F.col("quantity") <= 0, "quantity", "price", "taxes")
+    before = Window.partitionBy(*POSITION).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy(*POSITION, "date").count().withColumn("_before", F.coalesce(F.sum("count").over(before), F.lit(0))).drop("count")
+    placed = rows.withColumn("_place", F.row_number().over(day)).join(days, [*POSITION, "date"])
+    # the scan keeps only ``seq``: its last bit carries the origin
+    scanned = cost_basis(placed.withColumn("seq", 2 * (F.col("_before") + F.col("_place")) + F.col("_current")))
+    return scanned.select(
+        *POSITION, F.expr("seq div 2").alias("position_seq"), F.when(F.col("seq") % 2 == 0, "legacy").otherwise("current").alias("origin"),
+        "date", "quantity", "price", "taxes", *STATE_COLUMNS,
+    )

@@ -13,6 +13,7 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Struct
 
 from costbook.operators import cost_basis as cb
 from costbook.operators import flows, reports
+from costbook.plans.cleaning import READ_LEGACY_SHEET_SQL
 from costbook.plans.sql_parts import COST_BASIS_CTES, COST_BASIS_UNSEEDED_CTES, TRADES_CTE
 from costbook.session import new_run_dir
 from costbook.sources import sheets
@@ -443,3 +444,38 @@ REBUILD_COST_BASIS_SQL = f"""
 WITH RECURSIVE {COST_BASIS_CTES}
 SELECT portfolio_id, ticker, date, seq, avg_price, current_quantity FROM cb
 """
+
+
+_JOINED_TRADES_CTE = TRADES_CTE.replace("\ntrades AS (", "\nsheet_trades AS (") + f""",
+trades AS (
+    SELECT portfolio_id, ticker, date, quantity, price, taxes, origin,
+           row_number() OVER (PARTITION BY portfolio_id, ticker
+                              ORDER BY date, origin DESC, seq, quantity <= 0, quantity, price, taxes) AS seq
+    FROM (
+        SELECT portfolio_id, ticker, date, seq, quantity, price, taxes, 'current' AS origin FROM sheet_trades
+        UNION ALL
+        SELECT portfolio_id, ticker, date, NULL, quantity, price, taxes, 'legacy' FROM ({READ_LEGACY_SHEET_SQL})
+        WHERE date IS NOT NULL AND quantity IS NOT NULL AND price IS NOT NULL AND taxes IS NOT NULL
+    )
+)"""
+
+INGEST_LEGACY_TRADES_SQL = f"""
+WITH RECURSIVE {COST_BASIS_UNSEEDED_CTES.replace(TRADES_CTE, _JOINED_TRADES_CTE)}
+SELECT c.portfolio_id, c.ticker, c.seq AS position_seq, t.origin, c.date, c.quantity, c.price, c.taxes, c.avg_price, c.current_quantity
+FROM cb c JOIN trades t ON t.portfolio_id = c.portfolio_id AND t.ticker = c.ticker AND t.seq = c.seq
+"""
+
+
+def ingest_legacy_trades(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    """Load the old trade sheet ahead of the current one: cost basis over the joined history.
+
+    The history replaces the stored opening states, so positions start empty.
+    Legacy rows that cannot be read go to ``legacy_quarantine``. Each run
+    replaces the ``trade_history`` table, so no trade is stored twice.
+    """
+    store = TableStore(spark, store_root or new_run_dir(spark, "ingest_legacy_trades"))
+    legacy, rejected = sheets.split_legacy_trades(sheets.read_legacy_sheet(read_table(spark, tables_dir, "legacy_trades")))
+    store.write("legacy_quarantine", stamp_processed_at(rejected))
+    history = cb.joined_history(legacy, clean_trades(spark, tables_dir))
+    store.write_partitions("trade_history", stamp_processed_at(history), year_partition(), replace_all=True)
+    return store.read("trade_history").select(*history.columns)

@@ -136,6 +136,13 @@ def read_legacy_sheet(raw: DataFrame) -> DataFrame:
     )
 
 
+def split_legacy_trades(legacy: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Legacy trades that can be used, and the others with the first unreadable column as ``reason``."""
+    unreadable = F.coalesce(*[F.when(F.col(c).isNull(), F.lit(c)) for c in ("date", "quantity", "price", "taxes")])
+    checked = legacy.withColumn("reason", unreadable)
+    return checked.where("reason is null").drop("reason"), checked.where("reason is not null")
+
+
 def read_manual_swaps(raw: DataFrame) -> DataFrame:
     """Hand-corrected swaps: decimal commas and day-first dates.
 
