@@ -26,11 +26,26 @@ SYLLABLES = {
 }
 GENDER = {title.lower(): gender for gender, titles in TITLES.items() for title in titles.split()}
 NAME = r"[^\W\d_]+(?:['’-][^\W\d_]+)*"
+#: Usual ways to write a phone number. Dates, and groups of three that read as an amount of money or end in 000, are none.
+PHONE = "|".join([
+    r"(?<![\w+])(?:\+?\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3}(?:\d?[ .-]?\d{3,4}|[ .-]\d\d[ .-]\d\d)\b",  # +1 (743) 555-3824, 8 (495) 123-45-67
+    r"(?<!\w)\(0\d{1,4}\)[ ./-]?\d{2,8}(?:[ -]?\d{2,4}){1,4}\b",  # (0711) 12345
+    r"(?<!\w)(?:\+|00(?=[1-9])(?!\d{14}))(?=(?:[ ()./-]{0,3}\d){7})\d{1,3}[ ./-]?(?:\(0\)[ ./-]?)?(?:\d[ ./-])?\d{2,4}(?:[ ./-]?\d{2,4}){1,5}\b",  # +49 (0)30 1234567
+    r"(?<!\w)(?<!\d[.,:/-])(?!\d\d[ ./-]\d\d[ ./-](?:19|20)\d\d\b|\d\d[./](?:19|20)\d\d\b)(?=0[1-9](?:[ /-]{0,3}\d){7})"
+    r"0\d{1,4}(?: ?[/-] ?| )\d{2,8}(?:[ -]\d{2,4}){0,4}\b",  # 030 1234567, 06 12 34 56 78
+    r"(?<!\w)(?<!\d[.,:/-])0[1-9](?:\.\d\d){4}\b(?!\.\d)",  # 06.12.34.56.78
+    r"(?<![\w.,-])(?<!ISBN )(?<!ISBN: )(?<!-10: )0[1-9]\d{8,10}(?![\w-]|[.,]\d)",  # 0612345678
+    r"\b\d{3}[ .-]\d{3}[ .-](?:\d{4}|\d\d[ .-]\d\d)\b",  # 743 555 3824
+    r"(?<!\w)(?<!\d[ .,:/-])(?:[6-9]\d\d \d\d|[89]\d \d{3}) \d\d \d\d\b",  # 612 34 56 78, 91 234 56 78
+    r"(?<!\w)(?<!\d[ .,:/-])(?<![$€£])(?<![$€£] )[6-9]\d\d \d{3} (?!000)\d{3}\b(?![ .,]\d| ?(?:[$€£%]|EUR|USD|GBP|[Ee]uro|[Dd]ollar|[Dd]ólar))",  # 612 345 678
+])
+#: Country codes; those not listed have three digits.
+COUNTRY = re.compile(r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
 PATTERN = "|".join([
     r"(?P<email>[\w.+-]+@\w[\w-]*(?:\.\w[\w-]*)+)",
     r"(?P<secret>\b[0-9A-Fa-f]{32,}\b)",
     r"(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d))",
-    r"(?P<phone>(?<![\w+])(?:\+?\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}\b|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}\b|\b\d{3}[.-]\d{3}[.-]\d{4}\b)",
+    rf"(?P<phone>(?=[\d+(])(?:{PHONE}))",
     r"(?P<card>(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]))",
     rf"\b(?P<title>{'|'.join(' '.join(TITLES.values()).split())})\b\.?[ ](?P<name>{NAME}(?:[ ]{NAME})?)",
 ])
@@ -41,7 +56,8 @@ class Finder:
     """Personal data in a text, as ``(start, end, kind, value)`` in the order of the text.
 
     ``value`` is the same for all spellings of one entity: digits only for
-    numbers, lower case for all else. The parts of a name count one by one,
+    numbers (of a phone number those after the country code and leading
+    zeros), lower case for all else. The parts of a name count one by one,
     and later mentions of a part without the title count as well.
     """
 
@@ -59,7 +75,7 @@ class Finder:
                     found.append((*place, people[part], part.lower()))
             else:
                 kind, value = match.lastgroup, match[0]
-                found.append((*match.span(), kind, re.sub(r"\D", "", value) if kind in NUMBERS else value.lower()))
+                found.append((*match.span(), kind, _national(value) if kind == "phone" else re.sub(r"\D", "", value) if kind == "card" else value.lower()))
         if people:
             taken = {start for start, *_ in found}
             for match in re.finditer(rf"\b(?:{'|'.join(map(re.escape, people))})\b", text):
@@ -68,6 +84,17 @@ class Finder:
         return sorted(found)
 
 
+def _national(phone: str) -> str:
+    """Digits of a phone number as dialled within its country, without leading zeros."""
+    digits = re.sub(r"\D", "", phone.replace("(0)", ""))
+    if "(" in phone.replace("(0)", ""):
+        digits = re.sub(r"\D", "", phone[phone.rindex("("):])
+    elif phone.startswith(("+", "00")):
+        digits = digits.removeprefix("00")
+        digits = digits[COUNTRY.match(digits).end():]
+    return digits.lstrip("0") or digits
+
+
 def _name_parts(match: re.Match) -> Iterator[tuple[tuple[int, int], str, str]]:
     parts = [part for part in re.finditer(r"\S+", match["name"]) if part[0][0].isupper()]
     if parts and parts[0].start() == 0:
@@ -106,8 +133,7 @@ def stand_in(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
         body = value[0] + like(value[1:-1])
         return body + str((_luhn(value) - _luhn(body + "0")) % 10)
     if kind == "phone":
-        country = max(0, len(value) - 10)
-        return value[:country] + pick("23456789") + like(value[country + 1:])
+        return pick("23456789") + like(value[1:])
     if kind.startswith("name"):
         syllables, endings = SYLLABLES[kind[7:]]
         return "".join(pick(syllables.split()) for _ in range(3)) + pick(endings[kind[5]].split())
@@ -122,7 +148,8 @@ def _luhn(digits: str) -> int:
 def _dressed(new: str, old: str, kind: str) -> str:
     """``new`` with the punctuation or the capitals of the text it replaces."""
     if kind in NUMBERS:
-        digits = iter(new)
+        prefix = re.sub(r"\D", "", old)[:-len(new)]  # country code and leading zeros stay
+        digits = iter(prefix + new)
         return "".join(next(digits) if c.isdigit() else c for c in old)
     return new.upper() if old.isupper() and len(old) > 1 else new.capitalize() if kind.startswith("name") else new
 
