@@ -7,7 +7,7 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costbook.llm.staging import written
@@ -58,7 +58,8 @@ class Finder:
     ``value`` is the same for all spellings of one entity: digits only for
     numbers (of a phone number those after the country code and leading
     zeros), lower case for all else. The parts of a name count one by one,
-    and later mentions of a part without the title count as well.
+    and later mentions of a part without the title count as well. A mention
+    that states no gender has the first one that the text states for the part.
     """
 
     def __init__(self):
@@ -71,12 +72,14 @@ class Finder:
         for match in (self.all if "@" in text else self.plain).finditer(text):
             if match["name"]:
                 for place, kind, part in _name_parts(match):
-                    people.setdefault(part, kind)
-                    found.append((*place, people[part], part.lower()))
+                    if part not in people or people[part] == _neutral(people[part]):
+                        people[part] = kind
+                    found.append((*place, kind, part.lower()))
             else:
                 kind, value = match.lastgroup, match[0]
                 found.append((*match.span(), kind, _national(value) if kind == "phone" else re.sub(r"\D", "", value) if kind == "card" else value.lower()))
         if people:
+            found = [(a, b, people[text[a:b]] if kind.startswith("name") and kind == _neutral(kind) else kind, value) for a, b, kind, value in found]
             taken = {start for start, *_ in found}
             for match in re.finditer(rf"\b(?:{'|'.join(map(re.escape, people))})\b", text):
                 if match.start() not in taken and not any(a <= match.start() < b for a, b, *_ in found):
@@ -104,6 +107,11 @@ def _name_parts(match: re.Match) -> Iterator[tuple[tuple[int, int], str, str]]:
             yield (first + part.start(), first + part.end()), f"name {GENDER[match['title'].lower()] if given else 'n'} {_script(part[0])}", part[0]
 
 
+def _neutral(kind: str) -> str:
+    """The kind of a name without the gender."""
+    return re.sub("^name [fm]", "name n", kind)
+
+
 def _script(word: str) -> str:
     return "cyrillic" if "Ѐ" <= word[0] <= "ӿ" else "greek" if "Ͱ" <= word[0] <= "Ͽ" else "latin"
 
@@ -161,7 +169,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     hexadecimal secrets, and names after a form of address. One entity has
     the same stand-in in all documents, whatever its spelling; stand-ins
     depend on ``key`` and keep kind, format, script and the gender that a
-    title states. No two entities share a stand-in and none equals a real
+    title states. A name without a stated gender takes the one that other
+    documents state for it, unless they state both. No two entities share a stand-in and none equals a real
     entity of the documents: such stand-ins are drawn again until none is
     left. Null texts stay null.
     """
@@ -175,10 +184,12 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     document = F.coalesce("doc_id", F.xxhash64("text"))
     mentions = written(docs.select(document.alias("document"), F.explode(found("text")).alias("entity")).select("document", "entity.*"), "mentions")
-    redrawn = _redrawn(mentions.select("kind", "value").distinct(), secret)
+    entities = written(_with_stated_gender(mentions.select("kind", "value").distinct()), "entities")
+    redrawn = _redrawn(entities.select(F.col("drawn_as").alias("kind"), "value").distinct(), secret)
+    changed = entities.join(redrawn.withColumnRenamed("kind", "drawn_as"), ["drawn_as", "value"], "left").where("attempt > 0 or drawn_as <> kind")
     attempts = written(
-        mentions.join(redrawn, ["kind", "value"]).groupBy("document")
-        .agg(F.collect_set(F.struct("kind", "value", "attempt")).alias("attempts")), "attempts",
+        mentions.join(changed, ["kind", "value"]).groupBy("document")
+        .agg(F.collect_set(F.struct("kind", "value", "drawn_as", F.coalesce("attempt", F.lit(0)).alias("attempt"))).alias("attempts")), "attempts",
     )
 
     @F.pandas_udf("text string, n_replaced int")
@@ -187,10 +198,11 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         for texts, attempts in batches:
             rows = []
             for text, changed in zip(texts, attempts):
-                again = {(x["kind"], x["value"]): x["attempt"] for x in changed} if changed is not None else {}
+                again = {(x["kind"], x["value"]): (x["drawn_as"], x["attempt"]) for x in changed} if changed is not None else {}
                 parts, at, entities = [], 0, finder(text or "")
                 for start, end, kind, value in entities:
-                    new = stand_in(kind, value, secret, again.get((kind, value), 0))
+                    drawn_as, attempt = again.get((kind, value), (kind, 0))
+                    new = stand_in(drawn_as, value, secret, attempt)
                     parts += [text[at:start], _dressed(new, text[start:end], kind)]
                     at = end
                 rows.append((text and "".join([*parts, text[at:]]), len(entities)))
@@ -200,6 +212,13 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     return rows.select("doc_id", replaced("text", "attempts").alias("new")).select("doc_id", "new.*")
 
 
+def _with_stated_gender(entities: DataFrame) -> DataFrame:
+    """``entities`` and ``drawn_as``: the kind, for a name without a gender the only gendered kind it has elsewhere."""
+    neutral = F.regexp_replace("kind", "^name [fm]", "name n")
+    stated = F.collect_set(F.when(F.col("kind") != neutral, F.col("kind"))).over(Window.partitionBy(neutral, "value"))
+    return entities.withColumn("drawn_as", F.when((F.col("kind") == neutral) & (F.size(stated) == 1), F.get(stated, F.lit(0))).otherwise(F.col("kind")))
+
+
 def _redrawn(entities: DataFrame, secret: bytes) -> DataFrame:
     """``kind, value, attempt`` of the entities whose first stand-in was taken."""
 
