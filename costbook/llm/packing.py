@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -14,39 +14,39 @@ SPANS = "row long, doc_id string, start long, words long, bin string, position i
 
 
 class Bins:
-    """Open bins by the room they have left; each carries bitmaps of the sources and copy clusters inside."""
+    """Open bins by the room they have left; each carries bitmaps of its copy clusters and of the sources that it may take no more of."""
 
-    def __init__(self, capacity: int, per_source: int):
-        self.capacity, self.per_source = capacity, per_source
+    def __init__(self, capacity: int):
+        self.capacity = capacity
         self.by_room: dict[int, list[int]] = defaultdict(list)
         self.rooms = 0  # bit r is set if a bin has room r
         self.left: list[int] = []
         self.clusters: list[int] = []
-        self.sources: list[list[int]] = []  # bitmap k has the sources with more than k documents in the bin
+        self.sources: list[int] = []
+        self.counts: Counter[tuple[int, int]] = Counter()  # documents by bin and source
 
-    def place(self, size: int, source: int, cluster: int) -> int:
-        """Put a document into the tightest bin that may take it, or a new one."""
+    def place(self, size: int, source: int, cluster: int, limit: int) -> int:
+        """Put a document into the tightest bin that may take it, or a new one; ``limit`` of its source fit into one."""
         room = size
         while rest := self.rooms >> room:
             room += (rest & -rest).bit_length() - 1  # the next room that any bin has
             for at, bin_no in enumerate(self.by_room[room]):
-                if not self.clusters[bin_no] & cluster and not self.sources[bin_no][-1] & source:
+                if not self.clusters[bin_no] & cluster and not self.sources[bin_no] & source:
                     self.by_room[room].pop(at)
                     if not self.by_room[room]:
                         self.rooms ^= 1 << room
-                    return self._add(bin_no, size, source, cluster)
+                    return self._add(bin_no, size, source, cluster, limit)
             room += 1
         self.left.append(self.capacity)
         self.clusters.append(0)
-        self.sources.append([0] * self.per_source)
-        return self._add(len(self.left) - 1, size, source, cluster)
+        self.sources.append(0)
+        return self._add(len(self.left) - 1, size, source, cluster, limit)
 
-    def _add(self, bin_no: int, size: int, source: int, cluster: int) -> int:
+    def _add(self, bin_no: int, size: int, source: int, cluster: int, limit: int) -> int:
         self.clusters[bin_no] |= cluster
-        for k, seen in enumerate(self.sources[bin_no]):
-            if not seen & source:
-                self.sources[bin_no][k] |= source
-                break
+        self.counts[bin_no, source] += 1
+        if self.counts[bin_no, source] >= limit:
+            self.sources[bin_no] |= source
         self.left[bin_no] -= size
         if room := self.left[bin_no]:
             self.by_room[room].append(bin_no)
@@ -54,19 +54,33 @@ class Bins:
         return bin_no
 
 
-def pack_group(sizes: Iterable[int], sources: Iterable, clusters: Iterable, capacity: int, per_source: int) -> list[int]:
-    """Bin of each document, given in the order in which they are placed."""
-    bins, source_bit, cluster_bit = Bins(capacity, per_source), {}, {}
-    clusters = list(clusters)
-    repeated = {c for c, n in pd.Series(clusters, dtype=object).value_counts().items() if n > 1}
-    return [
-        bins.place(
-            size,
-            1 << source_bit.setdefault(source, len(source_bit)),
-            1 << cluster_bit.setdefault(cluster, len(cluster_bit)) if cluster in repeated else 0,
-        )
-        for size, source, cluster in zip(sizes, sources, clusters)
-    ]
+def pack_group(sizes: Sequence[int], sources: Iterable, clusters: Iterable, capacity: int, per_source: int) -> list[int]:
+    """Bin of each document, given in the order in which they are placed.
+
+    A bin takes ``per_source`` documents of a source, or more where the source
+    has more for each bin. If that costs over 5% more bins than no limit, the
+    limits of such frequent sources are doubled until it does not.
+    """
+    source_no, cluster_no = pd.factorize(pd.Series(sources, dtype=object), use_na_sentinel=False)[0], pd.factorize(pd.Series(clusters, dtype=object))[0]
+    repeated = {c for c, n in Counter(cluster_no.tolist()).items() if n > 1 and c >= 0}
+    cluster_bit = {c: 1 << i for i, c in enumerate(sorted(repeated))}
+    documents = [(size, source, cluster_bit.get(cluster, 0)) for size, source, cluster in zip(sizes, source_no.tolist(), cluster_no.tolist())]
+    counts = Counter(source for _, source, _ in documents)
+
+    def packed(limits: dict[int, int]) -> list[int]:
+        bins = Bins(capacity)
+        return [bins.place(size, 1 << source, cluster, limits[source]) for size, source, cluster in documents]
+
+    free = packed({source: n + 1 for source, n in counts.items()})
+    fewest, share = max(free, default=0) + 1, 1
+    while True:
+        limits = {source: max(per_source, -(-share * n // fewest)) for source, n in counts.items()}
+        found = packed(limits)
+        if max(found, default=0) + 1 <= 1.05 * fewest:
+            return found
+        if all(limits[source] >= n for source, n in counts.items()):
+            return free
+        share *= 2
 
 
 def pack_documents(documents: DataFrame, capacity: int = 2048, per_source: int = 4) -> DataFrame:
@@ -77,7 +91,8 @@ def pack_documents(documents: DataFrame, capacity: int = 2048, per_source: int =
     sequences of its own and is packed with what remains. Documents go by
     falling size into the fullest bin with room for them, unless it holds a
     document of the same cluster or ``per_source`` documents of the same
-    source; then the next fullest is tried. A null source is a source like any
+    source; then the next fullest is tried. Sources too frequent for that
+    may have more, see ``pack_group``. A null source is a source like any
     other. Documents without words get one row with a null bin.
 
     Documents are dealt at random into groups of about 4,096, each packed by
