@@ -14,7 +14,7 @@ from costbook.llm.packing import pack_documents
 from costbook.llm.quality import score_quality
 from costbook.llm.simhash_dedup import near_duplicates
 from costbook.llm.source_mix import mix_sources
-from costbook.llm.staging import sized_documents
+from costbook.llm.staging import sized_documents, word_count, written
 from costbook.llm.surrogates import replace_personal_data
 from costbook.llm.token_counts import token_counts
 
@@ -24,9 +24,12 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's place in training sequences of 2,048 words; exact copies never share one."""
-    docs = sized_documents(_table(spark, tables_dir, "documents"), F.xxhash64("text").alias("cluster"))
-    return pack_documents(docs).drop("row")
+    """Every document's place in training sequences of 2,048 words; copies and near copies never share one."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "source", word_count("text").alias("size"))
+    groups = near_duplicates(docs, carry=["source", "size"])
+    cluster = F.coalesce(F.col("component_id").cast("string"), F.concat(F.lit("without id "), "fingerprint"))
+    rows = groups.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", "size", cluster.alias("cluster"))
+    return pack_documents(written(rows, "sizes")).drop("row")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
