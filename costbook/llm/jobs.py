@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from costbook.llm.embedding_dedup import near_vectors
 from costbook.llm.exact_dedup import exact_duplicates
 from costbook.llm.language_id import identify_languages
+from costbook.llm.manifest import folded, record_digest, with_proofs
 from costbook.llm.packing import pack_documents
+from costbook.llm.passages import covered, find_passages, positional_index
 from costbook.llm.quality import score_quality
 from costbook.llm.simhash_dedup import near_duplicates
+from costbook.llm.source_divergence import divergence
 from costbook.llm.source_mix import mix_sources
 from costbook.llm.staging import sized_documents, word_count, written
 from costbook.llm.surrogates import replace_personal_data
@@ -77,3 +80,40 @@ def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_json: str |
     """Bytes and tokens of every document; the vocabulary defaults to ``word_bpe_49k.json`` in ``TOKENIZER_DIR``."""
     path = tokenizer_json or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return token_counts(_table(spark, tables_dir, "documents"), path)
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ranked distances between the sources of each language (part ``pair``) and the words that mark a source (``term``)."""
+    pairs, terms = divergence(_table(spark, tables_dir, "documents"))
+    order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "other")
+    ranked = pairs.select("lang", "source", F.lit("pair").alias("part"), F.col("other").alias("item"), "value", F.row_number().over(order).alias("rank"))
+    return ranked.unionByName(terms.select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), "value", "rank"))
+
+
+def document_proofs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in the dataset's Merkle manifest, checked again.
+
+    As a trial of the check, a fifth of the documents are checked with a lower-cased text;
+    those with capitals A-Z must fail.
+    """
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    capitals = "".join(map(chr, range(65, 91)))
+    trial = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    changed = F.when(trial, record_digest(*fields, F.translate("text", capitals, capitals.lower())))
+    rows = _table(spark, tables_dir, "documents").select("doc_id", "source", record_digest(*fields, "text").alias("digest"), changed.alias("changed"))
+    siblings = F.array_join(F.transform("proof", lambda level: F.concat(level.before, level.after)), "")
+    checked = with_proofs(rows, "changed").select(
+        "doc_id", F.col("digest").alias("leaf"), "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+        folded("proof", F.coalesce("changed", "digest")).alias("folded_root"),
+    )
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document stands in benchmark items too, as runs of ten words."""
+    found = find_passages(positional_index(_table(spark, tables_dir, "documents")), _table(spark, tables_dir, "benchmark"))
+    items = F.array_join(F.array_sort(F.transform("items", lambda item: item.cast("string"))), ",")
+    return found.select(
+        "doc_id", "n_words", covered("spans").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(items, 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"),
+    )

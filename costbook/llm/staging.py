@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from costbook.session import new_run_dir
@@ -11,10 +16,10 @@ from costbook.session import new_run_dir
 WORD = r"[^\x20\x09-\x0D]+"
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, compression: str | None = None) -> DataFrame:
     """``df`` as a Parquet table in the shared folder: computed once, read back by any executor."""
     path = f"{new_run_dir(df.sparkSession, name)}/table"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -50,3 +55,40 @@ def texts_by_key(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """
     texts = docs.select(row_key().alias("row_key"), "text", "lang", "source", "n_chars").dropDuplicates(["row_key"])
     return texts.join(keys, "row_key")
+
+
+def numbered(rows: DataFrame, group: str, *order: str | Column) -> DataFrame:
+    """A written table ``rows`` with each row's ``position`` in its group (from 0) and the group's ``size``.
+
+    The table is sorted across the cluster, so a group of any size spreads
+    over many tasks. A place is the place within the task's range and the
+    group's number of rows in earlier ranges. ``group`` is never null.
+    """
+    ranges = [group, *order]
+    placed = written(
+        rows.repartitionByRange(*ranges).sortWithinPartitions(*ranges).withColumn("_at", F.monotonically_increasing_id()), "ranges"
+    ).withColumn("_range", F.shiftright("_at", 33))
+    earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy(group, "_range").agg(F.min("_at").alias("_first"), F.count("*").alias("_rows")).select(
+        group, "_range", (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"),
+        F.sum("_rows").over(Window.partitionBy(group)).alias("size"),
+    )
+    return placed.join(starts, [group, "_range"]).withColumn("position", F.col("_at") + F.col("_shift")).drop("_at", "_range", "_shift")
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[pa.Table]:
+    """The rows of sorted batches, cut only where one of the ``keys`` changes."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        last = reduce(pc.and_, (pc.equal(batch[key], batch[key][-1]) for key in keys))
+        cut = pc.index(last, True).as_py()
+        if held and (cut or any(held[-1][key][-1] != batch[key][-1] for key in keys)):
+            yield pa.Table.from_batches([*held, batch[:cut]])
+            held = []
+        elif cut:
+            yield pa.Table.from_batches([batch[:cut]])
+        held.append(batch[cut:])
+    if held:
+        yield pa.Table.from_batches(held)
