@@ -205,19 +205,20 @@ def _matches(index: DataFrame, rows: list, item_type: str, window: int, slop: in
             for row in batch.to_pylist():
                 segment = Segment(row)
                 found = [_in_documents(segment, wanted, *match) for match in segment.matches(wanted, slop)]
-                yield from _rows(row["segment"], wanted.items, *(np.unique(np.concatenate(x), axis=0) for x in zip(*found)))
-
-    def _rows(segment: int, items: list, spans: np.ndarray, held: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for place in np.unique(spans[:, 0]):
-            mine = spans[np.searchsorted(spans[:, 0], place):np.searchsorted(spans[:, 0], place, "right"), 1:]
-            its = held[np.searchsorted(held[:, 0], place):np.searchsorted(held[:, 0], place, "right"), 1]
-            yield pa.RecordBatch.from_pylist([{
-                "segment": segment, "place": int(place), "spans": [{"first": int(a), "last": int(b)} for a, b in mine], "items": [items[i] for i in its],
-            }])
+                if found and (documents := list(_documents(row["segment"], wanted.items, *(np.unique(np.concatenate(x), axis=0) for x in zip(*found))))):
+                    yield pa.RecordBatch.from_pylist(documents)
 
     return index.mapInArrow(search, f"segment long, place long, spans {SPANS}, items array<{item_type}>")
 
 
+def _documents(segment: int, item_ids: list, spans: np.ndarray, held: np.ndarray) -> Iterator[dict]:
+    """One row for each document of a segment with matches."""
+    places, first = np.unique(spans[:, 0], return_index=True)
+    items = np.split(held[:, 1], np.searchsorted(held[:, 0], places[1:]))
+    for place, mine, its in zip(places.tolist(), np.split(spans[:, 1:], first[1:]), items):
+        yield {"segment": segment, "place": place, "spans": [{"first": a, "last": b} for a, b in mine.tolist()], "items": [item_ids[i] for i in its]}
+
+
 def _in_documents(segment: Segment, phrases: Phrases, phrase: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Matches as rows ``document, first word, last word`` and ``document, item``, each once."""
     place = np.searchsorted(segment.first, low, "right") - 1
