@@ -68,7 +68,8 @@ def _pieces(text: bytes) -> Iterator[list[bytes]]:
 def smoothed_share(count: Column | str, total: Column | str, terms: Column | str) -> Column:
     """A term's share of all words in billionths, with one more occurrence for each of the ``terms``; at least 1."""
     count, total, terms = (F.col(x) if isinstance(x, str) else x for x in (count, total, terms))
-    return F.lit(1) + F.call_function("div", F.lit(SCALE).cast("decimal(10,0)") * (count + 1).cast("decimal(20,0)"), (total + terms).cast("decimal(20,0)"))
+    words = F.greatest(total + terms, F.lit(1))  # 0 in a language without terms
+    return F.lit(1) + F.call_function("div", F.lit(SCALE).cast("decimal(10,0)") * (count + 1).cast("decimal(20,0)"), words.cast("decimal(20,0)"))
 
 
 def relative_square(p: Column, q: Column) -> Column:
