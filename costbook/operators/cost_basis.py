@@ -20,16 +20,18 @@ average with which each chunk starts, and then all chunks are scanned at once.
 A position with very many trades is therefore spread over many tasks, and
 results do not depend on how rows are partitioned or batched.
 
-Scans run in ``mapInPandas`` over sorted partitions and carry their state
-across Arrow batches, so memory is bounded by one batch. Opening states
-("seeds") travel as marker rows sorted first in their chunk.
+Scans run in ``mapInArrow`` over sorted partitions. Within a batch they advance
+all chunks at once: a first numpy step takes the first trade of every chunk,
+the next one the second trade, and so on. State is carried across batches, so
+memory is bounded by one batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,9 +45,8 @@ SEQ_RANGE = 100_000
 EXACT_QUANTITY = "decimal(38,10)"
 CHUNK = ("date", "_bucket")
 
-_SEED_A = "_seed_avg_price"
-_SEED_N = "_seed_quantity"
-_IS_SEED = "_is_seed"
+# What a chunk starts with; ``_leads`` is 1 for the first chunk of a position.
+OPENING = ("seed_avg_price", "seed_quantity", "_leads")
 
 
 def seed_frame(position_seeds: DataFrame, position: tuple[str, ...] = POSITION) -> DataFrame:
@@ -73,132 +74,86 @@ def sequence_trades(trades: DataFrame, position: tuple[str, ...] = POSITION) ->
     return trades.withColumn("rn", F.row_number().over(w).cast("long"))
 
 
-def _scan_schema(key: tuple[str, ...], extra: tuple[str, ...]) -> str:
-    types = {
-        "portfolio_id": "long",
-        "ticker": "string",
-        "date": "date",
-        "seq": "long",
-        "quantity": "double",
-        "price": "double",
-        "taxes": "double",
-        "avg_price": "double",
-        "current_quantity": "double",
-        "_bucket": "long",
-    }
-    cols = list(dict.fromkeys([*key, *TRADE_COLUMNS, *extra, *STATE_COLUMNS]))
-    return ", ".join(f"{c} {types.get(c, 'string')}" for c in cols)
-
-
-def _make_scanner(key: tuple[str, ...], out_cols: list[str]):
-    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        previous = None
-        a = n = 0.0
-        for pdf in batches:
-            rows = len(pdf)
-            if rows == 0:
-                continue
-            keys = list(zip(*[pdf[c].tolist() for c in key]))
-            is_seed = pdf[_IS_SEED].tolist()
-            seed_a = pdf[_SEED_A].tolist()
-            seed_n = pdf[_SEED_N].tolist()
-            qs = pdf["quantity"].tolist()
-            ps = pdf["price"].tolist()
-            ts = pdf["taxes"].tolist()
-            out_a = [0.0] * rows
-            out_n = [0.0] * rows
-            for i in range(rows):
-                if keys[i] != previous:
-                    previous = keys[i]
-                    a = n = 0.0
-                if is_seed[i]:
-                    a, n = seed_a[i], seed_n[i]
-                    continue
-                q = qs[i]
-                if q > 0:
-                    total = a * n + ps[i] * q + ts[i]
-                    n = n + q
-                    a = total / n if n > 0 else 0.0
-                else:
-                    n = n + q
-                out_a[i] = a
-                out_n[i] = n
-            pdf = pdf.assign(avg_price=out_a, current_quantity=out_n)
-            yield pdf.loc[~pdf[_IS_SEED].astype(bool), out_cols]
-
-    return scan
-
-
-def _with_markers(trades: DataFrame, seeds: DataFrame, key: tuple[str, ...]) -> DataFrame:
-    """Trades of each key in ``seq`` order behind a marker row that holds its opening state."""
-    cols = list(dict.fromkeys([*key, *TRADE_COLUMNS]))
-    rows = trades.select(
-        *cols,
-        F.lit(False).alias(_IS_SEED),
-        F.lit(None).cast("double").alias(_SEED_A),
-        F.lit(None).cast("double").alias(_SEED_N),
-    )
-    marker = seeds.select(
-        *key,
-        *[F.lit(None).cast(rows.schema[c].dataType).alias(c) for c in cols if c not in key],
-        F.lit(True).alias(_IS_SEED),
-        F.col("seed_avg_price").alias(_SEED_A),
-        F.col("seed_quantity").alias(_SEED_N),
-    )
-    return rows.unionByName(marker).repartition(*key).sortWithinPartitions(
-        *key, F.col(_IS_SEED).desc(), F.col("seq").asc_nulls_first()
-    )
+def _scan(starts: np.ndarray, entering: Sequence[np.ndarray], step: Callable[..., Sequence[np.ndarray]]) -> list[np.ndarray]:
+    """The state after each row of sorted groups.
+
+    ``starts`` marks the first row of each group, for which ``entering`` has
+    the state before it. ``step`` is applied to the first rows of all groups
+    at once, then to all second rows, and so on.
+    """
+    first = np.flatnonzero(starts)
+    length = np.diff(np.r_[first, len(starts)])
+    longest_first = np.argsort(-length, kind="stable")
+    first, length = first[longest_first], length[longest_first]
+    leaving = [np.empty(len(starts)) for _ in entering]
+    for k in range(length[0]):
+        row = first[:np.searchsorted(-length, -k)] + k
+        before = [state[row - 1] for state in leaving] if k else [state[row] for state in entering]
+        for state, values in zip(leaving, step(row, *before)):
+            state[row] = values
+    return leaving
+
+
+def _columns(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
+    return [batch[name].to_numpy(zero_copy_only=False) for name in names]
+
+
+def _continued(starts: np.ndarray, entering: Sequence[np.ndarray], carried: Sequence[float]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Let a batch that begins inside a group start with the state that the previous batch ended with."""
+    if starts[0]:
+        return starts, list(entering)
+    return np.r_[True, starts[1:]], [np.r_[value, state[1:]] for value, state in zip(carried, entering)]
+
+
+def _replaced(batch: pa.RecordBatch, without: Sequence[str], **new: np.ndarray) -> pa.RecordBatch:
+    columns = {name: batch[name] for name in batch.schema.names if name not in without} | {name: pa.array(values) for name, values in new.items()}
+    return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
 
+def _chunk_maps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each chunk the map ``a -> alpha * a + beta`` of its trades, in the place of its last trade."""
+    carried = ()
+    for batch in filter(len, batches):
+        first, ends, start, quantity, price, taxes = _columns(batch, "_first", "_last", "seed_quantity", "quantity", "price", "taxes")
 
-def _make_mapper(key: tuple[str, ...]):
-    def chunk_maps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Per chunk, the affine map a -> alpha*a + beta of its trades, given n at its start.
-
-        A chunk's rows may span several Arrow batches, so the running map is
-        carried across batches and a chunk is emitted once its last row is seen.
-        """
-        columns = [*key, "_alpha", "_beta"]
-        previous = None
-        alpha = beta = n = 0.0
-        for pdf in batches:
-            done = []
-            keys = zip(*[pdf[c].tolist() for c in key])
-            values = zip(*[pdf[c].tolist() for c in (_IS_SEED, _SEED_N, "quantity", "price", "taxes")])
-            for chunk, (is_seed, seed_n, q, p, t) in zip(keys, values):
-                if is_seed:
-                    if previous is not None:
-                        done.append((*previous, alpha, beta))
-                    previous, alpha, beta, n = chunk, 1.0, 0.0, seed_n
-                elif q > 0:
-                    after = n + q
-                    step_a, step_b = (n / after, (p * q + t) / after) if after > 0 else (0.0, 0.0)
-                    alpha, beta = step_a * alpha, step_a * beta + step_b
-                    n = after
-                else:
-                    n = n + q
-            if done:
-                yield pd.DataFrame(done, columns=columns)
-        if previous is not None:
-            yield pd.DataFrame([(*previous, alpha, beta)], columns=columns)
-
-    return chunk_maps
-
-
-def _make_folder(position: tuple[str, ...]):
-    def entry_averages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Fold each position's chunk maps in order: the average entering each chunk."""
-        previous, a = None, 0.0
-        for pdf in batches:
-            entries = []
-            keys = zip(*[pdf[c].tolist() for c in position])
-            for key, seed_a, alpha, beta in zip(keys, pdf["_a0"].tolist(), pdf["_alpha"].tolist(), pdf["_beta"].tolist()):
-                if key != previous:
-                    previous, a = key, seed_a
-                entries.append(a)
-                a = alpha * a + beta
-            yield pdf.assign(seed_avg_price=entries)[[*position, *CHUNK, "seed_avg_price", "seed_quantity"]]
-
-    return entry_averages
+        def step(row, alpha, beta, n):
+            q = quantity[row]
+            after = n + q
+            whole = np.where(after > 0, after, 1.0)
+            kept, cost = np.where(after > 0, n / whole, 0.0), np.where(after > 0, (price[row] * q + taxes[row]) / whole, 0.0)
+            return np.where(q > 0, kept * alpha, alpha), np.where(q > 0, kept * beta + cost, beta), after
+
+        states = _scan(*_continued(first, (np.ones(len(first)), np.zeros(len(first)), start), carried), step)
+        carried = [state[-1] for state in states]
+        yield _replaced(batch, ("seq", "quantity", "price", "taxes", "_first", "_last"), alpha=states[0], beta=states[1]).filter(pa.array(ends))
+
+
+def _entry_averages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fold the maps of each position in order: the average with which each chunk starts."""
+    carried = ()
+    for batch in filter(len, batches):
+        leads, average, alpha, beta = _columns(batch, "_leads", "seed_avg_price", "alpha", "beta")
+        starts, (average,) = _continued(leads, (average,), carried)
+        (after,) = _scan(starts, (average,), lambda row, a: (alpha[row] * a + beta[row],))
+        carried = after[-1:]
+        yield _replaced(batch, ("alpha", "beta"), seed_avg_price=np.where(starts, average, np.r_[0.0, after[:-1]]))
+
+
+def _states(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The average price and quantity after every trade, from those with which its chunk starts."""
+    carried = ()
+    for batch in filter(len, batches):
+        first, average, start, quantity, price, taxes = _columns(batch, "_first", "seed_avg_price", "seed_quantity", "quantity", "price", "taxes")
+
+        def step(row, a, n):
+            q = quantity[row]
+            after = n + q
+            bought = np.where(after > 0, (a * n + price[row] * q + taxes[row]) / np.where(after > 0, after, 1.0), 0.0)
+            return np.where(q > 0, bought, a), after
+
+        average, held = _scan(*_continued(first, (average, start), carried), step)
+        carried = average[-1], held[-1]
+        yield _replaced(batch, ("_first", "_last", *OPENING), avg_price=average, current_quantity=held)
 
 
 def cost_basis(trades: DataFrame, seeds: DataFrame | None = None, position: tuple[str, ...] = POSITION) -> DataFrame:
@@ -208,8 +163,10 @@ def cost_basis(trades: DataFrame, seeds: DataFrame | None = None, position: tupl
     ``price`` and ``taxes``. ``seeds`` (from :func:`seed_frame`) gives opening
     states; positions without one start at ``(0, 0)``.
     """
-    rows = trades.withColumn("_bucket", F.floor(F.col("seq") / SEQ_RANGE).cast("long"))
     chunk = (*position, *CHUNK)
+    bucket = F.floor(F.col("seq") / SEQ_RANGE).cast("long").alias("_bucket")
+    # the only shuffle of the trades themselves; every step below reads it
+    rows = trades.select(*position, *TRADE_COLUMNS, bucket).repartition(*chunk)
     net = rows.groupBy(*chunk).agg(F.sum(F.col("quantity").cast(EXACT_QUANTITY)).alias("_dq"))
     if seeds is None:
         net = net.withColumns({"seed_avg_price": F.lit(0.0), "seed_quantity": F.lit(0.0)})
@@ -217,28 +174,26 @@ def cost_basis(trades: DataFrame, seeds: DataFrame | None = None, position: tupl
         net = net.join(seeds.select(*position, "seed_avg_price", "seed_quantity"), list(position), "left")
     before = Window.partitionBy(*position).orderBy(*CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     start = F.coalesce(F.col("seed_quantity").cast(EXACT_QUANTITY), F.lit(0)) + F.coalesce(F.sum("_dq").over(before), F.lit(0))
-    chunks = net.select(
+    openings = net.select(
         *chunk,
         F.coalesce("seed_avg_price", F.lit(0.0)).alias("seed_avg_price"),
         start.cast("double").alias("seed_quantity"),
+        (F.count("*").over(before) == 0).alias("_leads"),
     )
-    types = _scan_schema(chunk, ())
-    maps = _with_markers(rows, chunks, chunk).mapInPandas(
-        _make_mapper(chunk), _columns(types, chunk) + ", _alpha double, _beta double"
-    )
-    entries = (
-        maps.join(chunks.withColumnRenamed("seed_avg_price", "_a0"), list(chunk))
-        .repartition(*position).sortWithinPartitions(*position, *CHUNK)
-        .mapInPandas(_make_folder(position), _columns(types, chunk) + ", seed_avg_price double, seed_quantity double")
-    )
-    out_cols = [c.split(" ")[0] for c in types.split(", ")]
-    return _with_markers(rows, entries, chunk).mapInPandas(_make_scanner(chunk, out_cols), types).select(
-        *position, *TRADE_COLUMNS, *STATE_COLUMNS
-    )
+    in_chunk = Window.partitionBy(*chunk).orderBy("seq")
+    ordered = rows.withColumns({"_first": F.row_number().over(in_chunk) == 1, "_last": F.lead("seq").over(in_chunk).isNull()})
+
+    def behind(openings: DataFrame) -> DataFrame:
+        return ordered.join(openings, list(chunk)).sortWithinPartitions(*chunk, "seq")
+
+    maps = behind(openings).mapInArrow(_chunk_maps, _schema(openings, "alpha double", "beta double"))
+    entries = maps.repartition(*position).sortWithinPartitions(*position, *CHUNK).mapInArrow(_entry_averages, _schema(openings))
+    states = behind(entries).mapInArrow(_states, _schema(rows.select(*chunk, *TRADE_COLUMNS[1:]), *[f"{c} double" for c in STATE_COLUMNS]))
+    return states.select(*position, *TRADE_COLUMNS, *STATE_COLUMNS)
 
 
-def _columns(schema: str, names: tuple[str, ...]) -> str:
-    return ", ".join(c for c in schema.split(", ") if c.split(" ")[0] in names)
+def _schema(df: DataFrame, *more: str) -> str:
+    return ", ".join([*(f"{name} {kind}" for name, kind in df.dtypes), *more])
 
 
 def latest_position(

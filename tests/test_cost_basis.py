@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -154,5 +155,20 @@ def test_latest_position_returns_seed_without_trades(spark):
 @pytest.mark.parametrize("report", [positions.annual_report, positions.order_report])
 def test_python_runs_only_in_the_three_passes_of_one_scan(spark, tables_mid, report):
     plan = report(spark, tables_mid)._jdf.queryExecution().executedPlan().toString()
-    assert plan.split("Initial Plan")[0].count("MapInPandas") == 3
+    assert plan.split("Initial Plan")[0].count("MapInArrow") == 3
     assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan
+
+
+def test_trades_are_shuffled_once_and_numpy_steps_follow_the_longest_chunk(spark, tables_mid):
+    plan = cb.cost_basis(positions.clean_trades(spark, tables_mid), positions.seeds(spark, tables_mid))
+    text = plan._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert text.count("REPARTITION_BY_COL") <= 4  # the trades (named once for each of three uses) and the chunk maps
+    calls = []
+    starts = np.array([True, False, True, True, False, False, True])
+
+    def step(row, total):
+        calls.append(len(row))
+        return (total + row,)
+
+    (total,) = cb._scan(starts, (np.zeros(7),), step)
+    assert total.tolist() == [0, 1, 2, 3, 7, 12, 6] and calls == [4, 2, 1]
