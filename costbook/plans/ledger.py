@@ -28,7 +28,7 @@ from costbook.session import new_run_dir
 from costbook.sources import sheets
 from costbook.sources.ledger import read_ledger as _read_legs
 from costbook.sources.ledger import read_withdrawals as _read_withdrawals
-from costbook.sources.store import TableStore, append as _append, merge_into, replace_groups, stamp_processed_at, write_report_csv
+from costbook.sources.store import Database, merge_into, new_database, read_report_csv, replace_groups, stamp_processed_at, write_report_csv, written as _written
 from costbook.sources.tables import read_table
 
 TX_KEY = list(lg.TX_KEY)
@@ -325,11 +325,18 @@ def reviewed_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lg.reviewed_keys(read_table(spark, tables_dir, "reviewed_ids"))
 
 
-def review_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Legs needing review, minus reviewed transactions and ignorable operations."""
-    return lg.review_queue(
+def review_queue(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Legs needing review, minus reviewed transactions and ignorable operations.
+
+    The queue is written as CSV with a header to ``path`` (by default a run
+    folder in the shared folder) and read back.
+    """
+    queue = lg.review_queue(
         classified(spark, tables_dir, scope=REVIEW), read_table(spark, tables_dir, "reviewed_ids")
     )
+    target = path or f"{new_run_dir(spark, 'review_queue')}/review_queue.csv"
+    write_report_csv(queue, target)
+    return read_report_csv(spark, target, queue.schema)
 
 
 def ledger_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -352,16 +359,14 @@ def monthly_crypto_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flows.monthly_crypto_flows(all_swaps(spark, tables_dir))
 
 
-def append(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+def append(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
     """Append the reviewed ids to an empty stored table twice: every row comes back twice."""
-    store = TableStore(spark, store_root or new_run_dir(spark, "append"))
+    stored = Database(spark, database or new_database(spark, "append"))
     batch = read_table(spark, tables_dir, "reviewed_ids").select(
         F.col("user_id").cast("long"), F.col("id").cast("string")
     )
-    empty = spark.createDataFrame([], batch.schema)
-    once = store.write("reviewed_ids", _append(empty, batch))
-    twice = store.write("reviewed_ids", _append(once, batch))
-    return twice
+    stored.append("reviewed_ids", batch)
+    return stored.append("reviewed_ids", batch)
 
 
 # --- stored tables ---------------------------------------------------------------------
@@ -397,11 +402,11 @@ def run_ledger_ingest(
     ledger_raw: DataFrame,
     withdrawals_raw: DataFrame,
     reviewed_raw: DataFrame,
-    store: TableStore,
+    stored: Database,
     review_csv: str,
     run_ts=None,
 ) -> dict[str, DataFrame]:
-    """One run of the ledger job against ``store``.
+    """One run of the ledger job against the tables in ``stored``.
 
     The labelled legs are written once to a folder of this run and read
     back, since every output reads them: this cuts the lineage, so a lost
@@ -410,55 +415,51 @@ def run_ledger_ingest(
     replace all that were stored for it, unless a person has corrected it;
     earnings, deposits and withdrawals are merged by key. A rerun on the same
     input leaves every table's rows unchanged. The review queue, without the
-    transactions that the store records as reviewed, is rewritten as CSV.
+    transactions that are recorded as reviewed, is rewritten as CSV.
     """
-    staging = TableStore(spark, new_run_dir(spark, "labelled_legs"))
-    labelled = staging.write("labelled_legs", lg.classify_legs(_read_legs(ledger_raw)))
+    labelled = _written(lg.classify_legs(_read_legs(ledger_raw)), "labelled_legs")
     violations = lg.ledger_coverage(labelled)
     if not violations.isEmpty():
         raise RuntimeError(f"ledger coverage violated: {violations.limit(5).collect()}")
 
-    swaps = lg.all_swaps(labelled).drop("source")
+    swaps = lg.all_swaps(labelled).drop("source").withColumn("corrected", F.lit(False))
     earnings = _summed(lg.earn_rewards(labelled), EARNING_KEY, ["earning_amount"])
     deposits = _summed(lg.fiat_deposits(labelled), DEPOSIT_KEY, ["value_brl"])
     withdrawals = _read_withdrawals(withdrawals_raw).distinct()
-    reviewed = reviewed_raw.select(*TX_KEY)
-    if store.exists("reviewed_ids"):
-        reviewed = reviewed.unionByName(store.read("reviewed_ids").select(*TX_KEY))
+    reviewed = reviewed_raw.select(*TX_KEY).unionByName(stored.read("reviewed_ids", REVIEWED_SCHEMA))
     queue = lg.review_queue(labelled, reviewed)
 
     processed = labelled.select(*TX_KEY, "date").distinct()
-    if store.exists("swaps") and "corrected" in (stored := store.read("swaps")).columns:
-        corrected = stored.where("corrected").select(*TX_KEY).distinct()
-        swaps = swaps.join(corrected, TX_KEY, "left_anti").withColumn("corrected", F.lit(False))
+    if stored.exists("swaps"):
+        corrected = stored.read("swaps").where("corrected").select(*TX_KEY).distinct()
+        swaps = swaps.join(corrected, TX_KEY, "left_anti")
         processed = processed.join(corrected, TX_KEY, "left_anti")
-    written = {"swaps": replace_groups(store, "swaps", swaps, processed, month_partition(), run_ts)}
+    written = {"swaps": replace_groups(stored, "swaps", swaps, processed, month_partition(), run_ts)}
     for name, batch, key in (
         ("earnings", earnings, EARNING_KEY),
         ("deposits", deposits, DEPOSIT_KEY),
         ("withdrawals", withdrawals, list(withdrawals.columns)),
     ):
-        written[name] = merge_into(store, name, batch, key, run_ts=run_ts, partition=month_partition())
+        written[name] = merge_into(stored, name, batch, key, month_partition(), run_ts=run_ts)
     write_report_csv(queue, review_csv)
     written["review_queue"] = queue
     return written
 
 
-def ingest_ledger(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+def ingest_ledger(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
     """Ledger job: returns each stored output with its row count after the run.
 
-    Stored tables start empty in ``store_root`` (by default a new run folder
-    in the shared folder); the review queue is written there as CSV.
+    Tables are kept in ``database`` (by default a new one in the shared
+    folder); the review queue is written beside them as ``review_queue.csv``.
     """
-    root = store_root or new_run_dir(spark, "ingest_ledger")
-    store = TableStore(spark, root)
+    stored = Database(spark, database or new_database(spark, "ingest_ledger"))
     written = run_ledger_ingest(
         spark,
         read_table(spark, tables_dir, "ledger_legs"),
         read_table(spark, tables_dir, "withdrawals"),
         read_table(spark, tables_dir, "reviewed_ids"),
-        store,
-        f"{root}/review_queue.csv",
+        stored,
+        f"{stored.location}/review_queue.csv",
     )
     counts = [
         df.agg(F.count(F.lit(1)).cast("long").alias("rows")).select(F.lit(name).alias("output"), "rows")
@@ -517,8 +518,15 @@ def latest_corrections(manual: DataFrame) -> DataFrame:
     return latest.select(*TX_KEY, "_c.*").drop("line_no")
 
 
+def corrected_swaps(swaps: DataFrame, manual: DataFrame) -> DataFrame:
+    """Swap rows with all those of a corrected transaction replaced by its last correction (``corrected``)."""
+    fixes = latest_corrections(manual).withColumn("corrected", F.lit(True))
+    kept = swaps.join(fixes.select(*TX_KEY), TX_KEY, "left_anti").select(*swaps.columns)
+    return kept.unionByName(fixes, allowMissingColumns=True)
+
+
 def run_corrections(
-    spark: SparkSession, swaps: DataFrame, manual: DataFrame, reviewed: DataFrame, store: TableStore, run_ts=None
+    swaps: DataFrame, manual: DataFrame, reviewed: DataFrame, stored: Database, run_ts=None
 ) -> tuple[DataFrame, DataFrame]:
     """Merge corrections into the stored swaps and record their ids as reviewed.
 
@@ -526,36 +534,35 @@ def run_corrections(
     correction; others stay. Corrected ids are appended to the reviewed ids
     unless already there, so a rerun adds nothing.
     """
-    fixes = latest_corrections(manual).withColumn("corrected", F.lit(True))
-    stored = store.read("swaps", None) if store.exists("swaps") else stamp_processed_at(swaps, run_ts)
-    if "corrected" not in stored.columns:
-        stored = stored.withColumn("corrected", F.lit(False))
-    kept = stored.join(fixes.select(*TX_KEY), TX_KEY, "left_anti")
-    merged = kept.unionByName(stamp_processed_at(fixes, run_ts).select(*kept.columns))
-    store.write_partitions("swaps", merged, month_partition(), replace_all=True)
-    written = store.read("swaps")
-
-    known = store.read("reviewed_ids", REVIEWED_SCHEMA) if store.exists("reviewed_ids") else reviewed.select(
-        F.col("user_id").cast("long"), F.col("id").cast("string")
-    )
-    fresh = fixes.select(*TX_KEY).join(known, TX_KEY, "left_anti")
-    reviewed_after = store.write("reviewed_ids", _append(known, fresh))
-    return written, reviewed_after
-
-
-def apply_corrections(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+    if not stored.exists("swaps"):
+        stored.replace("swaps", stamp_processed_at(swaps.withColumn("corrected", F.lit(False)), run_ts), month_partition())
+    if not stored.exists("reviewed_ids"):
+        stored.append("reviewed_ids", reviewed.select(F.col("user_id").cast("long"), F.col("id").cast("string")))
+    fixes = _written(latest_corrections(manual).withColumn("corrected", F.lit(True)), "corrections")
+    # a correction may move a transaction to another month, so its old rows may stand anywhere
+    places = stored.read("swaps").join(fixes.select(*TX_KEY), TX_KEY, "left_semi").select(*TX_KEY, "date")
+    written = replace_groups(stored, "swaps", fixes, places.unionByName(fixes.select(*TX_KEY, "date")).distinct(), month_partition(), run_ts)
+    fresh = fixes.select(*TX_KEY).join(stored.read("reviewed_ids"), TX_KEY, "left_anti")
+    return written, stored.append("reviewed_ids", _written(fresh, "newly_reviewed"))
+
+
+def apply_corrections(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
     """The swap table after merging the hand-fixed swaps (``corrected`` marks them)."""
-    store = TableStore(spark, store_root or new_run_dir(spark, "apply_corrections"))
     written, _ = run_corrections(
-        spark,
         all_swaps(spark, tables_dir).drop("source"),
         read_manual_swaps(spark, tables_dir),
         read_table(spark, tables_dir, "reviewed_ids"),
-        store,
+        Database(spark, database or new_database(spark, "apply_corrections")),
     )
     return written.select(*[f.name for f in SWAPS_SCHEMA.fields if f.name != "_processed_at"], "corrected")
 
 
+def current_swaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What :func:`apply_corrections` stores, for reports that only read it."""
+    swaps = all_swaps(spark, tables_dir).drop("source").withColumn("corrected", F.lit(False))
+    return corrected_swaps(swaps, read_manual_swaps(spark, tables_dir))
+
+
 APPLY_CORRECTIONS_SQL = _ledger_sql(
     f""", manual AS ({READ_MANUAL_SWAPS_SQL}),
 fixes AS (

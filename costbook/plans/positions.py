@@ -18,7 +18,7 @@ from costbook.plans.sql_parts import COST_BASIS_CTES, COST_BASIS_UNSEEDED_CTES,
 from costbook.session import new_run_dir
 from costbook.sources import sheets
 from costbook.sources import store as sinks
-from costbook.sources.store import TableStore, merge_into, stamp_processed_at, upsert
+from costbook.sources.store import Database, merge_into, new_database, stamp_processed_at, upsert
 from costbook.sources.tables import read_table
 
 POSITION = ["portfolio_id", "ticker"]
@@ -48,9 +48,20 @@ SELECT portfolio_id, ticker, date, seq, quantity, price, taxes FROM trades
 """
 
 
-def read_trade_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed trades of the trade sheet with a stable same-day order (``seq``)."""
-    return clean_trades(spark, tables_dir)
+def quarantine(database: Database, rejected: DataFrame, run_ts=None, table: str = "trade_quarantine") -> None:
+    """Keep the rows that can't be read, with the reason, for someone to correct in the sheet."""
+    database.replace(table, stamp_processed_at(rejected, run_ts))
+
+
+def read_trade_sheet(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
+    """Typed trades of the trade sheet with a stable same-day order (``seq``).
+
+    Rejected rows go to the table ``trade_quarantine`` of ``database`` (by
+    default a new one in the shared folder).
+    """
+    trades, rejected = sheets.read_trade_sheet(read_table(spark, tables_dir, "trade_sheet"))
+    quarantine(Database(spark, database or new_database(spark, "read_trade_sheet")), rejected)
+    return trades
 
 
 CONFORM_TABLE_SQL = """
@@ -74,16 +85,15 @@ SELECT portfolio_id, sheet_row, reason IS NULL AS valid, reason FROM checked
 """
 
 
-def conform_table(spark: SparkSession, tables_dir: str, quarantine_root: str | None = None) -> DataFrame:
+def conform_table(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
     """Every trade-sheet row checked against the trade table's rules.
 
-    Rejected rows are written to a ``trade_quarantine`` table (under
-    ``quarantine_root``, by default a run folder in the shared folder).
+    Rejected rows are written to the table ``trade_quarantine`` of
+    ``database`` (by default a new one in the shared folder).
     """
     raw = read_table(spark, tables_dir, "trade_sheet")
     _, rejected = sheets.read_trade_sheet(raw)
-    store = TableStore(spark, quarantine_root or new_run_dir(spark, "conform_table"))
-    store.write("trade_quarantine", stamp_processed_at(rejected))
+    quarantine(Database(spark, database or new_database(spark, "conform_table")), rejected)
     return sheets.conform_trade_sheet(raw)
 
 
@@ -398,45 +408,42 @@ def merge_new_trades(
     return upsert(stored, changed, TRADE_KEY, run_ts=run_ts).select(*STORED_TRADES_SCHEMA.fieldNames())
 
 
-def run_trade_ingest(spark: SparkSession, tables_dir: str, store: TableStore, run_ts=None) -> DataFrame:
-    """One run of the trade job against ``store``; returns the stored trades after it.
+def run_trade_ingest(spark: SparkSession, tables_dir: str, database: Database, run_ts=None) -> DataFrame:
+    """One run of the trade job against the tables in ``database``; returns the stored trades after it.
 
     Only the years holding added or recomputed trades are rewritten.
     """
     trades, rejected = sheets.read_trade_sheet(read_table(spark, tables_dir, "trade_sheet"))
-    store.write("trade_quarantine", stamp_processed_at(rejected, run_ts))
-    stored = store.read("trades", STORED_TRADES_SCHEMA)
+    quarantine(database, rejected, run_ts)
+    stored = database.read("trades", STORED_TRADES_SCHEMA)
     changed = trades_to_store(trades, seeds(spark, tables_dir), stored)
-    merged = merge_into(store, "trades", changed, TRADE_KEY, run_ts=run_ts, partition=year_partition())
+    merged = merge_into(database, "trades", changed, TRADE_KEY, year_partition(), run_ts=run_ts)
     return merged.select(*STORED_TRADES_SCHEMA.fieldNames())
 
 
-def ingest_trades(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+def ingest_trades(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
     """Trade job: clean the sheet, quarantine rejects, resume cost basis, merge by key.
 
-    The stored trade table lives in ``store_root`` (by default a new run
-    folder in the shared folder). Rerunning on the same sheet changes nothing
+    The stored trade table lives in ``database`` (by default a new one in the
+    shared folder). Rerunning on the same sheet changes nothing
     but ``_processed_at``.
     """
-    store = TableStore(spark, store_root or new_run_dir(spark, "ingest_trades"))
-    return run_trade_ingest(spark, tables_dir, store).select(*SCANNED)
+    stored = Database(spark, database or new_database(spark, "ingest_trades"))
+    return run_trade_ingest(spark, tables_dir, stored).select(*SCANNED)
 
 
 INGEST_TRADES_SQL = COST_BASIS_INCREMENTAL_SQL
 
 
-def rebuild_cost_basis(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+def rebuild_cost_basis(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
     """Recompute every position over its full history and replace the stored trades.
 
-    Stored rows of trades no longer in the sheet disappear, because the new
-    version is the full recomputation rather than a merge.
+    Stored rows of trades no longer in the sheet disappear, because the
+    table becomes the full recomputation rather than a merge.
     """
-    store = TableStore(spark, store_root or new_run_dir(spark, "rebuild_cost_basis"))
+    stored = Database(spark, database or new_database(spark, "rebuild_cost_basis"))
     rebuilt = stamp_processed_at(scanned_trades(spark, tables_dir))
-    store.write_partitions(
-        "trades", rebuilt.select(*STORED_TRADES_SCHEMA.fieldNames()), year_partition(), replace_all=True
-    )
-    written = store.read("trades", STORED_TRADES_SCHEMA)
+    written = stored.replace("trades", rebuilt.select(*STORED_TRADES_SCHEMA.fieldNames()), year_partition())
     return written.select("portfolio_id", "ticker", "date", "seq", "avg_price", "current_quantity")
 
 
@@ -466,16 +473,15 @@ FROM cb c JOIN trades t ON t.portfolio_id = c.portfolio_id AND t.ticker = c.tick
 """
 
 
-def ingest_legacy_trades(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+def ingest_legacy_trades(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
     """Load the old trade sheet ahead of the current one: cost basis over the joined history.
 
     The history replaces the stored opening states, so positions start empty.
     Legacy rows that cannot be read go to ``legacy_quarantine``. Each run
     replaces the ``trade_history`` table, so no trade is stored twice.
     """
-    store = TableStore(spark, store_root or new_run_dir(spark, "ingest_legacy_trades"))
+    stored = Database(spark, database or new_database(spark, "ingest_legacy_trades"))
     legacy, rejected = sheets.split_legacy_trades(sheets.read_legacy_sheet(read_table(spark, tables_dir, "legacy_trades")))
-    store.write("legacy_quarantine", stamp_processed_at(rejected))
+    quarantine(stored, rejected, table="legacy_quarantine")
     history = cb.joined_history(legacy, clean_trades(spark, tables_dir))
-    store.write_partitions("trade_history", stamp_processed_at(history), year_partition(), replace_all=True)
-    return store.read("trade_history").select(*history.columns)
+    return stored.replace("trade_history", stamp_processed_at(history), year_partition()).select(*history.columns)

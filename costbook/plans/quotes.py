@@ -17,10 +17,9 @@ from pyspark.sql.types import DateType, DoubleType, StringType, StructField, Str
 
 from costbook.operators import flows
 from costbook.plans.sql_parts import TRADES_CTE
-from costbook.session import new_run_dir
 from costbook.sources import quotes as q
 from costbook.sources import sheets
-from costbook.sources.store import TableStore, merge_into, upsert as _upsert
+from costbook.sources.store import Database, merge_into, new_database, upsert as _upsert
 from costbook.sources.tables import read_table
 
 QUOTE_KEY = list(q.QUOTE_KEY)
@@ -219,6 +218,11 @@ def merge_quotes(stored: DataFrame, payloads: DataFrame, today=q.DEFAULT_TODAY,
     return _upsert(stored.select(*STORED_SCHEMA.fieldNames()), fresh, QUOTE_KEY, run_ts=run_ts)
 
 
+def current_quotes(spark: SparkSession, tables_dir: str, today=q.DEFAULT_TODAY) -> DataFrame:
+    """What :func:`ingest_quotes` stores, for reports that only read it."""
+    return merge_quotes(_stored(spark, tables_dir), _payloads(spark, tables_dir), today).select(*STORED_COLUMNS)
+
+
 # Stored series are partitioned by year, so a run rewrites only the years its
 # fetch windows reach.
 def year_partition() -> Column:
@@ -226,33 +230,32 @@ def year_partition() -> Column:
 
 
 def load_quotes(
-    store: TableStore, initial: DataFrame, payloads: DataFrame, today=q.DEFAULT_TODAY, run_ts=None
+    database: Database, initial: DataFrame, payloads: DataFrame, today=q.DEFAULT_TODAY, run_ts=None
 ) -> DataFrame:
-    """Merge the payloads' in-window rows into the store's ``quotes`` table; returns it after.
+    """Merge the payloads' in-window rows into the stored ``quotes`` table; returns it after.
 
     The first run starts from ``initial`` (the series stored so far) and
     writes the whole merged series; later runs compute the windows from the
     stored table and rewrite only the touched years.
     """
-    if not store.exists("quotes"):
-        store.write_partitions("quotes", merge_quotes(initial, payloads, today, run_ts), year_partition())
-        return store.read("quotes")
-    current = store.read("quotes")
+    if not database.exists("quotes"):
+        return database.replace("quotes", merge_quotes(initial, payloads, today, run_ts), year_partition())
+    current = database.read("quotes")
     windows = q.quote_fetch_windows(current, payloads, today)
     fresh = q.quotes_in_windows(q.all_quotes(payloads), windows)
-    return merge_into(store, "quotes", fresh, QUOTE_KEY, run_ts=run_ts, partition=year_partition())
+    return merge_into(database, "quotes", fresh, QUOTE_KEY, year_partition(), run_ts=run_ts)
 
 
 def ingest_quotes(
-    spark: SparkSession, tables_dir: str, store_root: str | None = None, today=q.DEFAULT_TODAY
+    spark: SparkSession, tables_dir: str, database: str | None = None, today=q.DEFAULT_TODAY
 ) -> DataFrame:
     """Quote job: the stored series after merging each series' missing dates.
 
-    The stored table starts as ``stored_quotes`` and is kept in ``store_root``
-    (by default a new run folder in the shared folder).
+    The stored table starts as ``stored_quotes`` and is kept in ``database``
+    (by default a new one in the shared folder).
     """
-    store = TableStore(spark, store_root or new_run_dir(spark, "ingest_quotes"))
-    written = load_quotes(store, _stored(spark, tables_dir), _payloads(spark, tables_dir), today)
+    stored = Database(spark, database or new_database(spark, "ingest_quotes"))
+    written = load_quotes(stored, _stored(spark, tables_dir), _payloads(spark, tables_dir), today)
     return written.select(*STORED_COLUMNS)
 
 
@@ -267,7 +270,7 @@ def wallet_series(trades: DataFrame) -> DataFrame:
 
 
 def ingest_wallet_quotes(
-    spark: SparkSession, tables_dir: str, store_root: str | None = None, today=q.DEFAULT_TODAY
+    spark: SparkSession, tables_dir: str, database: str | None = None, today=q.DEFAULT_TODAY
 ) -> DataFrame:
     """The quote job restricted to the series of held stock tickers (any portfolio)."""
     trades, _ = sheets.read_trade_sheet(read_table(spark, tables_dir, "trade_sheet"))
@@ -276,8 +279,8 @@ def ingest_wallet_quotes(
         series.select("symbol", "currency"), ["symbol", "currency"], "left_semi"
     )
     stored = _stored(spark, tables_dir).join(series.select("asset", "currency"), ["asset", "currency"], "left_semi")
-    store = TableStore(spark, store_root or new_run_dir(spark, "ingest_wallet_quotes"))
-    written = load_quotes(store, stored, payloads, today)
+    target = Database(spark, database or new_database(spark, "ingest_wallet_quotes"))
+    written = load_quotes(target, stored, payloads, today)
     return written.select(*STORED_COLUMNS)
 
 

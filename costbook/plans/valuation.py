@@ -35,13 +35,13 @@ FROM held LEFT JOIN prices USING (ticker) WHERE quantity <> 0
 
 
 def market_value(
-    spark: SparkSession, tables_dir: str, date: str = DEFAULT_DATE, currency: str = valuation.HOME_CURRENCY, store_root: str | None = None
+    spark: SparkSession, tables_dir: str, date: str = DEFAULT_DATE, currency: str = valuation.HOME_CURRENCY
 ) -> DataFrame:
     """Every position open on ``date`` at its latest stored quote, beside what it cost."""
     opening = positions.seeds(spark, tables_dir)
     trades = positions.clean_trades(spark, tables_dir).where(F.col("date") <= F.lit(date).cast("date"))
     latest = cb.latest_position(cb.cost_basis(trades, opening), opening)
-    return valuation.market_value(latest, quotes.ingest_quotes(spark, tables_dir, store_root), date, currency)
+    return valuation.market_value(latest, quotes.current_quotes(spark, tables_dir), date, currency)
 
 
 PROFIT_SUMMARY_SQL = f"""
@@ -68,14 +68,14 @@ FROM worth
 """
 
 
-def profit_summary(spark: SparkSession, tables_dir: str, date: str = DEFAULT_DATE, store_root: str | None = None) -> DataFrame:
+def profit_summary(spark: SparkSession, tables_dir: str, date: str = DEFAULT_DATE) -> DataFrame:
     """Return on each position up to ``date``: invested, proceeds, fees, income, profits and ROI."""
     by_then = F.col("date") <= F.lit(date).cast("date")
     return valuation.profit_summary(
         positions.clean_trades(spark, tables_dir).where(by_then),
         positions.seeds(spark, tables_dir),
-        dividends.ingest_dividends(spark, tables_dir, store_root).where(by_then),
-        market_value(spark, tables_dir, date, store_root=store_root),
+        dividends.current_income(spark, tables_dir).where(by_then),
+        market_value(spark, tables_dir, date),
     )
 
 
@@ -107,11 +107,11 @@ SELECT *, value / nullif(sum(value) OVER (PARTITION BY portfolio_id, year_month)
 
 
 def allocation_shares(
-    spark: SparkSession, tables_dir: str, first: str = FIRST_MONTH, last: str = LAST_MONTH, store_root: str | None = None
+    spark: SparkSession, tables_dir: str, first: str = FIRST_MONTH, last: str = LAST_MONTH
 ) -> DataFrame:
     """Each holding's share of its portfolio's market value at every month's end (months by their first day)."""
     holdings = valuation.monthly_holdings(positions.scanned_trades(spark, tables_dir), positions.seeds(spark, tables_dir), first, last)
-    return valuation.allocation_shares(holdings, quotes.ingest_quotes(spark, tables_dir, store_root), first, last)
+    return valuation.allocation_shares(holdings, quotes.current_quotes(spark, tables_dir), first, last)
 
 
 INDEX_COMPARISON_SQL = f"""{_MONTHLY_CTES},
@@ -134,11 +134,11 @@ LEFT JOIN costs c ON c.portfolio_id = b.portfolio_id AND c.month = l.month
 
 
 def index_comparison(
-    spark: SparkSession, tables_dir: str, benchmarks: tuple[tuple[str, str], ...] = BENCHMARKS, last: str = LAST_MONTH, store_root: str | None = None
+    spark: SparkSession, tables_dir: str, benchmarks: tuple[tuple[str, str], ...] = BENCHMARKS, last: str = LAST_MONTH
 ) -> DataFrame:
     """Monthly cost of each portfolio against market indices and the interbank rate, all rebased to 100."""
     holdings = valuation.monthly_holdings(positions.scanned_trades(spark, tables_dir), positions.seeds(spark, tables_dir), FIRST_MONTH, last)
-    return valuation.index_comparison(holdings, quotes.ingest_quotes(spark, tables_dir, store_root), list(benchmarks), FIRST_MONTH, last)
+    return valuation.index_comparison(holdings, quotes.current_quotes(spark, tables_dir), list(benchmarks), FIRST_MONTH, last)
 
 
 CRYPTO_PORTFOLIO_SQL = f"""
@@ -167,9 +167,9 @@ SELECT *, CASE WHEN total_value > 0 THEN total_value / sum(total_value) FILTER (
 """
 
 
-def crypto_portfolio(spark: SparkSession, tables_dir: str, date: str = DEFAULT_DATE, store_root: str | None = None) -> DataFrame:
+def crypto_portfolio(spark: SparkSession, tables_dir: str, date: str = DEFAULT_DATE) -> DataFrame:
     """Each owner's coins on ``date`` after corrections: quantity, price, value, mean purchase price and share."""
     return valuation.crypto_portfolio(
-        ledger.apply_corrections(spark, tables_dir, store_root), ledger.earn_rewards(spark, tables_dir),
-        quotes.ingest_quotes(spark, tables_dir, store_root), date,
+        ledger.current_swaps(spark, tables_dir), ledger.earn_rewards(spark, tables_dir),
+        quotes.current_quotes(spark, tables_dir), date,
     )

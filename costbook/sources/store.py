@@ -1,232 +1,117 @@
-"""Stored tables as numbered Parquet versions, and the writes into them.
+"""Stored tables in the session's catalog, and the writes into them.
 
-A table is a folder of versions ``v=000001-…``, ``v=000002-…`` ... Each write
-produces a new version from the previous one, so a merge never overwrites
-the files it is reading, and a write that dies half way (no ``_SUCCESS``
-marker) is simply not a version. The newest complete version is the table.
+Tables are Parquet tables of a catalog database, partitioned by month or year
+where a job only changes recent rows. A merge is computed into a staging table
+first and then inserted over the partitions it touches, so it never overwrites
+what it reads and leaves all other partitions alone. If a run dies half way,
+running it again gives the same tables.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from costbook.session import new_run_dir
+
 PROCESSED_AT = "_processed_at"
 PARTITION = "_part"
-REPLACES_ALL = "_REPLACES_ALL"
-SCHEMA = "_SCHEMA"
+OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
-class TableStore:
-    """Versioned Parquet tables under one root folder (any Hadoop file system).
+def new_database(spark: SparkSession, job: str) -> str:
+    """A database for one run of a job, in the shared folder."""
+    name = f"costbook_{job}_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{new_run_dir(spark, job)}'")
+    return name
 
-    Every write goes to a folder of its own, ``v=<version>-<attempt>``; a
-    version exists once one of its attempts has a ``_SUCCESS`` marker. A
-    failed attempt is simply never read, so nothing is ever deleted or
-    overwritten.
-    """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _fs_path(self, path: str):
-        jvm = self.spark._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        return hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration()), hadoop_path
-
-    def table_dir(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def _attempts(self, name: str) -> list[tuple[int, str, bool]]:
-        """``(version, folder, complete)`` of every write attempt of a table."""
-        fs, path = self._fs_path(self.table_dir(name))
-        if not fs.exists(path):
-            return []
-        found = []
-        for status in fs.listStatus(path):
-            entry = status.getPath().getName()
-            if status.isDirectory() and entry.startswith("v="):
-                folder = f"{self.table_dir(name)}/{entry}"
-                marker_fs, marker = self._fs_path(f"{folder}/_SUCCESS")
-                found.append((int(entry[2:].split("-")[0]), folder, marker_fs.exists(marker)))
-        return sorted(found)
-
-    def versions(self, name: str) -> list[int]:
-        """Complete versions of a table, oldest first."""
-        return sorted({v for v, _, complete in self._attempts(name) if complete})
-
-    def exists(self, name: str) -> bool:
-        return bool(self.versions(name))
-
-    def has_version(self, name: str, version: int) -> bool:
-        return version in self.versions(name)
-
-    def version_dir(self, name: str, version: int) -> str:
-        """The folder holding a complete version."""
-        complete = [folder for v, folder, ok in self._attempts(name) if v == version and ok]
-        if not complete:
-            raise FileNotFoundError(f"stored table {name!r} has no complete version {version}")
-        return complete[-1]
-
-    def _save_schema(self, folder: str, schema: StructType) -> None:
-        fs, path = self._fs_path(f"{folder}/{SCHEMA}")
-        out = fs.create(path, False)
-        out.write(bytearray(schema.json().encode()))
-        out.close()
-
-    def _schema(self, folder: str) -> StructType | None:
-        """The schema kept beside a version's data, which an empty version has no other trace of."""
-        fs, path = self._fs_path(f"{folder}/{SCHEMA}")
-        if not fs.exists(path):
-            return None
-        stream = fs.open(path)
-        text = self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        stream.close()
-        return StructType.fromJson(json.loads(text))
-
-    def _read_folder(self, folder: str) -> DataFrame:
-        schema = self._schema(folder)
-        return (self.spark.read if schema is None else self.spark.read.schema(schema)).parquet(folder)
-
-    def read_version(self, name: str, version: int) -> DataFrame:
-        return self._read_folder(self.version_dir(name, version))
-
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """The newest version, or an empty frame of ``schema`` if there is none."""
-        if self.is_partitioned(name):
-            return self.read_partitions(name, schema)
-        versions = self.versions(name)
-        if versions:
-            return self.read_version(name, versions[-1])
-        if schema is None:
-            raise FileNotFoundError(f"stored table {name!r} has no version under {self.root}")
-        return self.spark.createDataFrame([], schema)
-
-    def latest_before(self, name: str, version: int) -> int | None:
-        """The newest complete version older than ``version``."""
-        older = [v for v in self.versions(name) if v < version]
-        return older[-1] if older else None
-
-    def _write_attempt(self, name: str, version: int, df: DataFrame) -> DataFrame:
-        folder = f"{self.table_dir(name)}/v={version:06d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(folder)
-        self._save_schema(folder, df.schema)
-        return self._read_folder(folder)
-
-    # --- partitioned tables -------------------------------------------------------------
-    #
-    # A partitioned table keeps one version sequence per partition value: a
-    # write holds only the partitions it changes (``v=…/_part=<value>/``), and
-    # the table is, for every value, the newest complete folder holding it.
-    # Files keep all columns, so a partition folder reads on its own.
-
-    def _partition_dirs(self, name: str) -> dict[str, str]:
-        latest = {}
-        for _, folder, complete in self._attempts(name):
-            if not complete:
-                continue
-            fs, path = self._fs_path(folder)
-            marker_fs, marker = self._fs_path(f"{folder}/{REPLACES_ALL}")
-            if marker_fs.exists(marker):
-                latest = {}
-            for status in fs.listStatus(path):
-                entry = status.getPath().getName()
-                if status.isDirectory() and entry.startswith(f"{PARTITION}="):
-                    latest[entry[len(PARTITION) + 1:]] = f"{folder}/{entry}"
-        return latest
-
-    def is_partitioned(self, name: str) -> bool:
-        return bool(self._partition_dirs(name))
-
-    def read_partitions(
-        self, name: str, schema: StructType | None = None, values: list[str] | None = None
-    ) -> DataFrame:
-        """The newest folder of each partition (all, or those in ``values``) as one frame."""
-        dirs = self._partition_dirs(name)
-        chosen = [folder for value, folder in sorted(dirs.items()) if values is None or value in values]
-        if not chosen:
-            if schema is None:
-                raise FileNotFoundError(f"stored table {name!r} has no partition to read")
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` as a Parquet table in the shared folder, for results that a run reads more than once."""
+    path = f"{new_run_dir(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class Database:
+    """The stored tables of one catalog database, which is created if need be."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.name = spark, name
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name}")
+
+    @property
+    def location(self) -> str:
+        return self.spark.catalog.getDatabase(self.name).locationUri
+
+    def exists(self, table: str) -> bool:
+        return self.spark.catalog.tableExists(f"{self.name}.{table}")
+
+    def read(self, table: str, schema: StructType | None = None, partitions: Sequence[str] | None = None) -> DataFrame:
+        """A stored table, or only some of its partitions; an empty frame of ``schema`` if there is no such table."""
+        if schema is not None and not self.exists(table):
             return self.spark.createDataFrame([], schema)
-        schema = schema or self._schema(chosen[-1].rpartition("/")[0])
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        return reader.parquet(*chosen)
-
-    def write_partitions(
-        self,
-        name: str,
-        df: DataFrame,
-        partition: Column,
-        replace_all: bool = False,
-        version: int | None = None,
-        emptied: Sequence[str] = (),
-    ) -> None:
-        """Write ``df`` as new versions of the partitions it holds, keyed by ``partition`` (text).
-
-        With ``replace_all`` the write is the whole table: partitions it does
-        not hold stop being read. Its marker is created before any data, so a
-        write that dies half way is never mistaken for a partial update.
-        ``version`` fixes the version number (streams use their batch ids).
-        Partitions named in ``emptied`` that ``df`` has no rows for are empty from now on.
-        """
-        if version is None:
-            attempts = self._attempts(name)
-            version = (attempts[-1][0] + 1) if attempts else 1
-        folder = f"{self.table_dir(name)}/v={version:06d}-{uuid.uuid4().hex[:8]}"
-        mode = "errorifexists"
-        if replace_all:
-            fs, marker = self._fs_path(f"{folder}/{REPLACES_ALL}")
-            fs.create(marker, False).close()
-            mode = "append"
-        # rebalance: AQE packs small partitions into few files and splits large ones
-        rows = df.withColumn(PARTITION, partition.cast("string")).hint("rebalance", PARTITION)
-        rows.write.mode(mode).partitionBy(PARTITION).parquet(folder)
-        self._save_schema(folder, df.schema)
-        for value in emptied:
-            fs, path = self._fs_path(f"{folder}/{PARTITION}={value}")
-            fs.mkdirs(path)
-
-    def write_csv(self, name: str, df: DataFrame) -> str:
-        """Write ``df`` as CSV with a header as the next version; returns its folder."""
-        attempts = self._attempts(name)
-        version = (attempts[-1][0] + 1) if attempts else 1
-        folder = f"{self.table_dir(name)}/v={version:06d}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").option("header", True).csv(folder)
-        return folder
-
-    def read_csv(self, name: str, schema: StructType) -> DataFrame:
-        """The newest CSV version, read with its declared types."""
-        versions = self.versions(name)
-        if not versions:
-            raise FileNotFoundError(f"report {name!r} has no version under {self.root}")
-        return (
-            self.spark.read.option("header", True)
-            .option("enforceSchema", False)
-            .schema(schema)
-            .csv(self.version_dir(name, versions[-1]))
-        )
-
-    def write_version(self, name: str, version: int, df: DataFrame) -> DataFrame:
-        """Write ``df`` as a given version unless that version is already complete.
-
-        Streaming jobs tie versions to micro-batch ids, so a batch replayed
-        after a failure finds its version done, or writes a fresh attempt.
-        """
-        if self.has_version(name, version):
-            return self.read_version(name, version)
-        return self._write_attempt(name, version, df)
+        rows = self.spark.table(f"{self.name}.{table}")
+        if partitions is not None:
+            rows = rows.where(F.col(PARTITION).isin(list(partitions)))
+        return rows.drop(PARTITION)
 
-    def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``df`` as the next version and return that version as read back."""
-        attempts = self._attempts(name)
-        version = (attempts[-1][0] + 1) if attempts else 1
-        return self._write_attempt(name, version, df)
+    def replace(self, table: str, rows: DataFrame, partition: Column | None = None) -> DataFrame:
+        """Make ``rows`` the whole table; returns it as stored."""
+        return self._insert(table, rows, partition, "static")
+
+    def replace_partitions(self, table: str, rows: DataFrame, partition: Column, emptied: Sequence[str] = ()) -> DataFrame:
+        """Overwrite the partitions that ``rows`` fall in; returns the table.
+
+        Partitions named in ``emptied`` for which there are no rows lose those they had.
+        """
+        return self._insert(table, rows, partition, "dynamic", emptied)
+
+    def append(self, table: str, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to a table without partitions, as they are; returns it."""
+        rows.write.mode("append").saveAsTable(f"{self.name}.{table}")
+        return self.read(table)
+
+    def _insert(self, table: str, rows: DataFrame, partition: Column | None, mode: str, emptied: Sequence[str] = ()) -> DataFrame:
+        if partition is not None:
+            rows = rows.withColumn(PARTITION, partition.cast("string")).hint("rebalance", PARTITION)
+        if not self.exists(table):
+            writer = rows.write if partition is None else rows.write.partitionBy(PARTITION)
+            writer.saveAsTable(f"{self.name}.{table}")
+            return self.read(table)
+        with self._staged(rows) as staged, self._overwrites(mode):
+            target = self.spark.table(f"{self.name}.{table}")
+            if partition is not None:
+                staged = staged.hint("rebalance", PARTITION)
+            staged.select(*target.columns).write.insertInto(f"{self.name}.{table}", overwrite=True)
+            if emptied:
+                none = self.spark.createDataFrame([], target.drop(PARTITION).schema)
+                for value in sorted(set(emptied) - {row[0] for row in staged.select(PARTITION).distinct().collect()}):
+                    self.spark.sql(f"INSERT OVERWRITE {self.name}.{table} PARTITION ({PARTITION} = '{value}') SELECT * FROM {{none}}", none=none)
+        return self.read(table)
+
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[DataFrame]:
+        name = f"{self.name}.staged_{uuid.uuid4().hex[:12]}"
+        rows.write.saveAsTable(name)
+        try:
+            yield self.spark.table(name)
+        finally:
+            self.spark.sql(f"DROP TABLE {name}")
+
+    @contextmanager
+    def _overwrites(self, mode: str) -> Iterator[None]:
+        before = self.spark.conf.get(OVERWRITE_MODE)
+        self.spark.conf.set(OVERWRITE_MODE, mode)
+        try:
+            yield
+        finally:
+            self.spark.conf.set(OVERWRITE_MODE, before)
 
 
 def stamp_processed_at(df: DataFrame, run_ts: str | Column | None = None) -> DataFrame:
@@ -309,45 +194,36 @@ def upsert(
 
 
 def merge_into(
-    store: TableStore,
-    name: str,
+    database: Database,
+    table: str,
     batch: DataFrame,
     keys: list[str],
+    partition: Column,
     order_by: list[str] | None = None,
     run_ts: str | Column | None = None,
-    partition: Column | None = None,
-    version: int | None = None,
 ) -> DataFrame:
-    """Upsert ``batch`` into the stored table ``name``; returns the table after the write.
+    """Upsert ``batch`` into a stored table; returns the table after the write.
 
     A table's first write is the batch itself (one row per key, stamped),
     which is what merging into an empty table gives, without the join.
-
-    With ``partition`` (a text expression over the rows that every key maps
-    to one value of, such as the month of a transaction's date) only the
-    partitions the batch touches are read, merged and written; the others
-    keep their folders. The touched values are collected to the driver: they
-    are partition values, a handful per run, not rows. ``version`` fixes the
-    version number of a partitioned write (streams use their batch ids).
+    ``partition`` is a text expression that every key maps to one value of,
+    such as the month of a transaction's date. Only the partitions the batch
+    touches are read, merged and written. The touched values are collected to
+    the driver: they are partition values, a handful per run, not rows.
     """
-    if partition is None:
-        if store.exists(name):
-            merged = upsert(store.read(name), batch, keys, order_by, run_ts)
-        else:
-            merged = stamp_processed_at(last_per_key(batch, keys, order_by) if order_by else batch, run_ts)
-        return store.write(name, merged)
-    if store.exists(name):
-        touched = [r[0] for r in batch.select(partition.cast("string").alias("_p")).distinct().collect()]
-        current = store.read_partitions(name, schema=store.read(name).schema, values=touched)
-        merged = upsert(current, batch, keys, order_by, run_ts)
-    else:
-        merged = stamp_processed_at(last_per_key(batch, keys, order_by) if order_by else batch, run_ts)
-    store.write_partitions(name, merged, partition, version=version)
-    return store.read(name)
+    if not database.exists(table):
+        first = stamp_processed_at(last_per_key(batch, keys, order_by) if order_by else batch, run_ts)
+        return database.replace_partitions(table, first, partition)
+    current = database.read(table, partitions=_values(batch, partition))
+    return database.replace_partitions(table, upsert(current, batch, keys, order_by, run_ts), partition)
+
+
+def _values(rows: DataFrame, partition: Column) -> list[str]:
+    return [row[0] for row in rows.select(partition.cast("string")).distinct().collect()]
 
 
 def replace_groups(
-    store: TableStore, name: str, batch: DataFrame, groups: DataFrame, partition: Column, run_ts: str | Column | None = None
+    database: Database, table: str, batch: DataFrame, groups: DataFrame, partition: Column, run_ts: str | Column | None = None
 ) -> DataFrame:
     """Replace all stored rows of ``groups`` (distinct keys and their ``date``) by the rows of ``batch``.
 
@@ -355,39 +231,20 @@ def replace_groups(
     is an expression over ``date``; only the partitions of the groups are read
     and written. Returns the table after the write.
     """
-    keys = [c for c in groups.columns if c != "date"]
     fresh = stamp_processed_at(batch, run_ts)
-    touched: list[str] = []
-    if store.exists(name):
-        touched = [r[0] for r in groups.select(partition.cast("string").alias("_p")).distinct().collect()]
-        current = store.read_partitions(name, schema=store.read(name).schema, values=touched)
-        fresh = current.join(groups.select(*keys), keys, "left_anti").unionByName(fresh, allowMissingColumns=True)
-    store.write_partitions(name, fresh, partition, emptied=touched)
-    return store.read(name)
-
-
-def append(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """Rows of ``target`` followed by those of ``batch``, aligned by name; no dedup."""
-    return target.unionByName(batch, allowMissingColumns=True)
-
-
-def _split(path: str) -> tuple[str, str]:
-    parent, _, name = path.rstrip("/").rpartition("/")
-    return parent or ".", name
-
+    if not database.exists(table):
+        return database.replace_partitions(table, fresh, partition)
+    keys = [c for c in groups.columns if c != "date"]
+    touched = _values(groups, partition)
+    kept = database.read(table, partitions=touched).join(groups.select(*keys), keys, "left_anti")
+    return database.replace_partitions(table, kept.unionByName(fresh), partition, emptied=touched)
 
-def write_report_csv(df: DataFrame, path: str) -> str:
-    """Write a report as CSV with a header, as the newest version under ``path``.
 
-    Each run adds a version folder (``path/v=…``) and the newest complete one
-    is the report, so a rerun replaces the report without deleting what an
-    earlier run wrote. Returns the folder holding this run's files.
-    """
-    parent, name = _split(path)
-    return TableStore(df.sparkSession, parent).write_csv(name, df)
+def write_report_csv(df: DataFrame, path: str) -> None:
+    """Write a report as CSV with a header. A rerun replaces the report at ``path``."""
+    df.write.mode("overwrite").option("header", True).csv(path)
 
 
 def read_report_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read back the newest report written by :func:`write_report_csv` with its declared types."""
-    parent, name = _split(path)
-    return TableStore(spark, parent).read_csv(name, schema)
+    """Read back a report written by :func:`write_report_csv` with its declared types."""
+    return spark.read.option("header", True).option("enforceSchema", False).schema(schema).csv(path)

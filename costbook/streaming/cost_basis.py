@@ -2,10 +2,9 @@
 
 Each micro-batch of trade rows is cleaned, merged into the stored trade
 table (resume from the stored state, or recompute a position that receives
-a back-dated trade), rewriting only the years it touches as the version
-numbered after the batch id. The final table equals
-the cost-basis scan over everything that arrived, whatever the batch
-boundaries.
+a back-dated trade), rewriting only the years it touches. A batch that is
+replayed after a failure changes nothing more. The final table equals the
+cost-basis scan over everything that arrived, whatever the batch boundaries.
 """
 
 from __future__ import annotations
@@ -14,24 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from costbook.plans import positions
-from costbook.session import new_run_dir
 from costbook.sources import sheets
-from costbook.sources.store import TableStore, merge_into
+from costbook.sources.store import Database, merge_into, new_database
 
 TRADES = "trades"
 
 
-def _merge_batch(spark: SparkSession, store: TableStore, opening: DataFrame):
+def _merge_batch(database: Database, opening: DataFrame):
     def merge(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if store.has_version(TRADES, version):
-            return
-        stored = store.read(TRADES, positions.STORED_TRADES_SCHEMA)
+        stored = database.read(TRADES, positions.STORED_TRADES_SCHEMA)
         trades, _ = sheets.read_trade_sheet(batch)
         changed = positions.trades_to_store(trades, opening, stored)
-        merge_into(
-            store, TRADES, changed, positions.TRADE_KEY, partition=positions.year_partition(), version=version
-        )
+        merge_into(database, TRADES, changed, positions.TRADE_KEY, positions.year_partition())
 
     return merge
 
@@ -40,7 +33,7 @@ def start_cost_basis_stream(
     spark: SparkSession,
     source_dir: str,
     opening: DataFrame,
-    store_root: str,
+    database: str,
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
@@ -49,33 +42,33 @@ def start_cost_basis_stream(
 
     ``opening`` holds the positions' stored opening states (see
     :func:`costbook.operators.cost_basis.seed_frame`). The checkpoint lives
-    under ``store_root``, beside the stored trade table.
+    in the folder of ``database``, beside the stored trade table.
     """
     schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source_dir)
-    store = TableStore(spark, store_root)
+    tables = Database(spark, database)
     writer = (
-        stream.writeStream.foreachBatch(_merge_batch(spark, store, opening))
-        .option("checkpointLocation", f"{store_root}/_checkpoint")
+        stream.writeStream.foreachBatch(_merge_batch(tables, opening))
+        .option("checkpointLocation", f"{tables.location}/_checkpoint")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def stored_trades(spark: SparkSession, store_root: str) -> DataFrame:
-    return TableStore(spark, store_root).read(TRADES, positions.STORED_TRADES_SCHEMA)
+def stored_trades(spark: SparkSession, database: str) -> DataFrame:
+    return Database(spark, database).read(TRADES, positions.STORED_TRADES_SCHEMA)
 
 
-def streaming_cost_basis(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+def streaming_cost_basis(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
     """Read the trade sheet as a stream and return the stored trades once it is drained."""
-    root = store_root or new_run_dir(spark, "streaming_cost_basis")
+    database = database or new_database(spark, "streaming_cost_basis")
     query = start_cost_basis_stream(
-        spark, f"{tables_dir}/trade_sheet.parquet*", positions.seeds(spark, tables_dir), root
+        spark, f"{tables_dir}/trade_sheet.parquet*", positions.seeds(spark, tables_dir), database
     )
     query.awaitTermination()
-    return stored_trades(spark, root).select(
+    return stored_trades(spark, database).select(
         "portfolio_id", "ticker", "date", "seq", "avg_price", "current_quantity"
     )

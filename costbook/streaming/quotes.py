@@ -17,9 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from costbook.session import new_run_dir
 from costbook.sources import quotes as q
-from costbook.sources.store import TableStore, upsert
+from costbook.sources.store import Database, new_database, upsert
 from costbook.sources.tables import read_table
 
 STORED = "stored"
@@ -46,19 +45,14 @@ def _year() -> Column:
     return F.coalesce(F.date_format("date", "yyyy"), F.lit("undated"))
 
 
-def _merge_batch(store: TableStore):
+def _merge_batch(database: Database):
     def merge(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if store.has_version(FETCHED, version):
-            return
         series = known_series(batch)
-        if store.exists(SERIES):
-            series = known_series(store.read(SERIES).unionByName(series))
-        store.write_version(SERIES, version, series)
+        database.replace(SERIES, known_series(database.read(SERIES, series.schema).unionByName(series)))
         fresh = newest_values(q.all_elements(batch))
         touched = [r[0] for r in fresh.select(_year().alias("_y")).distinct().collect()]
-        current = store.read_partitions(FETCHED, schema=fresh.schema, values=touched)
-        store.write_partitions(FETCHED, newest_values(current.unionByName(fresh)), _year(), version=version)
+        current = database.read(FETCHED, fresh.schema, touched) if database.exists(FETCHED) else fresh.limit(0)
+        database.replace_partitions(FETCHED, newest_values(current.unionByName(fresh)), _year())
 
     return merge
 
@@ -67,42 +61,43 @@ def start_quote_stream(
     spark: SparkSession,
     source_dir: str,
     stored: DataFrame,
-    store_root: str,
+    database: str,
     file_glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the stream over landed payload files; the first run keeps ``stored`` as the series to extend."""
-    store = TableStore(spark, store_root)
-    store.write_version(STORED, 1, stored.select(*KEY, "value"))
+    tables = Database(spark, database)
+    if not tables.exists(STORED):
+        tables.replace(STORED, stored.select(*KEY, "value"))
     schema = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return (
         reader.parquet(source_dir)
-        .writeStream.foreachBatch(_merge_batch(store))
-        .option("checkpointLocation", f"{store_root}/_checkpoint")
+        .writeStream.foreachBatch(_merge_batch(tables))
+        .option("checkpointLocation", f"{tables.location}/_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
 
 
-def stored_quotes(spark: SparkSession, store_root: str, today: dt.date | str = q.DEFAULT_TODAY) -> DataFrame:
+def stored_quotes(spark: SparkSession, database: str, today: dt.date | str = q.DEFAULT_TODAY) -> DataFrame:
     """The stored series with the values that responses have for their fetch windows."""
-    store = TableStore(spark, store_root)
-    stored = store.read(STORED)
-    if not store.exists(FETCHED):
+    tables = Database(spark, database)
+    stored = tables.read(STORED)
+    if not tables.exists(FETCHED):
         return stored
-    windows = q.quote_fetch_windows(stored, store.read(SERIES), today)
-    fresh = q.quotes_in_windows(store.read(FETCHED).select(*KEY, "value"), windows)
+    windows = q.quote_fetch_windows(stored, tables.read(SERIES), today)
+    fresh = q.quotes_in_windows(tables.read(FETCHED).select(*KEY, "value"), windows)
     return upsert(stored, fresh, KEY, stamp=False)
 
 
-def streaming_quote_load(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
+def streaming_quote_load(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
     """Read the landed payloads as a stream; return the stored series once drained."""
-    root = store_root or new_run_dir(spark, "streaming_quote_load")
+    database = database or new_database(spark, "streaming_quote_load")
     query = start_quote_stream(
-        spark, f"{tables_dir}/quote_payloads.parquet*", read_table(spark, tables_dir, "stored_quotes"), root
+        spark, f"{tables_dir}/quote_payloads.parquet*", read_table(spark, tables_dir, "stored_quotes"), database
     )
     query.awaitTermination()
-    return stored_quotes(spark, root)
+    return stored_quotes(spark, database)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import SparkSession
@@ -62,6 +63,12 @@ def tables_odd() -> str:
     pytest.skip("no table folder with odd rows")
 
 
+@pytest.fixture()
+def database() -> str:
+    """Name of a catalog database that doesn't exist yet."""
+    return f"test_{uuid.uuid4().hex[:12]}"
+
+
 @pytest.fixture()
 def scratch_dir() -> str:
     return tempfile.mkdtemp(prefix="costbook-run-")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from costbook.operators import cost_basis as cb
 from costbook.plans import dividends, ledger, positions, quotes
 from costbook.sources import sheets
-from costbook.sources.store import TableStore
+from costbook.sources.store import Database
 from costbook.streaming import cost_basis as stream_cb
 from costbook.streaming import quotes as stream_quotes
 
@@ -31,8 +31,8 @@ def assert_same_states(a, b):
         assert math.isclose(x[4], y[4], rel_tol=1e-9, abs_tol=1e-9), (x, y)
 
 
-def test_trade_job_rerun_changes_nothing(spark, tables_mid, scratch_dir):
-    store = TableStore(spark, scratch_dir)
+def test_trade_job_rerun_changes_nothing(spark, tables_mid, database):
+    store = Database(spark, database)
     first = state_rows(positions.run_trade_ingest(spark, tables_mid, store))
     second = state_rows(positions.run_trade_ingest(spark, tables_mid, store))
     assert first == second
@@ -57,22 +57,22 @@ def test_back_dated_trade_recomputes_its_position(spark, tables_mid):
     assert_same_states(state_rows(merged), state_rows(cb.cost_basis(clean, opening)))
 
 
-def test_ledger_job_rerun_keeps_counts(spark, tables_mid, scratch_dir):
-    first = {r.output: r.rows for r in ledger.ingest_ledger(spark, tables_mid, scratch_dir).collect()}
-    again = {r.output: r.rows for r in ledger.ingest_ledger(spark, tables_mid, scratch_dir).collect()}
+def test_ledger_job_rerun_keeps_counts(spark, tables_mid, database):
+    first = {r.output: r.rows for r in ledger.ingest_ledger(spark, tables_mid, database).collect()}
+    again = {r.output: r.rows for r in ledger.ingest_ledger(spark, tables_mid, database).collect()}
     assert first == again
     assert first["swaps"] == ledger.all_swaps(spark, tables_mid).count()
-    assert os.path.isdir(f"{scratch_dir}/review_queue.csv")
+    assert spark.read.option("header", True).csv(f"{Database(spark, database).location}/review_queue.csv").count() == first["review_queue"]
 
 
-def test_corrections_replace_swaps_and_are_idempotent(spark, tables_mid, scratch_dir):
-    once = ledger.apply_corrections(spark, tables_mid, scratch_dir)
+def test_corrections_replace_swaps_and_are_idempotent(spark, tables_mid, database):
+    once = ledger.apply_corrections(spark, tables_mid, database)
     n_once, corrected = once.count(), once.where("corrected").count()
-    twice = ledger.apply_corrections(spark, tables_mid, scratch_dir)
+    twice = ledger.apply_corrections(spark, tables_mid, database)
     assert twice.count() == n_once and twice.where("corrected").count() == corrected
     manual_keys = ledger.read_manual_swaps(spark, tables_mid).select("user_id", "id").distinct().count()
     assert corrected == manual_keys
-    reviewed = TableStore(spark, scratch_dir).read("reviewed_ids")
+    reviewed = Database(spark, database).read("reviewed_ids")
     assert reviewed.join(once.where("corrected"), ["user_id", "id"], "left_semi").select("user_id", "id").distinct().count() == corrected
 
 
@@ -84,15 +84,15 @@ def test_quote_job_empty_payloads_change_nothing(spark, tables_mid):
     assert sorted(merged.select(*cols).collect()) == sorted(stored.select(*cols).collect())
 
 
-def test_quote_job_rerun_changes_only_stamp(spark, tables_mid, scratch_dir):
-    a = sorted(quotes.ingest_quotes(spark, tables_mid, scratch_dir).collect())
-    b = sorted(quotes.ingest_quotes(spark, tables_mid, scratch_dir).collect())
+def test_quote_job_rerun_changes_only_stamp(spark, tables_mid, database):
+    a = sorted(quotes.ingest_quotes(spark, tables_mid, database).collect())
+    b = sorted(quotes.ingest_quotes(spark, tables_mid, database).collect())
     assert a == b
 
 
-def test_dividend_job_rerun(spark, tables_mid, scratch_dir):
-    a = sorted(dividends.ingest_dividends(spark, tables_mid, scratch_dir).collect())
-    b = sorted(dividends.ingest_dividends(spark, tables_mid, scratch_dir).collect())
+def test_dividend_job_rerun(spark, tables_mid, database):
+    a = sorted(dividends.ingest_dividends(spark, tables_mid, database).collect())
+    b = sorted(dividends.ingest_dividends(spark, tables_mid, database).collect())
     assert a == b
 
 
@@ -110,23 +110,22 @@ def _land(schema, pieces, folder, start):
                        os.path.join(folder, f"part-{i:03d}.parquet"))
 
 
-def test_trade_stream_restarts_and_equals_batch(spark, tables_mid, scratch_dir):
+def test_trade_stream_restarts_and_equals_batch(spark, tables_mid, scratch_dir, database):
     source = os.path.join(scratch_dir, "landing")
     os.makedirs(source)
     # newest years land first, so later files carry back-dated trades
     schema, pieces = _pieces_by_year(f"{tables_mid}/trade_sheet.parquet")
     opening = positions.seeds(spark, tables_mid)
-    root = os.path.join(scratch_dir, "store")
     _land(schema, pieces[:2], source, 0)
-    stream_cb.start_cost_basis_stream(spark, source, opening, root, max_files_per_trigger=1).awaitTermination()
+    stream_cb.start_cost_basis_stream(spark, source, opening, database, max_files_per_trigger=1).awaitTermination()
     _land(schema, pieces[2:], source, 2)
-    stream_cb.start_cost_basis_stream(spark, source, opening, root, max_files_per_trigger=1).awaitTermination()
-    got = state_rows(stream_cb.stored_trades(spark, root))
+    stream_cb.start_cost_basis_stream(spark, source, opening, database, max_files_per_trigger=1).awaitTermination()
+    got = state_rows(stream_cb.stored_trades(spark, database))
     trades, _ = sheets.read_trade_sheet(spark.read.parquet(source))
     assert_same_states(got, state_rows(cb.cost_basis(trades, opening)))
 
 
-def test_quote_stream_equals_batch_job(spark, tables_mid, scratch_dir):
+def test_quote_stream_equals_batch_job(spark, tables_mid, scratch_dir, database):
     source = os.path.join(scratch_dir, "landing")
     os.makedirs(source)
     table = pq.read_table(f"{tables_mid}/quote_payloads.parquet")
@@ -136,15 +135,14 @@ def test_quote_stream_equals_batch_job(spark, tables_mid, scratch_dir):
         pq.write_table(pa.Table.from_pandas(part, schema=table.schema, preserve_index=False),
                        os.path.join(source, f"part-{i:04d}.parquet"))
     stored = spark.read.parquet(f"{tables_mid}/stored_quotes.parquet")
-    root = os.path.join(scratch_dir, "store")
-    stream_quotes.start_quote_stream(spark, source, stored, root, max_files_per_trigger=2).awaitTermination()
-    got = sorted(stream_quotes.stored_quotes(spark, root).collect())
+    stream_quotes.start_quote_stream(spark, source, stored, database, max_files_per_trigger=2).awaitTermination()
+    got = sorted(stream_quotes.stored_quotes(spark, database).collect())
     expected = sorted(quotes.merge_quotes(stored, spark.read.parquet(source)).select(
         "date", "asset", "currency", "value").collect())
     assert got == expected
 
 
-def test_quote_stream_takes_a_start_date_from_any_response(spark, scratch_dir):
+def test_quote_stream_takes_a_start_date_from_any_response(spark, scratch_dir, database):
     # invented responses: only one of two names the start of the series, and the older one arrives last
     source = os.path.join(scratch_dir, "landing")
     columns = "fetch_id long, provider string, symbol string, asset string, currency string, start_date date, fetched_at timestamp, payload string"
@@ -155,22 +153,21 @@ def test_quote_stream_takes_a_start_date_from_any_response(spark, scratch_dir):
     stored = spark.createDataFrame([(dt.date(2024, 2, 1), "AAA", "XXX", 1.0)], "date date, asset string, currency string, value double")
     for response in responses:
         spark.createDataFrame([response], columns).coalesce(1).write.mode("append").parquet(source)
-        root = os.path.join(scratch_dir, "store")
-        stream_quotes.start_quote_stream(spark, source, stored, root).awaitTermination()
+        stream_quotes.start_quote_stream(spark, source, stored, database).awaitTermination()
     expected = quotes.merge_quotes(stored, spark.read.parquet(source)).select("date", "asset", "currency", "value")
-    got = sorted(stream_quotes.stored_quotes(spark, root).collect())
+    got = sorted(stream_quotes.stored_quotes(spark, database).collect())
     assert got == sorted(expected.collect()) and [r.value for r in got] == [2.0, 3.0, 1.0]
 
 
-def test_rebuild_replaces_the_whole_trade_table(spark, tables_mid, scratch_dir):
-    store = TableStore(spark, scratch_dir)
+def test_rebuild_replaces_the_whole_trade_table(spark, tables_mid, database):
+    store = Database(spark, database)
     positions.run_trade_ingest(spark, tables_mid, store)
     stale = spark.createDataFrame(
         [(1, "GONE", dt.date(1999, 1, 4), 1, 1.0, 1.0, 0.0, 1.0, 1.0, None)], positions.STORED_TRADES_SCHEMA
     )
-    store.write_partitions("trades", stale, positions.year_partition())
+    store.replace_partitions("trades", stale, positions.year_partition())
     assert store.read("trades").where("ticker = 'GONE'").count() == 1
-    rebuilt = positions.rebuild_cost_basis(spark, tables_mid, scratch_dir)
+    rebuilt = positions.rebuild_cost_basis(spark, tables_mid, database)
     assert rebuilt.where("ticker = 'GONE'").count() == 0
     assert_same_states(state_rows(rebuilt), state_rows(positions.scanned_trades(spark, tables_mid)))
     assert state_rows(positions.run_trade_ingest(spark, tables_mid, store)) == state_rows(rebuilt)

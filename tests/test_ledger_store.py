@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from costbook.operators import ledger as lg
 from costbook.operators.valuation import market_value
 from costbook.plans import dividends, ledger, positions
-from costbook.sources.store import TableStore
+from costbook.sources.store import Database
 
 LEGS = "user_id long, utc_time string, account string, operation string, coin string, change double, remark string"
 WITHDRAWALS = "user_id long, date_utc string, coin string, amount double, fee double, address string, network string, txid string, status string"
@@ -17,11 +17,11 @@ def _run(spark, store, legs, withdrawals=()):
     raw = spark.createDataFrame([(1, second, "Spot", op, coin, change, None) for second, op, coin, change in legs], LEGS)
     out = spark.createDataFrame([(1, "24-03-02 00:00:00", "BTC", 1.0, 0.1, "addr", "net", txid, status) for txid, status in withdrawals], WITHDRAWALS)
     reviewed = spark.createDataFrame([], ledger.REVIEWED_SCHEMA)
-    return ledger.run_ledger_ingest(spark, raw, out, reviewed, store, f"{store.root}/queue.csv")
+    return ledger.run_ledger_ingest(spark, raw, out, reviewed, store, f"{store.location}/queue.csv")
 
 
-def test_later_exports_replace_a_transaction(spark, scratch_dir):
-    store = TableStore(spark, scratch_dir)
+def test_later_exports_replace_a_transaction(spark, database):
+    store = Database(spark, database)
     swap = [(SECOND, lg.BUY, "ETH", 1.0), (SECOND, lg.SPEND, "BRL", -5.0)]
     assert _run(spark, store, swap, [(None, "Pending")])["swaps"].count() == 1
     after = _run(spark, store, [*swap, (SECOND, lg.FEE, "BNB", -0.1)], [("t1", "Completed")])
@@ -31,15 +31,15 @@ def test_later_exports_replace_a_transaction(spark, scratch_dir):
     assert after["swaps"].count() == 0 and after["review_queue"].count() == 3
 
 
-def test_corrections_survive_the_next_run(spark, scratch_dir):
-    store = TableStore(spark, scratch_dir)
+def test_corrections_survive_the_next_run(spark, database):
+    store = Database(spark, database)
     legs = [(SECOND, lg.BUY, "ETH", 1.0), ("2024-04-01 10:00:00", lg.BUY, "ETH", 1.0), ("2024-04-01 10:00:00", lg.SPEND, "BRL", -5.0)]
     first = _run(spark, store, legs)
     assert first["review_queue"].count() == 1
     fix = first["swaps"].drop("_processed_at").limit(1).withColumns(
         {"id": F.lit(SECOND), "date": F.lit("2024-03-01").cast("date"), "received_amount": F.lit(9.0), "line_no": F.lit(1).cast("long")}
     )
-    ledger.run_corrections(spark, first["swaps"], fix, spark.createDataFrame([], ledger.REVIEWED_SCHEMA), store)
+    ledger.run_corrections(first["swaps"], fix, spark.createDataFrame([], ledger.REVIEWED_SCHEMA), store)
     again = _run(spark, store, legs)
     assert {r.id: r.received_amount for r in again["swaps"].collect()} == {SECOND: 9.0, "2024-04-01 10:00:00": 1.0}
     assert again["review_queue"].count() == 0

@@ -1,13 +1,14 @@
-"""Keyed upserts, appends, versioned tables and CSV round trips."""
+"""Keyed upserts, appends, stored tables and CSV round trips."""
 
 from __future__ import annotations
 
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from costbook.sources.store import TableStore, append, read_report_csv, stamp_processed_at, upsert, write_report_csv
+from costbook.sources.store import Database, merge_into, read_report_csv, replace_groups, stamp_processed_at, upsert, write_report_csv
 
 TARGET = "k long, a string, b double"
 
@@ -52,20 +53,20 @@ def test_stamp_marks_only_merged_rows(spark):
     assert merged[1] == old and merged[2] == dt.datetime(2025, 1, 1)
 
 
-def test_append_keeps_repeats(spark):
+def test_append_keeps_repeats(spark, database):
+    stored = Database(spark, database)
     batch = spark.createDataFrame([(1, "a")], "k long, a string")
-    empty = spark.createDataFrame([], batch.schema)
-    assert append(append(empty, batch), batch).count() == 2
+    stored.append("t", batch)
+    assert stored.append("t", batch).count() == 2
 
 
-def test_versions_never_overwrite_what_is_read(spark, scratch_dir):
-    store = TableStore(spark, scratch_dir)
-    assert store.versions("t") == []
-    first = store.write("t", spark.createDataFrame([(1, "a", 1.0)], TARGET))
-    second = store.write("t", upsert(first, spark.createDataFrame([(2, "b", 2.0)], TARGET), ["k"], stamp=False))
-    assert store.versions("t") == [1, 2]
-    assert rows(store.read("t")) == rows(second) == [(1, "a", 1.0), (2, "b", 2.0)]
-    assert rows(store.read_version("t", 1)) == [(1, "a", 1.0)]
+def test_a_table_can_be_replaced_by_what_it_holds(spark, database):
+    stored = Database(spark, database)
+    assert not stored.exists("t") and stored.read("t", StructType([StructField("k", LongType())])).count() == 0
+    first = stored.replace("t", spark.createDataFrame([(1, "a", 1.0)], TARGET))
+    merged = upsert(first, spark.createDataFrame([(2, "b", 2.0)], TARGET), ["k"], stamp=False)
+    assert rows(stored.replace("t", merged)) == [(1, "a", 1.0), (2, "b", 2.0)]
+    assert [table.name for table in spark.catalog.listTables(database)] == ["t"]  # nothing is left of the staging table
 
 
 def test_csv_report_round_trip_and_rerun(spark, scratch_dir):
@@ -74,47 +75,41 @@ def test_csv_report_round_trip_and_rerun(spark, scratch_dir):
     )
     path = f"{scratch_dir}/report.csv"
     df = spark.createDataFrame([(1, "x, with comma", 0.1 + 0.2), (2, None, -1e-12)], schema)
-    first = write_report_csv(df.limit(1), path)
-    second = write_report_csv(df, path)
-    back = read_report_csv(spark, path, schema)
-    assert rows(back) == rows(df)
-    assert os.path.isdir(first) and os.path.isdir(second) and first != second
-
-
-def test_a_half_written_version_is_ignored_and_kept(spark, scratch_dir):
-    store = TableStore(spark, scratch_dir)
-    store.write("t", spark.createDataFrame([(1, "a", 1.0)], TARGET))
-    broken = os.path.join(scratch_dir, "t", "v=000002-broken")
-    os.makedirs(broken)
-    with open(os.path.join(broken, "part-0.parquet"), "wb") as fh:
-        fh.write(b"not parquet")
-    assert store.versions("t") == [1]
-    assert rows(store.read("t")) == [(1, "a", 1.0)]
-    store.write("t", spark.createDataFrame([(2, "b", 2.0)], TARGET))
-    assert store.versions("t") == [1, 3]
-    assert os.path.isdir(broken)
-    assert rows(store.write_version("t", 3, spark.createDataFrame([], TARGET))) == [(2, "b", 2.0)]
-
-
-def test_partitioned_merge_rewrites_only_touched_partitions(spark, scratch_dir):
-    from pyspark.sql import functions as F
-
-    from costbook.sources.store import merge_into
-
-    store = TableStore(spark, scratch_dir)
+    write_report_csv(df, path)
+    write_report_csv(df, path)
+    assert rows(read_report_csv(spark, path, schema)) == rows(df)
+    assert spark.read.option("header", True).csv(path).count() == 2
+
+
+def _files(stored, table, value):
+    folder = f"{stored.location}/{table}/_part={value}".removeprefix("file:")
+    return sorted(os.listdir(folder)) if os.path.isdir(folder) else []
+
+
+def test_partitioned_merge_rewrites_only_touched_partitions(spark, database):
+    stored = Database(spark, database)
     month = F.substring("a", 1, 7)
     first = spark.createDataFrame([(1, "2024-01-x", 1.0), (2, "2024-02-x", 2.0)], TARGET)
-    merge_into(store, "t", first, ["k"], partition=month, run_ts="2024-03-01 00:00:00")
-    january = store._partition_dirs("t")["2024-01"]
+    merge_into(stored, "t", first, ["k"], month, run_ts="2024-03-01 00:00:00")
+    january, february = _files(stored, "t", "2024-01"), _files(stored, "t", "2024-02")
     second = spark.createDataFrame([(2, "2024-02-x", 5.0), (3, "2024-02-y", 3.0)], TARGET)
-    after = merge_into(store, "t", second, ["k"], partition=month, run_ts="2024-04-01 00:00:00")
-    assert rows(after) == [(1, "2024-01-x", 1.0), (2, "2024-02-x", 5.0), (3, "2024-02-y", 3.0)]
-    dirs = store._partition_dirs("t")
-    assert dirs["2024-01"] == january and dirs["2024-02"] != january.replace("2024-01", "2024-02")
-    again = merge_into(store, "t", second, ["k"], partition=month)
-    assert rows(again) == rows(after)
+    after = rows(merge_into(stored, "t", second, ["k"], month, run_ts="2024-04-01 00:00:00"))
+    assert after == [(1, "2024-01-x", 1.0), (2, "2024-02-x", 5.0), (3, "2024-02-y", 3.0)]
+    assert january and _files(stored, "t", "2024-01") == january and _files(stored, "t", "2024-02") != february
+    assert rows(merge_into(stored, "t", second, ["k"], month)) == after
     fresh = spark.createDataFrame([(4, "2024-05-z", 4.0)], TARGET)
-    assert len(merge_into(store, "t", fresh, ["k"], partition=month).collect()) == 4
+    assert len(merge_into(stored, "t", fresh, ["k"], month).collect()) == 4
+
+
+def test_replaced_groups_can_empty_a_partition(spark, database):
+    stored = Database(spark, database)
+    month = F.date_format("date", "yyyy-MM")
+    old = spark.sql("SELECT * FROM VALUES (1, DATE '2024-01-05', 1.0D), (1, DATE '2024-01-06', 2.0D), (2, DATE '2024-02-01', 3.0D) AS t(k, date, b)")
+    replace_groups(stored, "t", old, old.select("k", "date"), month)
+    moved = spark.sql("SELECT 1 AS k, DATE '2024-02-09' AS date, 9.0D AS b")
+    after = replace_groups(stored, "t", moved, old.where("k = 1").select("k", "date").union(moved.select("k", "date")), month)
+    assert rows(after, ("k", "b")) == [(1, 9.0), (2, 3.0)]
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode").lower() == "static"
 
 
 def test_stamp_gives_a_whole_batch_one_timestamp(spark, tables_mid):
