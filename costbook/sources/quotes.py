@@ -9,17 +9,16 @@ was fetched for. Four layouts are understood:
 * ``history``  array of objects with ``Date`` (exchange-local) and ``Close``;
 * ``rates``    array of objects with ``DATE`` and a monthly percentage value.
 
-Parsing happens per row with ``from_json`` and ``explode``, in the JVM. A
-response that landed twice adds nothing, because rows are reduced to one per
+All layouts are parsed in one scan, in the JVM: each response's array becomes
+an array of dates and values, which are then exploded. A response that landed twice adds nothing, because rows are reduced to one per
 ``(fetch_id, date)``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
 
@@ -41,20 +40,6 @@ HISTORY_SCHEMA = ArrayType(StructType([StructField("Date", StringType()), Struct
 RATES_SCHEMA = ArrayType(StructType([StructField("DATE", StringType()), StructField(RATE_VALUE_FIELD, DoubleType())]))
 
 
-def _explode(payloads: DataFrame, provider: str, schema) -> DataFrame:
-    rows = payloads.where(F.col("provider") == provider)
-    return rows.select(
-        "fetch_id",
-        "asset",
-        "currency",
-        "fetched_at",
-        F.posexplode(F.from_json("payload", schema)).alias("pos", "item"),
-    )
-
-
-ELEMENT_COLUMNS = ("fetch_id", "asset", "currency", "fetched_at", "date", "value", "_order")
-
-
 def _one_per_day(elements: DataFrame) -> DataFrame:
     """One row per (fetch_id, date): the element that is last by ``_order``."""
     return elements.groupBy("fetch_id", "date").agg(
@@ -64,84 +49,60 @@ def _one_per_day(elements: DataFrame) -> DataFrame:
     ).select(*PARSED_COLUMNS)
 
 
-def bid_elements(payloads: DataFrame) -> DataFrame:
-    """FX bid elements with both fields; ``_order`` is the epoch second."""
-    items = _explode(payloads, "fx_bids", BIDS_SCHEMA)
-    epoch = F.col("item.timestamp").try_cast("long")
-    return items.where(F.col("item.bid").isNotNull() & epoch.isNotNull()).select(
-        "fetch_id",
-        "asset",
-        "currency",
-        "fetched_at",
-        epoch_seconds_to_date(epoch).alias("date"),
-        F.col("item.bid").try_cast("double").alias("value"),
-        epoch.alias("_order"),
-    )
+def _element(date: Column, value: Column, order: Column) -> Column:
+    return F.struct(date.alias("date"), value.alias("value"), order.cast("long").alias("_order"))
 
 
-def candle_elements(payloads: DataFrame) -> DataFrame:
-    """Daily candles; ``_order`` is the open time in ms."""
-    items = _explode(payloads, "klines", CANDLES_SCHEMA)
-    open_ms = F.get(F.col("item"), 0).try_cast("long")
-    return items.where(open_ms.isNotNull()).select(
-        "fetch_id",
-        "asset",
-        "currency",
-        "fetched_at",
-        epoch_ms_to_date(open_ms).alias("date"),
-        F.get(F.col("item"), 4).try_cast("double").alias("value"),
-        open_ms.alias("_order"),
-    )
+def _bid(item: Column, _: Column) -> Column:
+    """An FX bid, if it has both fields; the latest of a day counts."""
+    epoch = F.when(item.bid.isNotNull(), item.timestamp.try_cast("long"))
+    return _element(epoch_seconds_to_date(epoch), item.bid.try_cast("double"), epoch)
 
 
-def history_elements(payloads: DataFrame) -> DataFrame:
-    """Price-history closes on the exchange-local date; earlier elements win ties."""
-    items = _explode(payloads, "history", HISTORY_SCHEMA)
-    return items.select(
-        "fetch_id",
-        "asset",
-        "currency",
-        "fetched_at",
-        F.try_to_date(F.substring("item.Date", 1, 10), "yyyy-MM-dd").alias("date"),
-        F.col("item.Close").alias("value"),
-        (-F.col("pos")).cast("long").alias("_order"),
-    ).where(F.col("date").isNotNull())
+def _candle(item: Column, _: Column) -> Column:
+    """A daily candle's close; the latest of a day counts."""
+    opened = F.get(item, 0).try_cast("long")
+    return _element(epoch_ms_to_date(opened), F.get(item, 4).try_cast("double"), opened)
 
 
-def rate_elements(
-    payloads: DataFrame, start: dt.date | str | None = None, end: dt.date | str | None = None
-) -> DataFrame:
-    """Monthly rate values, optionally kept to ``[start, end]``."""
-    items = _explode(payloads, "rates", RATES_SCHEMA)
-    elements = items.select(
-        "fetch_id",
-        "asset",
-        "currency",
-        "fetched_at",
-        F.try_to_date(F.substring("item.DATE", 1, 10), "yyyy-MM-dd").alias("date"),
-        F.col("item").getField(RATE_VALUE_FIELD).alias("value"),
-        (-F.col("pos")).cast("long").alias("_order"),
-    ).where(F.col("date").isNotNull())
-    if start is not None:
-        elements = elements.where(F.col("date") >= F.lit(start).cast("date"))
-    if end is not None:
-        elements = elements.where(F.col("date") <= F.lit(end).cast("date"))
-    return elements
+def _close(item: Column, place: Column) -> Column:
+    """A close on the exchange-local date; the first of a day counts."""
+    return _element(F.try_to_date(F.substring(item.Date, 1, 10), "yyyy-MM-dd"), item.Close, -place)
+
+
+def _rate(item: Column, place: Column) -> Column:
+    """A monthly rate; the first of a day counts."""
+    return _element(F.try_to_date(F.substring(item.DATE, 1, 10), "yyyy-MM-dd"), item.getField(RATE_VALUE_FIELD), -place)
+
+
+LAYOUTS = {"fx_bids": (BIDS_SCHEMA, _bid), "klines": (CANDLES_SCHEMA, _candle), "history": (HISTORY_SCHEMA, _close), "rates": (RATES_SCHEMA, _rate)}
+
+
+def all_elements(payloads: DataFrame) -> DataFrame:
+    """The dated elements of all responses, whatever their provider's layout, from one scan of ``payloads``."""
+    elements = F.lit(None)
+    for provider, (schema, read) in LAYOUTS.items():
+        elements = F.when(F.col("provider") == provider, F.transform(F.from_json("payload", schema), read)).otherwise(elements)
+    return payloads.select("fetch_id", "asset", "currency", "fetched_at", F.inline(elements)).where("date is not null")
+
+
+def _of_provider(payloads: DataFrame, provider: str) -> DataFrame:
+    return all_elements(payloads.where(F.col("provider") == provider))
 
 
 def quotes_from_bids(payloads: DataFrame) -> DataFrame:
     """FX bid responses to daily values; elements lacking a field are skipped."""
-    return _one_per_day(bid_elements(payloads))
+    return _one_per_day(_of_provider(payloads, "fx_bids"))
 
 
 def quotes_from_candles(payloads: DataFrame) -> DataFrame:
     """Daily candle responses to closing values."""
-    return _one_per_day(candle_elements(payloads))
+    return _one_per_day(_of_provider(payloads, "klines"))
 
 
 def quotes_from_history(payloads: DataFrame) -> DataFrame:
     """Price-history responses to closes on the exchange-local date (no zone shift)."""
-    return _one_per_day(history_elements(payloads))
+    return _one_per_day(_of_provider(payloads, "history"))
 
 
 def quotes_from_rate_series(
@@ -150,20 +111,12 @@ def quotes_from_rate_series(
     end: dt.date | str | None = None,
 ) -> DataFrame:
     """Monthly rate responses to dated values, optionally kept to ``[start, end]``."""
-    return _one_per_day(rate_elements(payloads, start, end))
-
-
-ELEMENT_READERS = {
-    "fx_bids": bid_elements,
-    "klines": candle_elements,
-    "history": history_elements,
-    "rates": rate_elements,
-}
-
-
-def all_elements(payloads: DataFrame) -> DataFrame:
-    """Every provider's elements in one frame (one pass over the payload rows per provider)."""
-    return reduce(DataFrame.unionByName, [read(payloads) for read in ELEMENT_READERS.values()])
+    elements = _of_provider(payloads, "rates")
+    if start is not None:
+        elements = elements.where(F.col("date") >= F.lit(start).cast("date"))
+    if end is not None:
+        elements = elements.where(F.col("date") <= F.lit(end).cast("date"))
+    return _one_per_day(elements)
 
 
 def tag_quotes(payloads: DataFrame) -> DataFrame:

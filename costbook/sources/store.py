@@ -241,8 +241,8 @@ def replace_groups(
 
 
 def write_report_csv(df: DataFrame, path: str) -> None:
-    """Write a report as CSV with a header. A rerun replaces the report at ``path``."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Write a report as CSV with a header, text as it is. A rerun replaces the report at ``path``."""
+    df.write.mode("overwrite").csv(path, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def read_report_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

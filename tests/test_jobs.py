@@ -171,3 +171,15 @@ def test_rebuild_replaces_the_whole_trade_table(spark, tables_mid, database):
     assert rebuilt.where("ticker = 'GONE'").count() == 0
     assert_same_states(state_rows(rebuilt), state_rows(positions.scanned_trades(spark, tables_mid)))
     assert state_rows(positions.run_trade_ingest(spark, tables_mid, store)) == state_rows(rebuilt)
+
+
+def test_rejects_and_review_queue_are_written(spark, tables_mid, database, scratch_dir):
+    positions.read_trade_sheet(spark, tables_mid, database)
+    positions.read_trade_sheet(spark, tables_mid, database)
+    _, rejected = sheets.read_trade_sheet(spark.read.parquet(f"{tables_mid}/trade_sheet.parquet"))
+    kept = Database(spark, database).read("trade_quarantine")
+    assert kept.count() == rejected.count() > 0 and kept.where("reason is null").isEmpty()
+    for _ in range(2):
+        queue = ledger.review_queue(spark, tables_mid, f"{scratch_dir}/queue.csv")
+    lines = spark.read.option("header", True).csv(f"{scratch_dir}/queue.csv")
+    assert lines.columns == queue.columns and lines.count() == queue.count() > 0

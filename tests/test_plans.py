@@ -9,15 +9,17 @@ cost-basis scan and the jobs built on it.
 from __future__ import annotations
 
 import inspect
+import os
 
 import pytest
 
-from costbook.plans import cleaning, declaration, exchange, ledger, positions, quotes
+from costbook.plans import cleaning, declaration, dividends, exchange, ledger, positions, quotes, valuation
+from costbook.session import shared_dir
 
 # Jobs that write stored tables or files are left out: planning them runs them.
 WRITERS = {
     "conform_table", "write_report_csv", "ingest_trades", "rebuild_cost_basis", "asset_declaration",
-    "ingest_ledger", "classify_ledger", "apply_corrections", "append", "ingest_quotes", "ingest_wallet_quotes",
+    "read_trade_sheet", "review_queue", "ingest_ledger", "classify_ledger", "apply_corrections", "append", "ingest_quotes", "ingest_wallet_quotes",
 }
 # Jobs whose plans contain the cost-basis scan.
 SCANNING = {
@@ -50,6 +52,29 @@ def test_plan_shape(spark, tables_mid, name, job):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "SinglePartition" not in plan
-    python_steps = ("MapInPandas", "FlatMapGroupsInPandas")
+    python_steps = ("MapInArrow", "MapInPandas", "FlatMapGroupsInPandas")
     if name not in SCANNING:
         assert not any(step in plan for step in python_steps), name
+
+
+@pytest.mark.parametrize("job", [quotes.tag_quotes, quotes.all_quotes])
+def test_all_quote_layouts_are_parsed_in_one_scan(spark, tables_mid, job):
+    plan = job(spark, tables_mid)._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("FileScan") == 1
+
+
+REPORTS = [
+    valuation.market_value, valuation.profit_summary, valuation.allocation_shares, valuation.index_comparison, valuation.crypto_portfolio, dividends.income_report,
+]
+
+
+def _written(spark):
+    folder = f"{shared_dir(spark)}/costbook".removeprefix("file:")
+    return len(spark.catalog.listDatabases()), sorted(os.listdir(folder)) if os.path.isdir(folder) else []
+
+
+@pytest.mark.parametrize("report", REPORTS)
+def test_reports_write_nothing(spark, tables_small, report):
+    before = _written(spark)
+    assert report(spark, tables_small).count() > 0
+    assert _written(spark) == before
