@@ -79,7 +79,7 @@ def profit_summary(spark: SparkSession, tables_dir: str, date: str = DEFAULT_DAT
     )
 
 
-_MONTHLY_CTES = f"""
+MONTHLY_CTES = f"""
 WITH RECURSIVE {COST_BASIS_CTES},
 quotes AS (SELECT * FROM ({quotes.INGEST_QUOTES_SQL}) WHERE value IS NOT NULL),
 months AS (SELECT CAST(m AS DATE) AS month, last_day(m) AS month_end FROM range(DATE '{FIRST_MONTH}', DATE '{LAST_MONTH}' + 1, INTERVAL 1 MONTH) r(m)),
@@ -97,7 +97,7 @@ levels AS (
     SELECT asset, currency, month, arg_max(value, date) AS value FROM quotes JOIN months ON date <= month_end GROUP BY ALL
 )"""
 
-ALLOCATION_SHARES_SQL = f"""{_MONTHLY_CTES},
+ALLOCATION_SHARES_SQL = f"""{MONTHLY_CTES},
 valued AS (
     SELECT h.portfolio_id, h.month AS year_month, h.ticker, l.value * h.quantity AS value
     FROM held h LEFT JOIN levels l ON l.asset = h.ticker AND l.currency = 'BRL' AND l.month = h.month
@@ -114,7 +114,7 @@ def allocation_shares(
     return valuation.allocation_shares(holdings, quotes.current_quotes(spark, tables_dir), first, last)
 
 
-INDEX_COMPARISON_SQL = f"""{_MONTHLY_CTES},
+INDEX_COMPARISON_SQL = f"""{MONTHLY_CTES},
 costs AS (SELECT portfolio_id, month, sum(avg_price * quantity) AS cost FROM held GROUP BY ALL),
 benchmarks AS (
     SELECT * FROM levels WHERE (asset, currency) IN (('IDXB', 'BRL'), ('IDXW', 'USD'), ('CDI', 'prc'))

@@ -9,9 +9,9 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, duckdb_result
-from costbook.plans import cleaning, declaration, dividends, exchange, ledger, positions, quotes, tables, valuation
+from costbook.plans import cleaning, declaration, dividends, exchange, ledger, performance, positions, quotes, tables, tax, valuation
 
-MODULES = [cleaning, declaration, dividends, exchange, ledger, positions, quotes, tables, valuation]
+MODULES = [cleaning, declaration, dividends, exchange, ledger, performance, positions, quotes, tables, tax, valuation]
 
 CASES = [
     (module, name[: -len("_SQL")].lower())
