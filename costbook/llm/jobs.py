@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -55,8 +56,12 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pseudonymised_texts(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
-    """Every document with its personal data replaced; the key defaults to ``SURROGATE_KEY`` of the environment."""
-    return replace_personal_data(_table(spark, tables_dir, "documents"), key or os.environ.get("SURROGATE_KEY", "costbook"))
+    """Every document with its personal data replaced.
+
+    The key defaults to ``SURROGATE_KEY`` of the environment. Without one, a
+    random key makes stand-ins that no other run has.
+    """
+    return replace_personal_data(_table(spark, tables_dir, "documents"), key or os.environ.get("SURROGATE_KEY") or secrets.token_hex(32))
 
 
 def exact_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

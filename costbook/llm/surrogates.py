@@ -41,15 +41,22 @@ PHONE = "|".join([
 ])
 #: Country codes; those not listed have three digits.
 COUNTRY = re.compile(r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
+#: Phrases before a name that stands without a form of address.
+INTRODUCTIONS = r"[Mm]y name is|[Ii]ch heiße|[Jj]e m['’]appelle|[Mm]e llamo|(?:Full )?[Nn]ame:|Nom:|Nombre:"
 PATTERN = "|".join([
     r"(?P<email>[\w.+-]+@\w[\w-]*(?:\.\w[\w-]*)+)",
     r"(?P<secret>\b[0-9A-Fa-f]{32,}\b)",
+    r"(?P<apikey>\b(?:AKIA[0-9A-Z]{16}|gh[opsur]_[0-9A-Za-z]{36,}|sk-[0-9A-Za-z_-]{20,}|xox[abprs]-[0-9A-Za-z-]{10,}))",
+    r"(?P<iban>\b[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: [0-9A-Z]{1,3})?)\b)",
+    r"(?P<ipv6>(?<![\w:])(?=[A-Fa-f:]*\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\w:]))",
+    r"(?P<ssn>(?<![\w.-])(?!000|666)[0-8]\d\d-(?!00)\d\d-(?!0000)\d{4}(?![\w-]))",
     r"(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d))",
     rf"(?P<phone>(?=[\d+(])(?:{PHONE}))",
-    r"(?P<card>(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]))",
-    rf"\b(?P<title>{'|'.join(' '.join(TITLES.values()).split())})\b\.?[ ](?P<name>{NAME}(?:[ ]{NAME})?)",
+    r"(?P<card>(?<![\w.-])(?:\d{13,19}|\d{4}(?P<gap>[ -])\d{4}(?P=gap)\d{4}(?P=gap)\d{1,7}|\d{4}[ -]\d{6}[ -]\d{5})(?![\w-]))",
+    rf"\b(?:(?P<title>{'|'.join(' '.join(TITLES.values()).split())})\b\.?|{INTRODUCTIONS})[ ](?P<name>{NAME}(?:[ ]{NAME})?)",
 ])
 NUMBERS = ("phone", "card")
+EXACT = ("apikey", "iban")  # capitals count
 
 
 class Finder:
@@ -77,7 +84,10 @@ class Finder:
                     found.append((*place, kind, part.lower()))
             else:
                 kind, value = match.lastgroup, match[0]
-                found.append((*match.span(), kind, _national(value) if kind == "phone" else re.sub(r"\D", "", value) if kind == "card" else value.lower()))
+                value = _national(value) if kind == "phone" else re.sub(r"[ -]", "", value) if kind in ("card", "iban") else value if kind in EXACT else value.lower()
+                if kind == "card" and match["gap"] and _luhn(value) or kind == "iban" and _iban_rest(value) != 1:
+                    continue  # four years in a row, or a product code
+                found.append((*match.span(), kind, value))
         if people:
             found = [(a, b, people[text[a:b]] if kind.startswith("name") and kind == _neutral(kind) else kind, value) for a, b, kind, value in found]
             taken = {start for start, *_ in found}
@@ -104,7 +114,7 @@ def _name_parts(match: re.Match) -> Iterator[tuple[tuple[int, int], str, str]]:
         for part in parts:
             first = match.start("name")
             given = len(parts) > 1 and part is parts[0]
-            yield (first + part.start(), first + part.end()), f"name {GENDER[match['title'].lower()] if given else 'n'} {_script(part[0])}", part[0]
+            yield (first + part.start(), first + part.end()), f"name {GENDER[match['title'].lower()] if given and match['title'] else 'n'} {_script(part[0])}", part[0]
 
 
 def _neutral(kind: str) -> str:
@@ -116,36 +126,63 @@ def _script(word: str) -> str:
     return "cyrillic" if "Ѐ" <= word[0] <= "ӿ" else "greek" if "Ͱ" <= word[0] <= "Ͽ" else "latin"
 
 
-def stand_in(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
-    """The invented value for an entity: of its kind, length and form, and always the same for one key."""
-    seed = int.from_bytes(hashlib.blake2b(f"{kind}\n{value}\n{attempt}".encode(), key=key, digest_size=64).digest())
+def entity(kind: str, value: str, key: bytes) -> tuple[str, str]:
+    """What stands for an entity in working tables: its keyed digest, and the form that its stand-in must have."""
+    digest = hashlib.blake2b(f"{_neutral(kind)}\n{value}".encode(), key=key, digest_size=16).hexdigest()
+    if kind == "email":
+        local, domain = value.rsplit("@", 1)
+        return digest, f"{len(local)} {hashlib.blake2b(domain.encode(), key=key, digest_size=5).hexdigest()}"
+    if kind == "card":
+        return digest, f"{len(value)} {value[0]} {_luhn(value)}"
+    if kind == "apikey":
+        prefix = re.match(r"AKIA|gh._|sk-|xox.-", value)[0]
+        return digest, f"{len(value)} {prefix}"
+    return digest, f"{len(value)} {value[:2]}" if kind == "iban" else str(len(value)) if kind in ("phone", "secret") else ""
+
+
+def stand_in(kind: str, digest: str, form: str, key: bytes, attempt: int = 0) -> str:
+    """The invented value for an :func:`entity`: of its kind and form, and always the same for one key.
+
+    Later attempts are longer where the form allows it, so there are always
+    enough of them.
+    """
+    seed = int.from_bytes(hashlib.blake2b(f"{kind}\n{digest}\n{attempt}".encode(), key=key, digest_size=64).digest())
+    size, _, rest = form.partition(" ")
 
     def pick(choices):
         nonlocal seed
+        if seed < 1 << 16:
+            seed = int.from_bytes(hashlib.blake2b(f"{seed}\n{digest}\n{attempt}".encode(), key=key, digest_size=64).digest())
         seed, at = divmod(seed, len(choices))
         return choices[at]
 
-    def like(text: str) -> str:
-        hexadecimal = kind == "secret"
-        return "".join(
-            pick("0123456789") if c.isdigit() else pick("abcdef" if hexadecimal else "abcdefghijklmnopqrstuvwxyz") if c.isalpha() else c for c in text
-        )
+    def some(choices, count: int) -> str:
+        return "".join(pick(choices) for _ in range(count))
 
+    digits, hexadecimal, letters = "0123456789", "0123456789abcdef", "abcdefghijklmnopqrstuvwxyz"
     if kind == "email":
-        local, domain = value.rsplit("@", 1)
-        host = hashlib.blake2b(domain.encode(), key=key, digest_size=5).hexdigest()
-        return f"{like(local.ljust(6, 'x'))}@{host}.example"  # a domain that can't exist, one for each real one
+        return f"{some(letters, max(6, int(size)) + attempt)}@{rest}.example"  # a domain that can't exist, one for each real one
     if kind == "ip":
         return ".".join(str(1 + pick(range(254))) for _ in range(4))
+    if kind == "ipv6":
+        return "2001:db8:" + ":".join(some(hexadecimal, 4) for _ in range(6))  # the range for examples
+    if kind == "ssn":
+        return f"9{some(digits, 2)}-{some(digits, 2)}-{some(digits, 4 + attempt // 8)}"  # never given to anyone
     if kind == "card":
-        body = value[0] + like(value[1:-1])
-        return body + str((_luhn(value) - _luhn(body + "0")) % 10)
+        first, check = rest.split(" ")
+        body = first + some(digits, int(size) - 2)
+        return body + str((int(check) - _luhn(body + "0")) % 10)
     if kind == "phone":
-        return pick("23456789") + like(value[1:])
+        return pick("23456789") + some(digits, int(size) - 1 + attempt // 8)
+    if kind == "iban":
+        body = some(digits, int(size) - 4)
+        return f"{rest}{98 - _iban_rest(f'{rest}00{body}'):02d}{body}"
+    if kind == "apikey":
+        return rest + some(digits + letters.upper() if rest == "AKIA" else digits + letters, int(size) - len(rest))
     if kind.startswith("name"):
         syllables, endings = SYLLABLES[kind[7:]]
-        return "".join(pick(syllables.split()) for _ in range(3)) + pick(endings[kind[5]].split())
-    return like(value)
+        return "".join(pick(syllables.split()) for _ in range(3 + attempt)) + pick(endings[kind[5]].split())
+    return some(hexadecimal, int(size))
 
 
 def _luhn(digits: str) -> int:
@@ -153,43 +190,56 @@ def _luhn(digits: str) -> int:
     return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10
 
 
+def _iban_rest(iban: str) -> int:
+    """Remainder of an account number's check; 1 if it is valid."""
+    return int("".join(str(int(c, 36)) for c in iban[4:] + iban[:4])) % 97
+
+
 def _dressed(new: str, old: str, kind: str) -> str:
     """``new`` with the punctuation or the capitals of the text it replaces."""
     if kind in NUMBERS:
         prefix = re.sub(r"\D", "", old)[:-len(new)]  # country code and leading zeros stay
         digits = iter(prefix + new)
-        return "".join(next(digits) if c.isdigit() else c for c in old)
+        return "".join(next(digits, "") if c.isdigit() else c for c in old) + "".join(digits)
+    if kind == "iban" and " " in old:
+        return " ".join(new[i:i + 4] for i in range(0, len(new), 4))
+    if kind in EXACT:
+        return new
     return new.upper() if old.isupper() and len(old) > 1 else new.capitalize() if kind.startswith("name") else new
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``doc_id, text, n_replaced`` of every document, its personal data replaced.
 
-    Found are e-mail and IP addresses, phone and card numbers, long
-    hexadecimal secrets, and names after a form of address. One entity has
-    the same stand-in in all documents, whatever its spelling; stand-ins
-    depend on ``key`` and keep kind, format, script and the gender that a
-    title states. A name without a stated gender takes the one that other
-    documents state for it, unless they state both. No two entities share a stand-in and none equals a real
-    entity of the documents: such stand-ins are drawn again until none is
-    left. Null texts stay null.
+    Found are e-mail and IP addresses, phone, card, account and social
+    security numbers, API keys and long hexadecimal secrets, and names after a
+    form of address or an introduction. One entity has the same stand-in in
+    all documents, whatever its spelling; stand-ins depend on ``key`` and keep
+    kind, format, script and the gender that a title states. A name without a
+    stated gender takes the one that other documents state for it, unless they
+    state both. No two entities share a stand-in and none equals a real entity
+    of the documents: such stand-ins are drawn again, longer each time, until
+    none is left. Null texts stay null.
+
+    Working tables hold keyed digests of the entities, never their values.
     """
     secret = hashlib.blake2b(key.encode()).digest()
 
-    @F.pandas_udf("array<struct<kind string, value string>>")
+    @F.pandas_udf("array<struct<kind string, digest string, form string>>")
     def found(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         finder = Finder()
         for texts in batches:
-            yield pd.Series([[{"kind": k, "value": v} for k, v in sorted({x[2:] for x in finder(text or "")})] for text in texts], dtype=object)
+            mentions = [sorted({(kind, *entity(kind, value, secret)) for _, _, kind, value in finder(text or "")}) for text in texts]
+            yield pd.Series([[dict(zip(("kind", "digest", "form"), mention)) for mention in some] for some in mentions], dtype=object)
 
     document = F.coalesce("doc_id", F.xxhash64("text"))
     mentions = written(docs.select(document.alias("document"), F.explode(found("text")).alias("entity")).select("document", "entity.*"), "mentions")
-    entities = written(_with_stated_gender(mentions.select("kind", "value").distinct()), "entities")
-    redrawn = _redrawn(entities.select(F.col("drawn_as").alias("kind"), "value").distinct(), secret)
-    changed = entities.join(redrawn.withColumnRenamed("kind", "drawn_as"), ["drawn_as", "value"], "left").where("attempt > 0 or drawn_as <> kind")
+    entities = written(_with_stated_gender(mentions.drop("document").distinct()), "entities")
+    redrawn = _redrawn(entities.select(F.col("drawn_as").alias("kind"), "digest", "form").distinct(), secret)
+    changed = entities.join(redrawn.withColumnRenamed("kind", "drawn_as"), ["drawn_as", "digest"], "left").where("attempt > 0 or drawn_as <> kind")
     attempts = written(
-        mentions.join(changed, ["kind", "value"]).groupBy("document")
-        .agg(F.collect_set(F.struct("kind", "value", "drawn_as", F.coalesce("attempt", F.lit(0)).alias("attempt"))).alias("attempts")), "attempts",
+        mentions.join(changed.drop("form"), ["kind", "digest"]).groupBy("document")
+        .agg(F.collect_set(F.struct("kind", "digest", "drawn_as", F.coalesce("attempt", F.lit(0)).alias("attempt"))).alias("attempts")), "attempts",
     )
 
     @F.pandas_udf("text string, n_replaced int")
@@ -198,12 +248,12 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         for texts, attempts in batches:
             rows = []
             for text, changed in zip(texts, attempts):
-                again = {(x["kind"], x["value"]): (x["drawn_as"], x["attempt"]) for x in changed} if changed is not None else {}
+                again = {(x["kind"], x["digest"]): (x["drawn_as"], x["attempt"]) for x in changed} if changed is not None else {}
                 parts, at, entities = [], 0, finder(text or "")
                 for start, end, kind, value in entities:
-                    drawn_as, attempt = again.get((kind, value), (kind, 0))
-                    new = stand_in(drawn_as, value, secret, attempt)
-                    parts += [text[at:start], _dressed(new, text[start:end], kind)]
+                    digest, form = entity(kind, value, secret)
+                    drawn_as, attempt = again.get((kind, digest), (kind, 0))
+                    parts += [text[at:start], _dressed(stand_in(drawn_as, digest, form, secret, attempt), text[start:end], kind)]
                     at = end
                 rows.append((text and "".join([*parts, text[at:]]), len(entities)))
             yield pd.DataFrame(rows, columns=["text", "n_replaced"])
@@ -215,26 +265,28 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 def _with_stated_gender(entities: DataFrame) -> DataFrame:
     """``entities`` and ``drawn_as``: the kind, for a name without a gender the only gendered kind it has elsewhere."""
     neutral = F.regexp_replace("kind", "^name [fm]", "name n")
-    stated = F.collect_set(F.when(F.col("kind") != neutral, F.col("kind"))).over(Window.partitionBy(neutral, "value"))
+    stated = F.collect_set(F.when(F.col("kind") != neutral, F.col("kind"))).over(Window.partitionBy("digest"))
     return entities.withColumn("drawn_as", F.when((F.col("kind") == neutral) & (F.size(stated) == 1), F.get(stated, F.lit(0))).otherwise(F.col("kind")))
 
 
 def _redrawn(entities: DataFrame, secret: bytes) -> DataFrame:
-    """``kind, value, attempt`` of the entities whose first stand-in was taken."""
+    """``kind, digest, attempt`` of the entities whose first stand-in was taken."""
+
+    @F.pandas_udf("new string, new_digest string")
+    def draw(kinds: pd.Series, digests: pd.Series, forms: pd.Series, attempts: pd.Series) -> pd.DataFrame:
+        new = [stand_in(kind, digest, form, secret, attempt) for kind, digest, form, attempt in zip(kinds, digests, forms, attempts)]
+        return pd.DataFrame({"new": new, "new_digest": [entity(kind, value, secret)[0] for kind, value in zip(kinds, new)]})
 
-    @F.pandas_udf("string")
-    def draw(kinds: pd.Series, values: pd.Series, attempts: pd.Series) -> pd.Series:
-        return pd.Series([stand_in(*x[:2], secret, x[2]) for x in zip(kinds, values, attempts)], dtype=object)
+    def with_draws(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_drawn", draw("kind", "digest", "form", "attempt")).select("kind", "digest", "form", "attempt", "_drawn.*")
 
-    drawn = written(entities.withColumn("attempt", F.lit(0)).withColumn("new", draw("kind", "value", "attempt")), "stand_ins")
+    drawn = written(with_draws(entities.withColumn("attempt", F.lit(0))), "stand_ins")
     while True:
-        shared = drawn.groupBy("kind", "new").agg(F.min("value").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-        taken = drawn.join(shared, ["kind", "new"]).where("value <> first").select("kind", "value")
-        real = drawn.join(drawn.select("kind", F.col("value").alias("new")), ["kind", "new"], "left_semi").select("kind", "value")
+        shared = drawn.groupBy("kind", "new").agg(F.min("digest").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
+        taken = drawn.join(shared, ["kind", "new"]).where("digest <> first").select("kind", "digest")
+        real = drawn.join(drawn.select(F.col("digest").alias("new_digest")).distinct(), "new_digest", "left_semi").select("kind", "digest")
         again = written(taken.union(real).distinct(), "taken")
         if again.isEmpty():
-            return drawn.where("attempt > 0").select("kind", "value", "attempt")
-        next_draw = drawn.join(again, ["kind", "value"], "left_semi").withColumn("attempt", F.col("attempt") + 1)
-        drawn = written(
-            drawn.join(again, ["kind", "value"], "left_anti").unionByName(next_draw.withColumn("new", draw("kind", "value", "attempt"))), "stand_ins"
-        )
+            return drawn.where("attempt > 0").select("kind", "digest", "attempt")
+        next_draw = drawn.join(again, ["kind", "digest"], "left_semi").withColumn("attempt", F.col("attempt") + 1)
+        drawn = written(drawn.join(again, ["kind", "digest"], "left_anti").unionByName(with_draws(next_draw.drop("new", "new_digest"))), "stand_ins")
