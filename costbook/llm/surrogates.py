@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -43,18 +43,38 @@ PHONE = "|".join([
 COUNTRY = re.compile(r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
 #: Phrases before a name that stands without a form of address.
 INTRODUCTIONS = r"[Mm]y name is|[Ii]ch heiße|[Jj]e m['’]appelle|[Mm]e llamo|(?:Full )?[Nn]ame:|Nom:|Nombre:"
-PATTERN = "|".join([
-    r"(?P<email>[\w.+-]+@\w[\w-]*(?:\.\w[\w-]*)+)",
-    r"(?P<secret>\b[0-9A-Fa-f]{32,}\b)",
-    r"(?P<apikey>\b(?:AKIA[0-9A-Z]{16}|gh[opsur]_[0-9A-Za-z]{36,}|sk-[0-9A-Za-z_-]{20,}|xox[abprs]-[0-9A-Za-z-]{10,}))",
-    r"(?P<iban>\b[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: [0-9A-Z]{1,3})?)\b)",
-    r"(?P<ipv6>(?<![\w:])(?=[A-Fa-f:]*\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\w:]))",
-    r"(?P<ssn>(?<![\w.-])(?!000|666)[0-8]\d\d-(?!00)\d\d-(?!0000)\d{4}(?![\w-]))",
-    r"(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d))",
-    rf"(?P<phone>(?=[\d+(])(?:{PHONE}))",
-    r"(?P<card>(?<![\w.-])(?:\d{13,19}|\d{4}(?P<gap>[ -])\d{4}(?P=gap)\d{4}(?P=gap)\d{1,7}|\d{4}[ -]\d{6}[ -]\d{5})(?![\w-]))",
-    rf"\b(?:(?P<title>{'|'.join(' '.join(TITLES.values()).split())})\b\.?|{INTRODUCTIONS})[ ](?P<name>{NAME}(?:[ ]{NAME})?)",
-])
+NAMED = " ".join(TITLES.values()).split()
+
+
+def _any_of(*needles: str) -> Callable[[str], bool]:
+    return lambda text: any(needle in text for needle in needles)
+
+
+#: Patterns by kind, each with what a text must hold for it to match: most texts hold little of it, and a search is as
+#: slow as it has patterns.
+PARTS = [
+    (_any_of("@"), r"(?P<email>[\w.+-]+@\w[\w-]*(?:\.\w[\w-]*)+)"),
+    (re.compile(r"[0-9A-Fa-f]{32}").search, r"(?P<secret>\b[0-9A-Fa-f]{32,}\b)"),
+    (
+        _any_of("AKIA", "gho_", "ghp_", "ghs_", "ghu_", "ghr_", "sk-", "xox"),
+        r"(?P<apikey>\b(?:AKIA[0-9A-Z]{16}|gh[opsur]_[0-9A-Za-z]{36,}|sk-[0-9A-Za-z_-]{20,}|xox[abprs]-[0-9A-Za-z-]{10,}))",
+    ),
+    (re.compile(r"[A-Z]{2}\d\d[ 0-9A-Z]").search, r"(?P<iban>\b[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: [0-9A-Z]{1,3})?)\b)"),
+    (
+        lambda text: "::" in text or text.count(":") > 6,
+        r"(?P<ipv6>(?<![\w:])(?=[A-Fa-f:]*\d)(?:(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){1,6}(?::[0-9A-Fa-f]{1,4}){1,6})(?![\w:]))",
+    ),
+    (re.compile(r"\d(?:[ ()./+-]{0,3}\d){5}|\d\.\d+\.\d").search, "|".join([
+        r"(?P<ssn>(?<![\w.-])(?!000|666)[0-8]\d\d-(?!00)\d\d-(?!0000)\d{4}(?![\w-]))",
+        r"(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d))",
+        rf"(?P<phone>(?=[\d+(])(?:{PHONE}))",
+        r"(?P<card>(?<![\w.-])(?:\d{13,19}|\d{4}(?P<gap>[ -])\d{4}(?P=gap)\d{4}(?P=gap)\d{1,7}|\d{4}[ -]\d{6}[ -]\d{5})(?![\w-]))",
+    ])),
+    (
+        _any_of(*NAMED, "name is", "heiße", "appelle", "llamo", "ame:", "Nom:", "Nombre:"),
+        rf"\b(?:(?P<title>{'|'.join(NAMED)})\b\.?|{INTRODUCTIONS})[ ](?P<name>{NAME}(?:[ ]{NAME})?)",
+    ),
+]
 NUMBERS = ("phone", "card")
 EXACT = ("apikey", "iban")  # capitals count
 
@@ -70,14 +90,17 @@ class Finder:
     """
 
     def __init__(self):
-        # words before an address are not searched for one unless the text has an @
-        self.plain = re.compile(PATTERN.split("|", 1)[1])
-        self.all = re.compile(PATTERN)
+        self.patterns: dict[tuple[bool, ...], re.Pattern] = {}
 
     def __call__(self, text: str) -> list[tuple[int, int, str, str]]:
         found, people = [], {}
-        for match in (self.all if "@" in text else self.plain).finditer(text):
-            if match["name"]:
+        possible = tuple(bool(holds(text)) for holds, _ in PARTS)
+        if not any(possible):
+            return found
+        if possible not in self.patterns:
+            self.patterns[possible] = re.compile("|".join(pattern for (_, pattern), is_possible in zip(PARTS, possible) if is_possible))
+        for match in self.patterns[possible].finditer(text):
+            if match.lastgroup == "name":
                 for place, kind, part in _name_parts(match):
                     if part not in people or people[part] == _neutral(people[part]):
                         people[part] = kind
