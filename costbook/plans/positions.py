@@ -417,7 +417,7 @@ def run_trade_ingest(spark: SparkSession, tables_dir: str, database: Database, r
     quarantine(database, rejected, run_ts)
     stored = database.read("trades", STORED_TRADES_SCHEMA)
     changed = trades_to_store(trades, seeds(spark, tables_dir), stored)
-    merged = merge_into(database, "trades", changed, TRADE_KEY, year_partition(), run_ts=run_ts)
+    merged = merge_into(database, "trades", changed, TRADE_KEY, year_partition(), run_ts=run_ts, bucket_by=TRADE_KEY)
     return merged.select(*STORED_TRADES_SCHEMA.fieldNames())
 
 
@@ -443,7 +443,7 @@ def rebuild_cost_basis(spark: SparkSession, tables_dir: str, database: str | Non
     """
     stored = Database(spark, database or new_database(spark, "rebuild_cost_basis"))
     rebuilt = stamp_processed_at(scanned_trades(spark, tables_dir))
-    written = stored.replace("trades", rebuilt.select(*STORED_TRADES_SCHEMA.fieldNames()), year_partition())
+    written = stored.replace("trades", rebuilt.select(*STORED_TRADES_SCHEMA.fieldNames()), year_partition(), TRADE_KEY)
     return written.select("portfolio_id", "ticker", "date", "seq", "avg_price", "current_quantity")
 
 

@@ -23,6 +23,7 @@ from costbook.sources.store import Database, merge_into, new_database, upsert as
 from costbook.sources.tables import read_table
 
 QUOTE_KEY = list(q.QUOTE_KEY)
+SERIES_KEY = ["asset", "currency"]
 STORED_COLUMNS = ["date", "asset", "currency", "value"]
 STORED_SCHEMA = StructType(
     [
@@ -239,11 +240,11 @@ def load_quotes(
     stored table and rewrite only the touched years.
     """
     if not database.exists("quotes"):
-        return database.replace("quotes", merge_quotes(initial, payloads, today, run_ts), year_partition())
+        return database.replace("quotes", merge_quotes(initial, payloads, today, run_ts), year_partition(), SERIES_KEY)
     current = database.read("quotes")
     windows = q.quote_fetch_windows(current, payloads, today)
     fresh = q.quotes_in_windows(q.all_quotes(payloads), windows)
-    return merge_into(database, "quotes", fresh, QUOTE_KEY, year_partition(), run_ts=run_ts)
+    return merge_into(database, "quotes", fresh, QUOTE_KEY, year_partition(), run_ts=run_ts, bucket_by=SERIES_KEY)
 
 
 def ingest_quotes(

@@ -5,6 +5,10 @@ where a job only changes recent rows. A merge is computed into a staging table
 first and then inserted over the partitions it touches, so it never overwrites
 what it reads and leaves all other partitions alone. If a run dies half way,
 running it again gives the same tables.
+
+Tables that are merged into by key can be bucketed by key columns that are
+never null. A merge then shuffles the batch only: each task joins one bucket of
+the stored partitions with its share of the batch and writes that bucket again.
 """
 
 from __future__ import annotations
@@ -22,6 +26,8 @@ from costbook.session import new_run_dir
 PROCESSED_AT = "_processed_at"
 PARTITION = "_part"
 OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+# Off, a join on more columns than a table is bucketed by still uses the buckets.
+ALL_JOIN_KEYS = "spark.sql.requireAllClusterKeysForCoPartition"
 
 
 def new_database(spark: SparkSession, job: str) -> str:
@@ -61,40 +67,53 @@ class Database:
             rows = rows.where(F.col(PARTITION).isin(list(partitions)))
         return rows.drop(PARTITION)
 
-    def replace(self, table: str, rows: DataFrame, partition: Column | None = None) -> DataFrame:
-        """Make ``rows`` the whole table; returns it as stored."""
-        return self._insert(table, rows, partition, "static")
+    def replace(self, table: str, rows: DataFrame, partition: Column | None = None, bucket_by: Sequence[str] = ()) -> DataFrame:
+        """Make ``rows`` the whole table; returns it as stored. ``bucket_by`` counts when the table is new."""
+        return self._insert(table, rows, partition, "static", bucket_by=bucket_by)
 
-    def replace_partitions(self, table: str, rows: DataFrame, partition: Column, emptied: Sequence[str] = ()) -> DataFrame:
+    def replace_partitions(
+        self, table: str, rows: DataFrame, partition: Column, emptied: Sequence[str] = (), bucket_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Overwrite the partitions that ``rows`` fall in; returns the table.
 
         Partitions named in ``emptied`` for which there are no rows lose those they had.
         """
-        return self._insert(table, rows, partition, "dynamic", emptied)
+        return self._insert(table, rows, partition, "dynamic", emptied, bucket_by)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a table without partitions, as they are; returns it."""
         rows.write.mode("append").saveAsTable(f"{self.name}.{table}")
         return self.read(table)
 
-    def _insert(self, table: str, rows: DataFrame, partition: Column | None, mode: str, emptied: Sequence[str] = ()) -> DataFrame:
+    def _insert(
+        self, table: str, rows: DataFrame, partition: Column | None, mode: str, emptied: Sequence[str] = (), bucket_by: Sequence[str] = ()
+    ) -> DataFrame:
         if partition is not None:
-            rows = rows.withColumn(PARTITION, partition.cast("string")).hint("rebalance", PARTITION)
+            rows = rows.withColumn(PARTITION, partition.cast("string"))
         if not self.exists(table):
-            writer = rows.write if partition is None else rows.write.partitionBy(PARTITION)
-            writer.saveAsTable(f"{self.name}.{table}")
+            self._create(table, rows, partition is not None, bucket_by)
             return self.read(table)
-        with self._staged(rows) as staged, self._overwrites(mode):
+        # rows merged into a bucketed table come out of the join bucket by bucket, as they are to be written
+        spread = partition is not None and not bucket_by
+        with self._settings({OVERWRITE_MODE: mode, ALL_JOIN_KEYS: "false"}), self._staged(rows.hint("rebalance", PARTITION) if spread else rows) as staged:
             target = self.spark.table(f"{self.name}.{table}")
-            if partition is not None:
-                staged = staged.hint("rebalance", PARTITION)
-            staged.select(*target.columns).write.insertInto(f"{self.name}.{table}", overwrite=True)
+            fresh = staged.hint("rebalance", PARTITION) if spread else staged
+            fresh.select(*target.columns).write.insertInto(f"{self.name}.{table}", overwrite=True)
             if emptied:
                 none = self.spark.createDataFrame([], target.drop(PARTITION).schema)
                 for value in sorted(set(emptied) - {row[0] for row in staged.select(PARTITION).distinct().collect()}):
                     self.spark.sql(f"INSERT OVERWRITE {self.name}.{table} PARTITION ({PARTITION} = '{value}') SELECT * FROM {{none}}", none=none)
         return self.read(table)
 
+    def _create(self, table: str, rows: DataFrame, partitioned: bool, bucket_by: Sequence[str]) -> None:
+        """The table's first write. It gets as many buckets as the session's shuffles have partitions."""
+        if bucket_by:
+            buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            writer = rows.repartition(buckets, *bucket_by).write.bucketBy(buckets, *bucket_by).sortBy(*bucket_by)
+        else:
+            writer = (rows.hint("rebalance", PARTITION) if partitioned else rows).write
+        (writer.partitionBy(PARTITION) if partitioned else writer).saveAsTable(f"{self.name}.{table}")
+
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[DataFrame]:
         name = f"{self.name}.staged_{uuid.uuid4().hex[:12]}"
@@ -105,13 +124,15 @@ class Database:
             self.spark.sql(f"DROP TABLE {name}")
 
     @contextmanager
-    def _overwrites(self, mode: str) -> Iterator[None]:
-        before = self.spark.conf.get(OVERWRITE_MODE)
-        self.spark.conf.set(OVERWRITE_MODE, mode)
+    def _settings(self, values: dict[str, str]) -> Iterator[None]:
+        before = {name: self.spark.conf.get(name) for name in values}
         try:
+            for name, value in values.items():
+                self.spark.conf.set(name, value)
             yield
         finally:
-            self.spark.conf.set(OVERWRITE_MODE, before)
+            for name, value in before.items():
+                self.spark.conf.set(name, value)
 
 
 def stamp_processed_at(df: DataFrame, run_ts: str | Column | None = None) -> DataFrame:
@@ -142,13 +163,15 @@ def upsert(
     order_by: list[str] | None = None,
     run_ts: str | Column | None = None,
     stamp: bool = True,
+    never_null: Sequence[str] = (),
 ) -> DataFrame:
     """Keyed merge of ``batch`` into ``target``.
 
     New keys are inserted. For keys already in the target only the columns the
     batch supplies are overwritten, even with NULL; the others keep their
     stored value. When the batch repeats a key the last row by ``order_by``
-    wins. Keys compare null-safely. With ``stamp`` the merged rows get a new
+    wins. Keys compare null-safely, but for those named in ``never_null``,
+    whose plain comparison lets Spark join bucketed tables without a shuffle. With ``stamp`` the merged rows get a new
     ``_processed_at`` and untouched rows keep theirs. Applying the same batch
     twice gives the same rows as applying it once.
     """
@@ -168,7 +191,9 @@ def upsert(
         *[F.col(c).alias(f"_b_{c}") for c in supplied],
         F.lit(True).alias("_matched"),
     )
-    cond = [F.col(f"_t_{k}").eqNullSafe(F.col(f"_b_{k}")) for k in keys]
+    cond = [
+        F.col(f"_t_{k}") == F.col(f"_b_{k}") if k in never_null else F.col(f"_t_{k}").eqNullSafe(F.col(f"_b_{k}")) for k in keys
+    ]
     joined = t.join(b, cond, "full_outer")
     matched = F.coalesce(F.col("_matched"), F.lit(False))
 
@@ -201,6 +226,7 @@ def merge_into(
     partition: Column,
     order_by: list[str] | None = None,
     run_ts: str | Column | None = None,
+    bucket_by: Sequence[str] = (),
 ) -> DataFrame:
     """Upsert ``batch`` into a stored table; returns the table after the write.
 
@@ -210,12 +236,15 @@ def merge_into(
     such as the month of a transaction's date. Only the partitions the batch
     touches are read, merged and written. The touched values are collected to
     the driver: they are partition values, a handful per run, not rows.
+    ``bucket_by`` names keys without nulls; the stored rows of a table that was
+    created with them are not shuffled.
     """
     if not database.exists(table):
         first = stamp_processed_at(last_per_key(batch, keys, order_by) if order_by else batch, run_ts)
-        return database.replace_partitions(table, first, partition)
+        return database.replace_partitions(table, first, partition, bucket_by=bucket_by)
     current = database.read(table, partitions=_values(batch, partition))
-    return database.replace_partitions(table, upsert(current, batch, keys, order_by, run_ts), partition)
+    merged = upsert(current, batch, keys, order_by, run_ts, never_null=bucket_by)
+    return database.replace_partitions(table, merged, partition, bucket_by=bucket_by)
 
 
 def _values(rows: DataFrame, partition: Column) -> list[str]:

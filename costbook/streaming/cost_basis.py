@@ -24,7 +24,7 @@ def _merge_batch(database: Database, opening: DataFrame):
         stored = database.read(TRADES, positions.STORED_TRADES_SCHEMA)
         trades, _ = sheets.read_trade_sheet(batch)
         changed = positions.trades_to_store(trades, opening, stored)
-        merge_into(database, TRADES, changed, positions.TRADE_KEY, positions.year_partition())
+        merge_into(database, TRADES, changed, positions.TRADE_KEY, positions.year_partition(), bucket_by=positions.TRADE_KEY)
 
     return merge
 

@@ -101,6 +101,43 @@ def test_partitioned_merge_rewrites_only_touched_partitions(spark, database):
     assert len(merge_into(stored, "t", fresh, ["k"], month).collect()) == 4
 
 
+def _shuffles_above_scan(df, table):
+    """Shuffles on the way from the scan of a stored table to the result."""
+    plan = df._jdf.queryExecution().executedPlan()
+
+    def walk(node, above):
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return walk(node.executedPlan(), above)
+        children = [node.children().apply(i) for i in range(node.children().size())]
+        if not children:
+            return [above] if table in node.toString() else []
+        return [n for child in children for n in walk(child, above + (name == "Exchange"))]
+
+    return walk(plan, 0)
+
+
+def test_merge_into_buckets_shuffles_the_batch_only(spark, database):
+    stored = Database(spark, database)
+    year = F.coalesce(F.date_format("date", "yyyy"), F.lit("undated"))
+    keys = ["date", "asset"]
+    old = spark.sql("SELECT DATE '2024-01-01' + CAST(id % 500 AS INT) AS date, concat('A', id % 7) AS asset, CAST(id AS DOUBLE) AS value FROM range(3500)")
+    old = old.unionByName(spark.sql("SELECT CAST(NULL AS DATE) AS date, 'A1' AS asset, 1.0D AS value"))
+    merge_into(stored, "t", old, keys, year, bucket_by=["asset"])
+    files = _files(stored, "t", "2025")
+    batch = spark.sql("SELECT DATE '2024-01-01' AS date, concat('A', id) AS asset, -1.0D AS value FROM range(9)").unionByName(
+        spark.sql("SELECT CAST(NULL AS DATE) AS date, 'A1' AS asset, 2.0D AS value")
+    )
+    with stored._settings({"spark.sql.requireAllClusterKeysForCoPartition": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert _shuffles_above_scan(upsert(stored.read("t"), batch, keys, never_null=["asset"]), f"{database}.t") == [0]
+        assert _shuffles_above_scan(upsert(stored.read("t"), batch, keys), f"{database}.t") == [1]
+    after = merge_into(stored, "t", batch, keys, year, bucket_by=["asset"])
+    assert after.count() == 3503 and after.where("value = -1").count() == 9
+    assert [r.value for r in after.where("date is null").collect()] == [2.0]
+    assert _files(stored, "t", "2025") == files
+    assert rows(merge_into(stored, "t", batch, keys, year, bucket_by=["asset"]).na.fill({"value": 0}), ("asset", "value")) == rows(after, ("asset", "value"))
+
+
 def test_replaced_groups_can_empty_a_partition(spark, database):
     stored = Database(spark, database)
     month = F.date_format("date", "yyyy-MM")
