@@ -58,6 +58,13 @@ OUTPUTS = {
     "unclassified": "remaining_records",
 }
 
+# The stored table that holds the legs of each label. The others are handled without being stored.
+STORED_IN = {SWAP: "swaps", CONVERTED: "swaps", AIRDROPPED: "swaps", EARN: "earnings", FIAT_DEPOSIT: "deposits"} | dict.fromkeys(
+    REVIEW_REASONS, "review_legs"
+)
+# In rows that are about to be stored: how many distinct legs a row stands for.
+LEGS = "_legs"
+
 SWAP_COLUMNS = (
     "user_id",
     "id",
@@ -287,6 +294,7 @@ def _swap_rows(classified: DataFrame) -> DataFrame:
         .alias("paid_currency"),
         F.lit(EXCHANGE).alias("exchange_name"),
         kind.alias("_kind"),
+        F.when(swap, F.col("n_swap_legs")).when(convert, F.lit(2)).otherwise(F.lit(1)).cast("long").alias(LEGS),
     )
 
 
@@ -322,13 +330,14 @@ def airdrops_as_swaps(classified: DataFrame) -> DataFrame:
     )
 
 
-def all_swaps(classified: DataFrame) -> DataFrame:
+def all_swaps(classified: DataFrame, with_legs: bool = False) -> DataFrame:
     """Assembled swaps, paired converts and airdrops in one swap table.
 
     Rows of one transaction with the same three currencies (compared
     null-safely) are summed; ``source`` names the first kind in the order
     swap, convert, airdrop. The grouping key contains the transaction key the
-    legs are already partitioned by, so this adds no shuffle.
+    legs are already partitioned by, so this adds no shuffle. ``with_legs``
+    adds the number of distinct legs behind each row.
     """
     key = ["user_id", "id", "received_currency", "paid_currency", "paid_taxes_currency"]
     agg = _swap_rows(classified).groupBy(*key, "date").agg(
@@ -336,9 +345,10 @@ def all_swaps(classified: DataFrame) -> DataFrame:
         F.sum("paid_taxes_amount").alias("paid_taxes_amount"),
         F.sum("paid_amount").alias("paid_amount"),
         F.min("_kind").alias("_kind"),
+        F.sum(LEGS).alias(LEGS),
     )
     source = F.element_at(F.array(F.lit("swap"), F.lit("convert"), F.lit("airdrop")), F.col("_kind") + 1)
-    return agg.select(*SWAP_COLUMNS[:-1], F.lit(EXCHANGE).alias("exchange_name"), source.alias("source"))
+    return agg.select(*SWAP_COLUMNS[:-1], F.lit(EXCHANGE).alias("exchange_name"), source.alias("source"), *([LEGS] if with_legs else []))
 
 
 def earn_rewards(classified: DataFrame) -> DataFrame:
@@ -419,6 +429,13 @@ def review_queue(classified: DataFrame, reviewed: DataFrame | None = None) -> Da
     return queue.select(*REVIEW_COLUMNS[:-1], reason.alias("reason"))
 
 
+def stored_in() -> Column:
+    """Name of the stored table that holds a labelled leg; ``unstored`` for legs that are handled without one, NULL if nothing takes it."""
+    name = F.element_at(F.create_map(*[F.lit(x) for pair in STORED_IN.items() for x in pair]), F.col("label"))
+    ignorable = F.col("label").isin(*REVIEW_REASONS) & F.col("operation").isin(*IGNORABLE_OPERATIONS)
+    return F.when(ignorable | F.col("label").isin(*UNSTORED_KINDS.values()), F.lit("unstored")).otherwise(name)
+
+
 def leg_output(label: Column) -> Column:
     """Name of the output that takes a leg of this label; NULL if none does."""
     return F.element_at(F.create_map(*[F.lit(x) for pair in OUTPUTS.items() for x in pair]), label)

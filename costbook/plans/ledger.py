@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
@@ -29,12 +29,13 @@ from costbook.sources import sheets
 from costbook.sources.ledger import read_ledger as _read_legs
 from costbook.sources.ledger import read_withdrawals as _read_withdrawals
 from costbook.sources.store import Database, merge_into, new_database, read_report_csv, replace_groups, stamp_processed_at, write_report_csv, written as _written
-from costbook.sources.tables import read_table
+from costbook.sources.tables import landed_files, read_table, rows_of_files
 
 TX_KEY = list(lg.TX_KEY)
 SWAP_KEY = ["user_id", "id", "received_currency", "paid_currency", "paid_taxes_currency"]
 EARNING_KEY = ["user_id", "id", "currency", "source"]
 DEPOSIT_KEY = ["user_id", "id"]
+EXPORTS = "processed_exports"
 
 # Stored ledger tables are partitioned by the month of the transaction, so a
 # run rewrites only the months its legs fall in.
@@ -397,6 +398,44 @@ def _summed(rows: DataFrame, key: list[str], amounts: list[str]) -> DataFrame:
     ).select(*rows.columns)
 
 
+def _stored_outputs(labelled: DataFrame) -> dict[str, DataFrame]:
+    """What a run stores of its labelled legs, with the number of legs behind each row."""
+    one = F.lit(1).cast("long")
+    return {
+        "swaps": lg.all_swaps(labelled, with_legs=True).drop("source"),
+        "earnings": _summed(lg.earn_rewards(labelled).withColumn(lg.LEGS, one), EARNING_KEY, ["earning_amount", lg.LEGS]),
+        "deposits": _summed(lg.fiat_deposits(labelled).withColumn(lg.LEGS, one), DEPOSIT_KEY, ["value_brl", lg.LEGS]),
+        "review_legs": lg.review_queue(labelled).withColumn(lg.LEGS, one),
+    }
+
+
+def accounted_outputs(legs: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Classify ``legs`` and write the rows to store, counting the legs on the way.
+
+    Returns the transactions found and the written outputs. The counts are
+    taken by the writes themselves: all distinct legs, those labelled for each
+    output, and those behind the rows that each output wrote. A leg that no
+    output takes, or that is lost or doubled on the way into one, raises an
+    error.
+    """
+    sorted_out = Observation()
+    names = ["unstored", *dict.fromkeys(lg.STORED_IN.values())]
+    counts = [F.count_if(lg.stored_in() == name).alias(name) for name in names]
+    labelled = lg.classify_legs(legs).drop("clean_swap", "is_swap", "is_convert")
+    labelled = _written(labelled.observe(sorted_out, F.count(F.lit(1)).alias("legs"), *counts), "labelled_legs")
+    expected = dict(sorted_out.get)
+    found = expected.pop("legs")
+    if sum(expected.values()) != found:
+        raise RuntimeError(f"ledger coverage violated: of {found} legs, the outputs take {expected}")
+    outputs = {}
+    for name, rows in _stored_outputs(labelled).items():
+        held = Observation()
+        outputs[name] = _written(rows.observe(held, F.coalesce(F.sum(lg.LEGS), F.lit(0)).alias("legs")), name).drop(lg.LEGS)
+        if held.get["legs"] != expected[name]:
+            raise RuntimeError(f"ledger coverage violated: {name} holds {held.get['legs']} of {expected[name]} legs")
+    return labelled.select(*TX_KEY, "date").distinct(), outputs
+
+
 def run_ledger_ingest(
     spark: SparkSession,
     ledger_raw: DataFrame,
@@ -408,59 +447,76 @@ def run_ledger_ingest(
 ) -> dict[str, DataFrame]:
     """One run of the ledger job against the tables in ``stored``.
 
-    The labelled legs are written once to a folder of this run and read
-    back, since every output reads them: this cuts the lineage, so a lost
-    executor never recomputes the classification. A coverage violation stops
-    the run before any stored table changes. A transaction's new swap rows
-    replace all that were stored for it, unless a person has corrected it;
-    earnings, deposits and withdrawals are merged by key. A rerun on the same
-    input leaves every table's rows unchanged. The review queue, without the
-    transactions that are recorded as reviewed, is rewritten as CSV.
+    ``ledger_raw`` must hold all legs of its transactions; transactions that
+    it doesn't mention stay as they are stored. The labelled legs are written
+    once to a folder of this run and read back, since every output reads them:
+    this cuts the lineage, so a lost executor never recomputes the
+    classification. A leg that no output holds stops the run before any stored
+    table changes (:func:`accounted_outputs`). A transaction's new swap rows
+    and legs to review replace all that were stored for it, unless a person
+    has corrected its swap; earnings, deposits and withdrawals are merged by
+    key. A rerun on the same input leaves every table's rows unchanged. The
+    review queue, without the transactions that are recorded as reviewed, is
+    rewritten as CSV.
     """
-    labelled = _written(lg.classify_legs(_read_legs(ledger_raw)), "labelled_legs")
-    violations = lg.ledger_coverage(labelled)
-    if not violations.isEmpty():
-        raise RuntimeError(f"ledger coverage violated: {violations.limit(5).collect()}")
-
-    swaps = lg.all_swaps(labelled).drop("source").withColumn("corrected", F.lit(False))
-    earnings = _summed(lg.earn_rewards(labelled), EARNING_KEY, ["earning_amount"])
-    deposits = _summed(lg.fiat_deposits(labelled), DEPOSIT_KEY, ["value_brl"])
-    withdrawals = _read_withdrawals(withdrawals_raw).distinct()
-    reviewed = reviewed_raw.select(*TX_KEY).unionByName(stored.read("reviewed_ids", REVIEWED_SCHEMA))
-    queue = lg.review_queue(labelled, reviewed)
-
-    processed = labelled.select(*TX_KEY, "date").distinct()
+    processed, outputs = accounted_outputs(_read_legs(ledger_raw))
+    swaps, swap_groups = outputs["swaps"].withColumn("corrected", F.lit(False)), processed
     if stored.exists("swaps"):
         corrected = stored.read("swaps").where("corrected").select(*TX_KEY).distinct()
         swaps = swaps.join(corrected, TX_KEY, "left_anti")
-        processed = processed.join(corrected, TX_KEY, "left_anti")
-    written = {"swaps": replace_groups(stored, "swaps", swaps, processed, month_partition(), run_ts)}
+        swap_groups = processed.join(corrected, TX_KEY, "left_anti")
+    written = {"swaps": replace_groups(stored, "swaps", swaps, swap_groups, month_partition(), run_ts)}
     for name, batch, key in (
-        ("earnings", earnings, EARNING_KEY),
-        ("deposits", deposits, DEPOSIT_KEY),
-        ("withdrawals", withdrawals, list(withdrawals.columns)),
+        ("earnings", outputs["earnings"], EARNING_KEY),
+        ("deposits", outputs["deposits"], DEPOSIT_KEY),
+        ("withdrawals", withdrawals := _read_withdrawals(withdrawals_raw).distinct(), list(withdrawals.columns)),
     ):
         written[name] = merge_into(stored, name, batch, key, month_partition(), run_ts=run_ts)
+    to_review = replace_groups(stored, "review_legs", outputs["review_legs"], processed, month_partition(), run_ts)
+    reviewed = reviewed_raw.select(*TX_KEY).unionByName(stored.read("reviewed_ids", REVIEWED_SCHEMA))
+    queue = to_review.join(lg.reviewed_keys(reviewed), TX_KEY, "left_anti").select(*lg.REVIEW_COLUMNS)
     write_report_csv(queue, review_csv)
     written["review_queue"] = queue
     return written
 
 
+def changed_transactions(ledger_raw: DataFrame, fresh: DataFrame) -> DataFrame:
+    """All ledger rows of the transactions that ``fresh``, some of its files, mentions.
+
+    A transaction's legs can be spread over several exports. The time range of
+    the fresh rows reaches the scan, so older files are skipped by their statistics.
+    """
+    keys = fresh.select("user_id", "utc_time").distinct()
+    first, last = fresh.agg(F.min("utc_time"), F.max("utc_time")).first()
+    return ledger_raw.where(F.col("utc_time").between(first, last)).join(keys, ["user_id", "utc_time"], "left_semi")
+
+
 def ingest_ledger(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
     """Ledger job: returns each stored output with its row count after the run.
 
     Tables are kept in ``database`` (by default a new one in the shared
     folder); the review queue is written beside them as ``review_queue.csv``.
+    A later run takes only the export files that are new or changed since,
+    and processes only the transactions that they mention. The files are
+    recorded last, so a run that fails is made up for by the next.
     """
     stored = Database(spark, database or new_database(spark, "ingest_ledger"))
+    ledger_raw, withdrawals_raw = read_table(spark, tables_dir, "ledger_legs"), read_table(spark, tables_dir, "withdrawals")
+    exports = landed_files(ledger_raw).unionByName(landed_files(withdrawals_raw))
+    if stored.exists(EXPORTS):
+        exports = _written(exports.join(stored.read(EXPORTS), exports.columns, "left_anti"), EXPORTS)
+        fresh = rows_of_files(ledger_raw, exports)
+        ledger_raw = changed_transactions(ledger_raw, fresh)
+        withdrawals_raw = rows_of_files(withdrawals_raw, exports)
     written = run_ledger_ingest(
         spark,
-        read_table(spark, tables_dir, "ledger_legs"),
-        read_table(spark, tables_dir, "withdrawals"),
+        ledger_raw,
+        withdrawals_raw,
         read_table(spark, tables_dir, "reviewed_ids"),
         stored,
         f"{stored.location}/review_queue.csv",
     )
+    stored.append(EXPORTS, exports)
     counts = [
         df.agg(F.count(F.lit(1)).cast("long").alias("rows")).select(F.lit(name).alias("output"), "rows")
         for name, df in written.items()

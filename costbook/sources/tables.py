@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -14,6 +15,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def landed_files(table: DataFrame) -> DataFrame:
+    """The files of a landed table that hold rows, with the time each was last changed. Reads no column."""
+    meta = F.col("_metadata")
+    return table.select(meta["file_path"].alias("path"), meta["file_modification_time"].alias("changed_at")).distinct()
+
+
+def rows_of_files(table: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows of a landed table that stand in ``files`` (:func:`landed_files`); other files are not opened.
+
+    The paths are collected to the driver, which lists every file of the table anyway.
+    """
+    paths = [row.path for row in files.select("path").collect()]
+    return table.where(F.col("_metadata.file_path").isin(paths))
+
+
 def table_names(spark: SparkSession, tables_dir: str) -> list[str]:
     """Names of the ``<name>.parquet`` tables in ``tables_dir`` (any Hadoop file system)."""
     jvm = spark._jvm

@@ -78,3 +78,41 @@ def test_market_value(spark):
     assert (found["AAA"].market_value, found["AAA"].cost, str(found["AAA"].quote_date)) == (50.0, 20.0, "2024-01-01")
     assert (found["BBB"].market_value, found["BBB"].cost) == (None, -12.0) and len(found) == 2
     assert {r.ticker: r.market_value for r in market_value(held, quotes, "2024-01-31", "USD").collect()} == {"AAA": 10.0, "BBB": None}
+
+
+def test_a_lost_leg_stops_the_run(spark, database, monkeypatch):
+    store = Database(spark, database)
+    legs = [(SECOND, lg.BUY, "ETH", 1.0), (SECOND, lg.SPEND, "BRL", -5.0), (SECOND, lg.AIRDROP, "BNB", 2.0), (SECOND, lg.DEPOSIT, "BRL", 7.0), (SECOND, "Unheard of", "BRL", 7.0)]
+    for name in ("all_swaps", "fiat_deposits", "review_queue"):
+        with monkeypatch.context() as patch:
+            whole = getattr(lg, name)
+            patch.setattr(lg, name, lambda *args, whole=whole, **options: whole(*args, **options).where("date is null"))
+            with pytest.raises(RuntimeError, match="coverage violated"):
+                _run(spark, store, legs)
+    assert not spark.catalog.listTables(database)
+    assert _run(spark, store, legs)["swaps"].count() == 2
+
+
+def test_a_new_export_changes_only_its_transactions(spark, tables_small, scratch_dir, database):
+    """Two exports in turn give what both give at once; transactions of the first that the second doesn't mention keep their stamp."""
+    for name in ("ledger_legs", "withdrawals", "reviewed_ids"):
+        rows = spark.read.parquet(f"{tables_small}/{name}.parquet")
+        late = F.lit(False)
+        if name == "ledger_legs":  # some transactions have legs in both exports
+            cut = rows.agg(F.max("utc_time")).first()[0][:7]
+            late = (F.col("utc_time") >= cut) & (F.col("change") > 0)
+        rows.where(~late).coalesce(1).write.parquet(f"{scratch_dir}/{name}.parquet")
+        if name == "ledger_legs":
+            later = rows.where(late).coalesce(1)
+    whole = {r.output: r.rows for r in ledger.ingest_ledger(spark, tables_small).collect()}
+    first = {r.output: r.rows for r in ledger.ingest_ledger(spark, scratch_dir, database).collect()}
+    stored = Database(spark, database)
+    before = stored.read("swaps").agg(F.max("_processed_at")).first()[0]
+    later.write.mode("append").parquet(f"{scratch_dir}/ledger_legs.parquet")
+    second = {r.output: r.rows for r in ledger.ingest_ledger(spark, scratch_dir, database).collect()}
+    assert second == whole != first
+    changed = stored.read("swaps").where(F.col("_processed_at") > before)
+    assert 0 < changed.count() < second["swaps"] / 2
+    assert changed.join(later.select("user_id", F.col("utc_time").alias("id")), ["user_id", "id"], "left_anti").isEmpty()
+    again = {r.output: r.rows for r in ledger.ingest_ledger(spark, scratch_dir, database).collect()}
+    assert again == whole and stored.read("swaps").where(F.col("_processed_at") > before).count() == changed.count()
