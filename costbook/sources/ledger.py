@@ -7,12 +7,15 @@ export's time text unchanged.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costbook.functions.dates import parse_ledger_time, parse_two_digit_year_time
+from costbook.sources.store import written
 
 EXCHANGE = "binance"
 
@@ -63,13 +66,43 @@ def read_ledger(raw: DataFrame) -> DataFrame:
     )
 
 
-def _read_csv_files(spark: SparkSession, paths: list[str], sep: str) -> list[tuple[str, DataFrame]]:
-    """One frame, named by its first file, for all files with the same header."""
-    reader = spark.read.option("header", True).option("sep", sep).option("inferSchema", False)
-    by_header: dict[tuple[str, ...], list[str]] = {}
-    for path in paths:
-        by_header.setdefault(tuple(reader.csv(path).columns), []).append(path)
-    return [(files[0], reader.csv(files)) for files in by_header.values()]
+def _file_headers(spark: SparkSession, paths: list[str], sep: str, names: dict[str, str], required: tuple[str, ...]) -> DataFrame:
+    """One row per CSV file: its path, header cells, and how many of the required columns they name.
+
+    The header is the line with most required column names in it, in practice the first.
+    """
+    line = F.translate("value", '"\ufeff\r', "")
+    cells = F.transform(F.split(line, re.escape(sep)), lambda cell: F.lower(F.trim(cell)))
+    if names:
+        renamed = F.create_map(*[F.lit(x) for pair in names.items() for x in pair])
+        cells = F.transform(cells, lambda cell: F.coalesce(F.element_at(renamed, cell), cell))
+    found = F.size(F.array_intersect(cells, F.array(*map(F.lit, required))))
+    lines = spark.read.text(paths).select(F.col("_metadata.file_path").alias("_file"), cells.alias("_header"), found.alias("_found"))
+    best = F.max_by(F.struct("_header", "_found"), "_found").alias("_best")
+    return written(lines.groupBy("_file").agg(best).select("_file", "_best.*"), "csv_headers")
+
+
+def _read_csv_files(
+    spark: SparkSession, paths: list[str], sep: str, required: tuple[str, ...], what: str, aliases: dict[str, str] | None = None
+) -> DataFrame:
+    """The required columns of many CSV files as text, each found by its own file's header.
+
+    However many files and column orders there are, one job reads the headers
+    and one scan the rows. A file without a required column is an error.
+    """
+    headers = _file_headers(spark, paths, sep, aliases or {}, required)
+    incomplete = headers.where(F.col("_found") < len(required)).first()
+    if incomplete:
+        missing = [c for c in required if c not in incomplete["_header"]]
+        raise ValueError(f"{what} {incomplete['_file']} lacks required column(s) {missing}; it has {incomplete['_header']}")
+    width = headers.agg(F.max(F.size("_header"))).first()[0] or 1
+    cells = [f"_c{i}" for i in range(width)]
+    rows = spark.read.schema(", ".join(f"{c} string" for c in cells)).option("sep", sep).csv(paths)
+    rows = rows.select(F.col("_metadata.file_path").alias("_file"), F.array(*cells).alias("_cells")).join(headers, "_file")
+    found = rows.select(*[F.get("_cells", F.array_position("_header", F.lit(c)).cast("int") - 1).alias(c) for c in required])
+    spellings = {c: [c, *[alias for alias, name in (aliases or {}).items() if name == c]] for c in required}
+    is_header = reduce(and_, [F.coalesce(F.lower(F.trim(F.translate(c, "\ufeff", ""))).isin(spellings[c]), F.lit(False)) for c in required])
+    return found.where(~is_header)
 
 
 def read_ledger_csv(spark: SparkSession, paths: list[str], sep: str = ",") -> DataFrame:
@@ -79,11 +112,7 @@ def read_ledger_csv(spark: SparkSession, paths: list[str], sep: str = ",") -> Da
     column orders line up; a file missing a required header is an error
     rather than a silent misread.
     """
-    frames = []
-    for path, raw in _read_csv_files(spark, paths, sep):
-        _require(_by_lower_name(raw), LEDGER_REQUIRED, f"ledger file {path}")
-        frames.append(read_ledger(raw))
-    return reduce(DataFrame.unionByName, frames)
+    return read_ledger(_read_csv_files(spark, paths, sep, LEDGER_REQUIRED, "ledger file"))
 
 
 def read_withdrawals(raw: DataFrame, keep_trace: bool = False) -> DataFrame:
@@ -118,9 +147,4 @@ def read_withdrawals(raw: DataFrame, keep_trace: bool = False) -> DataFrame:
 
 def read_withdrawals_csv(spark: SparkSession, paths: list[str], sep: str = ";") -> DataFrame:
     """Read ``;``-separated withdrawal exports, matching columns by header name."""
-    frames = []
-    for path, raw in _read_csv_files(spark, paths, sep):
-        names = _by_lower_name(raw, WITHDRAWAL_ALIASES)
-        _require(names, WITHDRAWAL_REQUIRED, f"withdrawal file {path}")
-        frames.append(raw.select(*[F.col(names[c]).alias(c) for c in WITHDRAWAL_REQUIRED]))
-    return read_withdrawals(reduce(DataFrame.unionByName, frames))
+    return read_withdrawals(_read_csv_files(spark, paths, sep, WITHDRAWAL_REQUIRED, "withdrawal file", WITHDRAWAL_ALIASES))

@@ -33,10 +33,24 @@ def test_ledger_files_align_by_header_name(spark, scratch_dir):
     legs = read_ledger_csv(spark, [a, b, c])
     got = sorted((r.operation, r.coin, r.change) for r in legs.collect())
     assert got == [("Deposit", "BRL", 7.0), ("Transaction Buy", "ETH", 0.5), ("Transaction Spend", "BRL", -100.0)]
-    # files with the same header are read by one scan
+    # all files are read by one scan, beside the table of their headers
     assert legs._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 2
 
 
+def test_ledger_files_with_quotes_gaps_and_extra_columns(spark, scratch_dir):
+    quoted = write(
+        os.path.join(scratch_dir, "quoted.csv"),
+        '\ufeff"User_ID","UTC_Time","Account","Operation","Coin","Change"\r\n"1","2024-01-01 10:00:00","Spot, main","Deposit","","5"\r\n',
+    )
+    wide = write(
+        os.path.join(scratch_dir, "wide.csv"),
+        "Note,Coin,Remark,Operation,Account,UTC_Time,Change,User_ID\ncoin,BRL,,Deposit,Spot,2024-01-02 10:00:00,6,2\n",
+    )
+    empty = write(os.path.join(scratch_dir, "none.csv"), "User_ID,UTC_Time,Account,Operation,Coin,Change\n")
+    got = sorted((r.user_id, r.account, r.coin, r.change) for r in read_ledger_csv(spark, [quoted, wide, empty]).collect())
+    assert got == [(1, "Spot, main", None, 5.0), (2, "Spot", "BRL", 6.0)]
+
+
 def test_ledger_file_missing_a_header_is_an_error(spark, scratch_dir):
     bad = write(os.path.join(scratch_dir, "bad.csv"), "User_ID,UTC_Time,Account,Operation,Change\n1,x,Spot,Deposit,1\n")
     with pytest.raises(ValueError, match="coin"):
