@@ -13,6 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from costbook.llm.staging import to_executors
 
@@ -34,7 +35,11 @@ class BpeCounter:
         tokenizer = json.loads(definition)
         model = tokenizer["model"]
         pattern = tokenizer["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
-        self.pattern, self.common_pattern, self.rare = _explicit(pattern), _common(pattern), _rare()
+        kinds = {kind: _ranges(kind) for kind in "LN"}
+        newer = _newer(kinds)
+        self.pattern, self.common_pattern, self.rare = _explicit(pattern, kinds), _common(pattern), _rare() | newer
+        lower = normalizers.Lowercase()
+        self.newer_lower = str.maketrans({c: lower.normalize_str(c) for c in newer})
         self.special = "|".join(re.escape(token["content"]) for token in tokenizer["added_tokens"])
         vocab, suffix = model["vocab"], model["end_of_word_suffix"]
         self.inner = np.array([vocab[c] for c in _byte_letters()])
@@ -54,7 +59,10 @@ class BpeCounter:
         for text in texts:
             text, specials = special.subn("\n", text or "")
             text = _normalised(text)
-            held.append((specials, (common if self.rare.isdisjoint(text) else pattern).findall(text)))
+            if self.rare.isdisjoint(text):
+                held.append((specials, common.findall(text)))
+            else:
+                held.append((specials, pattern.findall(text.translate(self.newer_lower))))
             chars += len(text)
             if chars > CHARS:
                 counts += self._summed(held)
@@ -104,12 +112,23 @@ class BpeCounter:
         return left
 
 
-def _explicit(pattern: str) -> str:
+def _ranges(kind: str) -> list[tuple[int, int]]:
+    """First and last code point of every run of letters (``L``) or numbers (``N``), as the tokenizer library sees them."""
+    every = "".join(chr(i) for i in range(sys.maxunicode + 1) if not 0xD800 <= i < 0xE000)
+    runs = pre_tokenizers.Split(Regex(rf"\p{{{kind}}}+"), "removed", invert=True).pre_tokenize_str(every)
+    return [(ord(run[0]), ord(run[-1])) for run, _ in runs]
+
+
+def _newer(kinds: dict[str, list[tuple[int, int]]]) -> frozenset[str]:
+    """Letters and numbers of the library's Unicode version that Python's doesn't know yet."""
+    known = (chr(i) for ranges in kinds.values() for first, last in ranges for i in range(first, last + 1))
+    return frozenset(c for c in known if unicodedata.category(c) == "Cn")
+
+
+def _explicit(pattern: str, kinds: dict[str, list[tuple[int, int]]]) -> str:
     """``pattern`` with the characters of letters, numbers and white space spelt out as ranges."""
-    kinds = "".join(unicodedata.category(chr(i))[0] for i in range(sys.maxunicode + 1))
-    for kind in "LN":
-        ranges = (f"\\U{m.start():08x}-\\U{m.end() - 1:08x}" for m in re.finditer(f"{kind}+", kinds))
-        pattern = pattern.replace(f"\\p{{{kind}}}", "".join(ranges))
+    for kind, ranges in kinds.items():
+        pattern = pattern.replace(f"\\p{{{kind}}}", "".join(f"\\U{first:08x}-\\U{last:08x}" for first, last in ranges))
     return pattern.replace("\\s", WHITE_SPACE)
 
 
