@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -137,6 +138,14 @@ def test_classification_needs_one_shuffle_of_the_legs(spark, tables_mid):
     assert "MapInPandas" not in plan and "BatchEvalPython" not in plan
 
 
+def test_tasks_follow_the_number_of_legs(spark, monkeypatch):
+    monkeypatch.setattr(lg, "LEGS_PER_TASK", 2)
+    c = classify(spark, [(lg.AIRDROP, "ETH", 1)] * 80)
+    plan = c._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"Exchange hashpartitioning\(user_id#\d+L, id#\d+, 41\)", plan)
+    assert one(c).n_copies == 80
+
+
 def test_leg_local_outputs_filter_at_the_scan(spark, tables_mid):
     plan = plans.earn_rewards(spark, tables_mid)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [In(operation" in plan
