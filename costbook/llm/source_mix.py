@@ -81,11 +81,12 @@ def mix_sources(
     slots = (
         spark.createDataFrame(draws, "shard int, source_no int, blocks long, first long, count long")
         .withColumn("from", F.explode(F.expr(f"sequence(first, first + count - 1, {DRAWS}L)")))
-        .repartition("shard", "source_no", "from")
+        .repartition(spark.sparkContext.defaultParallelism, "shard", "source_no", "from")
         .select("shard", "source_no", "blocks", F.explode(F.expr(f"sequence(`from`, least(`from` + {DRAWS}, first + count) - 1)")).alias("draw"))
         .select("shard", "source_no", "draw", F.expr("draw div blocks").alias("turn"), _permuted(seed)("draw", "blocks", "source_no").alias("block"))
     )
-    mix = slots.join(pieces, ["source_no", "block"]).select(
+    # the draws look as small as the list they are made from, so Spark would broadcast all of them
+    mix = slots.join(pieces.hint("merge"), ["source_no", "block"]).select(
         "shard", F.xxhash64("source_no", "draw").alias("slot"), "turn", "row", "start", "words"
     )
     return mix, table.select("source", "source_size", "target")
