@@ -8,10 +8,11 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costbook.llm.labelled import held_out, sample_by_label
+from costbook.llm.labelled import held_out, learned_from, spread_by_label, summed
 from costbook.llm.staging import to_executors
 
 SLOT_BITS = 14
@@ -32,27 +33,27 @@ class KernelClassifier:
         self.longest, self.landmarks, self.ridge = longest, landmarks, ridge
         self.labels: list[str] = []
 
-    def fit(self, texts: Sequence[str], labels: Sequence[str]) -> KernelClassifier:
+    def fit(self, examples: DataFrame) -> KernelClassifier:
+        """Learn from all ``examples``: ``doc_id, text, label``, where every text has letters."""
         self.letters = _letters()
-        grams, usable = self._grams(texts)
-        texts_of = np.flatnonzero(usable)
-        labels = np.array(labels, dtype=object)[texts_of]
-        self.labels = sorted(set(labels))
-        if not self.labels:
+        counts = {r["label"]: r["count"] for r in examples.groupBy("label").count().collect()}
+        if not counts:
             return self
-        grams = grams[texts_of]
-        chosen = np.random.default_rng(0).permutation(len(grams))[: self.landmarks]
-        self.landmark_grams = _scaled(grams[chosen]).T.copy()
-        kernel = _scaled(grams) @ self.landmark_grams
-        values, vectors = np.linalg.eigh(kernel[chosen].astype(float))
+        labels = sorted(counts)
+        chosen = spread_by_label(examples.select("doc_id", "label"), -(-self.landmarks // len(labels)))
+        texts = examples.join(F.broadcast(chosen), ["doc_id", "label"]).orderBy("doc_id", "text").select("text").collect()
+        grams, usable = self._grams([r["text"] for r in texts])
+        grams = _scaled(grams[usable])
+        self.landmark_grams = grams.T.copy()
+        values, vectors = np.linalg.eigh((grams @ self.landmark_grams).astype(float))
         keep = values > 1e-6 * values[-1]
         root = vectors[:, keep] / np.sqrt(values[keep])  # kernel rows to Nystroem features
-        features = kernel @ root
-        targets = (labels[:, None] == np.array(self.labels, dtype=object)).astype(float)
         # each language weighs the same, however many examples it has
-        weight = (1 / targets.sum(axis=0))[targets.argmax(axis=1)][:, None]
-        system = features.T @ (features * weight) + self.ridge * np.eye(features.shape[1])
-        self.weights = (root @ np.linalg.solve(system, features.T @ (targets * weight))).astype(np.float32)
+        shared = to_executors(examples.sparkSession, (self, root, {label: (i, 1 / counts[label]) for i, label in enumerate(labels)}))
+        sums = summed(examples.select("text", "label"), lambda batch: _normal_equations(batch, *pickle.loads(shared.value)))
+        size = root.shape[1]
+        self.weights = (root @ np.linalg.solve(sums[:, :size] + self.ridge * np.eye(size), sums[:, size:])).astype(np.float32)
+        self.labels = labels
         return self
 
     def predict(self, texts: Sequence[str | None]) -> tuple[list[str], list[float]]:
@@ -85,6 +86,19 @@ class KernelClassifier:
         return present, usable
 
 
+def _normal_equations(batch: pa.RecordBatch, model: KernelClassifier, root: np.ndarray, languages: dict[str, tuple[int, float]]) -> np.ndarray:
+    """Weighted sums of the products of the texts' features with each other, then with their languages."""
+    texts, labels = batch["text"].to_pylist(), batch["label"].to_pylist()
+    total = np.zeros((root.shape[1], root.shape[1] + len(languages)))
+    for first in range(0, len(texts), ROWS):
+        grams, _ = model._grams(texts[first:first + ROWS])
+        features = (_scaled(grams) @ model.landmark_grams) @ root
+        place, weight = map(np.array, zip(*(languages[label] for label in labels[first:first + ROWS])))
+        targets = np.eye(len(languages))[place]
+        total += (features.T * weight) @ np.hstack([features, targets])
+    return total
+
+
 def _scaled(grams: np.ndarray) -> np.ndarray:
     return grams / np.sqrt(np.maximum(grams.sum(axis=1, keepdims=True), 1)).astype(np.float32)
 
@@ -98,18 +112,17 @@ def _letters() -> np.ndarray:
     return found
 
 
-def identify_languages(docs: DataFrame, per_language: int = 400, carry: Sequence[str] = ()) -> DataFrame:
+def identify_languages(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """``doc_id, held_out, lang_pred, score`` of every whole text, and the columns in ``carry``.
 
-    The classifier learns from the texts and ``lang`` values of at most
-    ``per_language`` documents of each language outside the held-out quarter.
+    The classifier learns from the texts and ``lang`` values of all documents
+    outside the held-out quarter that have both.
     Null texts and texts without letters are ``und`` with score 0, as are all
     texts if no document has a language.
     """
     spark = docs.sparkSession
-    sample = sample_by_label(docs.select("doc_id", F.col("lang").alias("label")), per_language)
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").where("text is not null").orderBy("doc_id").collect()
-    model = KernelClassifier().fit([r["text"] for r in rows], [r["label"] for r in rows])
+    examples = docs.select("doc_id", "text", F.col("lang").alias("label")).where(learned_from() & F.col("text").rlike(r"\p{L}"))
+    model = KernelClassifier().fit(examples)
     shared = to_executors(spark, model)
 
     @F.pandas_udf("lang_pred string, score double")

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costbook.llm.labelled import held_out, sample_by_label
-from costbook.llm.staging import to_executors
+from costbook.llm.labelled import held_out, learned_from, matrix, summed
+from costbook.llm.staging import numbered, to_executors, written
 
 MARKS = ".,;:!?|#$%&*@/\\_=<>{}[]()\"'-+~^`"
 THRESHOLD = 0.7
@@ -38,63 +39,104 @@ def text_features(text: str | None) -> list[float]:
 class PreferenceModel:
     """Bradley-Terry scores: the chance that one text is preferred to another is the logistic of their difference."""
 
-    def __init__(self, pairs: int = 20_000, ridge: float = 1e-3):
-        self.pairs, self.ridge = pairs, ridge
+    def __init__(self, opponents: int = 4, ridge: float = 1e-3):
+        self.opponents, self.ridge = opponents, ridge
         self.weights, self.cut, self.spread = np.zeros(len(text_features(""))), 0.0, 1.0
         self.centre, self.scale = np.zeros_like(self.weights), np.ones_like(self.weights)
 
-    def fit(self, features: np.ndarray, good: np.ndarray) -> PreferenceModel:
-        """Learn from pairs of a good and a bad text; without both kinds all scores stay equal."""
-        if good.all() or not good.any():
-            self.cut = -1.0 if len(good) and good.all() else 1.0
+    def fit(self, examples: DataFrame) -> PreferenceModel:
+        """Learn from all ``examples``, a written table of ``doc_id, label, features``.
+
+        Every text of the more frequent kind is compared with ``opponents`` of
+        the other, which take turns. Without both kinds all scores stay equal.
+        """
+        kinds = {r["label"]: r["count"] for r in examples.groupBy("label").count().collect()}
+        if len(kinds) < 2:
+            self.cut = -1.0 if 1 in kinds else 1.0
             return self
-        self.centre, self.scale = features.mean(axis=0), features.std(axis=0) + 1e-6
-        features = (features - self.centre) / self.scale
-        random = np.random.default_rng(0)
-        better, worse = (random.choice(np.flatnonzero(kind), self.pairs) for kind in (good, ~good))
-        difference = features[better] - features[worse]
+        moments = summed(examples, _moments) / sum(kinds.values())
+        self.centre = moments[0]
+        covariance = moments[1:] - np.outer(self.centre, self.centre)
+        self.scale = np.sqrt(np.maximum(np.diag(covariance), 0)) + 1e-6
+        pairs = self._pairs(examples, kinds)
         for _ in range(30):  # Newton's method on the logistic loss
-            chance = 1 / (1 + np.exp(-np.clip(difference @ self.weights, -30, 30)))
-            slope = difference.T @ (1 - chance) / self.pairs - self.ridge * self.weights
-            curve = (difference.T * (chance * (1 - chance))) @ difference / self.pairs + self.ridge * np.eye(len(slope))
-            self.weights = self.weights + np.linalg.solve(curve, slope)
-        scores = features @ self.weights
-        # as many texts pass as are good
-        self.cut = float(np.quantile(scores, 1 - good.mean()))
-        self.spread = float(scores.std()) or 1.0
+            sums = summed(pairs, _newton_terms(self.weights, self.scale))
+            n, slope, curve = sums[0, 0], sums[1], sums[2:]
+            step = np.linalg.solve(curve / n + self.ridge * np.eye(len(slope)), slope / n - self.ridge * self.weights)
+            self.weights = self.weights + step
+            if np.abs(step).max() < 1e-9:
+                break
+        direction = self.weights / self.scale
+        self.spread = float(np.sqrt(max(direction @ covariance @ direction, 0))) or 1.0
+        # as many texts pass as are good; thousandths keep the exact quantile small
+        centre, spread = self.centre, self.spread
+
+        @F.pandas_udf("double")
+        def place(features: pd.Series) -> pd.Series:
+            return pd.Series((np.stack(features) - centre) @ direction / spread).round(3)
+
+        share = 1 - kinds[1] / sum(kinds.values())
+        self.cut = spread * examples.select(place("features").alias("place")).agg(F.percentile("place", F.lit(share))).first()[0]
         return self
 
+    def _pairs(self, examples: DataFrame, kinds: dict[int, int]) -> DataFrame:
+        """``difference`` of the features of a good and a bad text, for every pair to learn from."""
+        many, few = sorted((0, 1), key=kinds.get, reverse=True)
+        placed = numbered(examples, "label", F.xxhash64("doc_id"), "doc_id").select("label", "position", "features")
+        turns = F.explode(F.sequence(F.lit(0), F.lit(min(self.opponents, kinds[few]) - 1)))
+        more = placed.where(F.col("label") == many).select(F.col("features").alias("a"), "position", turns.alias("turn"))
+        more = more.select("a", ((F.col("position") + F.col("turn")) % kinds[few]).alias("position"))
+        fewer = placed.where(F.col("label") == few).select(F.col("features").alias("b"), "position")
+        better, worse = ("a", "b") if many == 1 else ("b", "a")
+        return written(more.join(fewer, "position").select(F.zip_with(better, worse, lambda x, y: x - y).alias("difference")), "pairs")
+
     def score(self, features: np.ndarray) -> np.ndarray:
         """0 to 1; the quantile that separates good from bad lies at the threshold."""
         raw = (((features - self.centre) / self.scale) @ self.weights - self.cut) / self.spread
         return 1 / (1 + np.exp(-np.clip(raw + np.log(THRESHOLD / (1 - THRESHOLD)), -30, 30)))
 
 
-def score_quality(docs: DataFrame, labels: DataFrame, per_label: int = 3000) -> DataFrame:
+def _moments(batch: pa.RecordBatch) -> np.ndarray:
+    """Sums of the features, then of their products."""
+    features = matrix(batch["features"])
+    return np.vstack([features.sum(axis=0), features.T @ features])
+
+
+def _newton_terms(weights: np.ndarray, scale: np.ndarray) -> Callable[[pa.RecordBatch], np.ndarray]:
+    """The number of pairs, then slope and curvature of the loss summed over them."""
+
+    def terms(batch: pa.RecordBatch) -> np.ndarray:
+        difference = matrix(batch["difference"]) / scale
+        chance = 1 / (1 + np.exp(-np.clip(difference @ weights, -30, 30)))
+        curve = (difference.T * (chance * (1 - chance))) @ difference
+        return np.vstack([np.full(len(weights), len(difference)), difference.T @ (1 - chance), curve])
+
+    return terms
+
+
+def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id, held_out, score, predicted`` of every whole text (null counts as empty).
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad). The model
-    learns from at most ``per_label`` documents of each, outside the held-out
-    quarter, and sees nothing but their texts. If only one kind is labelled,
-    every text is predicted to be of that kind; without labels every text is bad.
+    learns from all labelled documents outside the held-out quarter, and sees
+    nothing but their texts. If only one kind is labelled, every text is
+    predicted to be of that kind; without labels every text is bad.
     """
-    known = labels.select("doc_id", F.col("quality").alias("label")).where("label in (0, 1)")
-    sample = sample_by_label(known, per_label)
 
     @F.pandas_udf("array<double>")
     def features(texts: pd.Series) -> pd.Series:
         return pd.Series([text_features(text) for text in texts], dtype=object)
 
-    rows = docs.join(F.broadcast(sample), "doc_id").select("doc_id", "label", features("text").alias("features")).orderBy("doc_id", "label").collect()
-    good = np.array([r["label"] == 1 for r in rows], bool)
-    model = PreferenceModel().fit(np.array([r["features"] for r in rows]), good)
+    known = labels.select("doc_id", F.col("quality").alias("label")).where("label in (0, 1)").where(learned_from())
+    texts = written(docs.select("doc_id", features("text").alias("features")), "features")
+    model = PreferenceModel().fit(written(texts.join(known, "doc_id").select("doc_id", "label", "features"), "examples"))
     shared = to_executors(docs.sparkSession, model)
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = pickle.loads(shared.value)
-        for texts in batches:
-            yield pd.Series(model.score(np.array([text_features(text) for text in texts]).reshape(-1, len(model.weights))))
+        for rows in batches:
+            yield pd.Series(model.score(np.array(rows.tolist()).reshape(-1, len(model.weights))))
 
-    scored = docs.select("doc_id", held_out().alias("held_out"), score("text").alias("score"))
+    scored = texts.select("doc_id", held_out().alias("held_out"), score("features").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
