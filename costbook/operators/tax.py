@@ -83,29 +83,31 @@ def _daily(quotes: DataFrame, last: Column) -> DataFrame:
     return until.select("asset", F.explode(F.sequence("date", "until")).alias("date"), "value")
 
 
-def _converted(amounts: DataFrame, quotes: DataFrame, currency: str, asset: Column, last: Column, name: str) -> DataFrame:
+def _converted(amounts: DataFrame, quotes: DataFrame, currency: str, asset: Column, last: Column, name: str, tasks: list[int]) -> DataFrame:
     """``amounts`` with the value of ``asset`` in ``currency`` on each row's date; before the first quote, that one."""
     known = quotes.where((F.col("currency") == currency) & F.col("value").isNotNull()).select("asset", "date", "value")
     daily = _daily(known, last).select(F.col("asset").alias("_asset"), "date", F.col("value").alias("_value"))
     first = known.groupBy(F.col("asset").alias("_asset")).agg(F.min_by("value", "date").alias("_first"))
-    rows = amounts.withColumn("_asset", asset).join(daily, ["_asset", "date"], "left").join(first, "_asset", "left")
+    rows = amounts.withColumn("_asset", asset).repartition(*tasks, "_asset", "date").join(daily, ["_asset", "date"], "left").join(first, "_asset", "left")
     return rows.withColumn(name, F.coalesce("_value", "_first")).drop("_asset", "_value", "_first")
 
 
-def crypto_declaration(swaps: DataFrame, rewards: DataFrame, quotes: DataFrame, year: int) -> DataFrame:
+def crypto_declaration(swaps: DataFrame, rewards: DataFrame, quotes: DataFrame, year: int, partitions: int | None = None) -> DataFrame:
     """Every owner's coins at acquisition cost in reais on both year ends.
 
     A coin costs what was paid for it: the swap's amount in reais, else in
     dollar coins, else the paid amount at market quotes. A day's purchases of
-    a coin count as one, before the day's payments with it.
+    a coin count as one, before the day's payments with it. ``partitions`` is
+    the number of tasks for each step, by default that of the session's shuffles.
     """
+    tasks = [partitions] if partitions else []
     last = F.make_date(F.lit(year), F.lit(12), F.lit(31))
     dated = swaps.where(F.col("date") <= last)
     in_dollars = F.col("paid_currency") == DOLLAR_COIN
     coin = F.when(in_dollars | (F.col("received_currency") == DOLLAR_COIN), F.lit(DOLLAR_COIN)).otherwise(F.col("paid_currency"))
     amount = F.when(in_dollars | (coin != DOLLAR_COIN), F.col("paid_amount")).otherwise(F.col("received_amount"))
-    priced = _converted(dated.withColumn("_coin", coin), quotes, DOLLAR_COIN, F.col("_coin"), last, "_dollars")
-    priced = _converted(priced, quotes, HOME_CURRENCY, F.lit("USD"), last, "_reais")
+    priced = _converted(dated.withColumn("_coin", coin), quotes, DOLLAR_COIN, F.col("_coin"), last, "_dollars", tasks)
+    priced = _converted(priced, quotes, HOME_CURRENCY, F.lit("USD"), last, "_reais", tasks)
     dollars = F.when(coin == DOLLAR_COIN, 1.0).otherwise(F.col("_dollars"))
     cost = F.when(F.col("paid_currency") == HOME_CURRENCY, F.col("paid_amount")).when(F.col("paid_currency").isNotNull(), amount * dollars * F.col("_reais"))
     zero = F.lit(0.0)
@@ -120,12 +122,13 @@ def crypto_declaration(swaps: DataFrame, rewards: DataFrame, quotes: DataFrame,
     ))).unionByName(rewards.where(F.col("date") <= last).select(
         "user_id", "date", F.col("currency").alias("coin"), F.coalesce("earning_amount", zero).alias("bought"), zero.alias("spent"), zero.alias("cost")
     ))
-    days = moves.where(F.col("coin") != HOME_CURRENCY).groupBy("user_id", "coin", "date").agg(*[F.sum(c).alias(c) for c in ("bought", "spent", "cost")])
+    by_day = ("user_id", "coin", "date")
+    days = moves.where(F.col("coin") != HOME_CURRENCY).repartition(*tasks, *by_day).groupBy(*by_day).agg(*[F.sum(c).alias(c) for c in ("bought", "spent", "cost")])
     # sums of rounded amounts are what rounding the position after every step gives
     trades = days.select("user_id", "coin", "date", F.inline(F.array(
         F.struct(F.lit(1).cast("long").alias("seq"), F.round("bought", 8).alias("quantity"), zero.alias("price"), F.col("cost").alias("taxes")),
         F.struct(F.lit(2).cast("long").alias("seq"), F.round(-F.col("spent"), 8).alias("quantity"), zero.alias("price"), zero.alias("taxes")),
     )))
     key = ("user_id", "coin")
-    states = cost_basis(trades, position=key).withColumn("current_quantity", F.round("current_quantity", 8))
-    return year_end_states(states, key, year).select(*key, "quantity_old", "cost_old", "quantity_current", "cost_current")
+    states = cost_basis(trades, position=key, partitions=partitions).withColumn("current_quantity", F.round("current_quantity", 8))
+    return year_end_states(states.repartition(*tasks, *key), key, year).select(*key, "quantity_old", "cost_old", "quantity_current", "cost_current")

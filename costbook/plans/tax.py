@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from costbook.operators import tax
+from costbook.operators.ledger import tasks_for
 from costbook.plans import dividends, ledger, positions, quotes
 from costbook.plans.sql_parts import COST_BASIS_CTES
 from costbook.session import new_run_dir
@@ -144,5 +145,6 @@ FROM held WHERE quantity_old > 0 OR quantity_current > 0
 def crypto_declaration(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Every owner's coins at acquisition cost in reais on both year ends."""
     return tax.crypto_declaration(
-        ledger.current_swaps(spark, tables_dir), ledger.earn_rewards(spark, tables_dir), quotes.current_quotes(spark, tables_dir), year
+        ledger.current_swaps(spark, tables_dir), ledger.earn_rewards(spark, tables_dir), quotes.current_quotes(spark, tables_dir), year,
+        tasks_for(ledger.legs(spark, tables_dir)),
     )

@@ -1,11 +1,15 @@
 """Worked cases of the tax reports, portfolio health, projections and price checks."""
 
+import re
 from datetime import date
 
 import pytest
 
 from costbook.operators import cost_basis as cb
+from costbook.operators import ledger as lg
 from costbook.operators import performance, tax
+from costbook.plans import ledger as ledger_plans
+from costbook.plans import tax as tax_plans
 
 TRADE = "portfolio_id long, ticker string, date date, seq long, quantity double, price double, taxes double"
 SEED = "portfolio_id long, ticker string, seed_avg_price double, seed_quantity double"
@@ -74,3 +78,11 @@ def test_suspect_prices(spark):
     trades = spark.createDataFrame([(1, "AAA", date(2024, 1, day), i, 1.0, price, 0.0) for i, (day, price) in enumerate(prices)], TRADE)
     found = {r.seq: (r.reason, r.quote) for r in performance.suspect_prices(trades, quotes, 2.0, 7).collect()}
     assert found == {1: ("too_high", 10.0), 2: ("too_low", 10.0), 4: ("no_price", None), 5: ("no_price", 10.0)}
+
+
+def test_tasks_of_the_crypto_declaration_follow_the_ledger(spark, tables_small, monkeypatch):
+    monkeypatch.setattr(lg, "LEGS_PER_TASK", 100)
+    tasks = str(lg.tasks_for(ledger_plans.legs(spark, tables_small)))
+    plan = tax_plans.crypto_declaration(spark, tables_small)._jdf.queryExecution().executedPlan().toString()
+    by_coin = re.findall(r"Exchange hashpartitioning\(user_id#\d+L, coin#\d+.*?, (\d+)\)", plan)
+    assert int(tasks) > 8 and len(by_coin) >= 4 and set(by_coin) == {tasks}
