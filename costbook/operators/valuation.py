@@ -167,7 +167,8 @@ def crypto_portfolio(swaps: DataFrame, rewards: DataFrame, quotes: DataFrame, da
             for part in ("paid", "paid_taxes")
         ],
     )
-    changes = swaps.where(F.col("date") <= day).join(dollar, "date", "left").select("user_id", F.inline(moves))
+    # broadcast, since it has a row for each day only: the swaps are neither shuffled nor sorted for it
+    changes = swaps.where(F.col("date") <= day).join(F.broadcast(dollar), "date", "left").select("user_id", F.inline(moves))
     earned = rewards.where(F.col("date") <= day).select("user_id", F.col("currency").alias("coin"), amount("earning_amount").alias("change"))
     coins = (
         changes.unionByName(earned, allowMissingColumns=True).where(F.col("coin") != HOME_CURRENCY)

@@ -1,11 +1,13 @@
 """Worked cases of the valuation reports and of the joined trade history."""
 
+import re
 from datetime import date
 
 import pytest
 
 from costbook.operators import cost_basis as cb
 from costbook.operators import valuation
+from costbook.plans import valuation as valuation_plans
 
 TRADE = "portfolio_id long, ticker string, date date, seq long, quantity double, price double, taxes double"
 SEED = "portfolio_id long, ticker string, seed_avg_price double, seed_quantity double"
@@ -83,3 +85,14 @@ def test_joined_history(spark):
     assert [(r.position_seq, r.origin, r.current_quantity, r.avg_price) for r in rows] == [
         (1, "current", 10.0, 2.0), (2, "legacy", 20.0, 2.0), (3, "legacy", 30.0, 2.0), (4, "legacy", 20.0, 2.0), (5, "current", 30.0, pytest.approx(8 / 3)),
     ]
+
+
+def test_swaps_are_not_shuffled_to_find_the_dollar_quote(spark, tables_small):
+    # as with tables too large for Spark to broadcast by itself
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = valuation_plans.crypto_portfolio(spark, tables_small)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin [date#" in plan and not re.search(r"hashpartitioning\(date#\d+, \d+\)", plan)
